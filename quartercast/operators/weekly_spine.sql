@@ -1,0 +1,5 @@
+WITH spine AS (
+    SELECT CAST(e AS DATE) - 91 AS window_start, CAST(e AS DATE) AS window_end
+    FROM generate_series(DATE '2010-09-01', DATE '2022-09-14', INTERVAL 7 DAY) t(e)
+)
+SELECT window_start, window_end FROM spine
