@@ -10,7 +10,7 @@ zero, so the forget gate and the recurrent weights never affect the output:
     h = o * tanh(i * g)
     y = dense . h + dense_bias
 
-``forward_column`` evaluates this inside the JVM with array functions.
+``forward_column`` evaluates this inside the JVM as generated code.
 ``fit`` trains it with plain NumPy on one trial's samples; it runs inside a
 grouped Spark task and is never called on more than one trial's data.
 """
@@ -30,30 +30,33 @@ BETA_2 = 0.999
 EPSILON = 1e-7
 
 
-def _dot(xs: Column, ys: Column) -> Column:
-    return F.aggregate(F.zip_with(xs, ys, lambda a, b: a * b), F.lit(0.0), lambda acc, z: acc + z)
+def forward_sql(features: str, weights: str, max_look_back: int) -> str:
+    """SQL text of the scaled forecast of column ``weights`` for column ``features``.
 
+    Each gate is written out as a sum of ``max_look_back`` products; positions
+    past a row's own look-back read NULL and add 0. Only array lookups, sums
+    and tanh/exp appear, so whole-stage code generation compiles the whole
+    expression instead of interpreting array lambdas. The text is parsed once
+    in the JVM rather than assembled node by node.
+    """
+    u_n = config.UNITS
 
-def _sigmoid(x: Column) -> Column:
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(-x))
+    def gate(r: int) -> str:
+        terms = [f"coalesce(try_element_at(try_element_at({weights}.kernel, {r + 1}), {k + 1})"
+                 f" * try_element_at({features}, {k + 1}), 0D)" for k in range(int(max_look_back))]
+        return f"(try_element_at({weights}.bias, {r + 1}) + " + " + ".join(terms) + ")"
 
+    def sig(x: str) -> str:
+        return f"(1D / (1D + exp(-{x})))"
 
-def gate_inputs(features: Column, weights: Column) -> Column:
-    """The 12 gate pre-activations K x + b as an array."""
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(3 * config.UNITS - 1)),
-        lambda r: _dot(F.element_at(weights["kernel"], r + 1), features)
-        + F.element_at(weights["bias"], r + 1))
+    units = [f"try_element_at({weights}.dense, {u + 1}) * {sig(gate(2 * u_n + u))}"
+             f" * tanh({sig(gate(u))} * tanh({gate(u_n + u)}))" for u in range(u_n)]
+    return f"({weights}.dense_bias + " + " + ".join(units) + ")"
 
 
-def output_from_gates(gates: Column, weights: Column) -> Column:
-    """The scaled forecast from the gate pre-activations."""
-    u_n = config.UNITS
-    hidden = F.transform(
-        F.sequence(F.lit(0), F.lit(u_n - 1)),
-        lambda u: _sigmoid(F.element_at(gates, u + 2 * u_n + 1))
-        * F.tanh(_sigmoid(F.element_at(gates, u + 1)) * F.tanh(F.element_at(gates, u + u_n + 1))))
-    return _dot(weights["dense"], hidden) + weights["dense_bias"]
+def forward_column(features: str, weights: str, max_look_back: int) -> Column:
+    """The scaled forecast as a column; ``features`` and ``weights`` are column names."""
+    return F.expr(forward_sql(features, weights, max_look_back))
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -69,27 +72,27 @@ def forward(kernel: np.ndarray, bias: np.ndarray, dense: np.ndarray, dense_bias:
     return (o * np.tanh(i * g)) @ dense + dense_bias
 
 
-def loss_and_grads(params: list[np.ndarray], x: np.ndarray, y: np.ndarray):
+def loss_and_grads(params: list[np.ndarray], x: np.ndarray, y: np.ndarray,
+                   with_loss: bool = True):
     """Mean squared error over the batch and its gradient for each parameter."""
     kernel, bias, dense, dense_bias = params
     u = config.UNITS
     a = x @ kernel.T + bias
-    i, g, o = sigmoid(a[:, :u]), np.tanh(a[:, u:2 * u]), sigmoid(a[:, 2 * u:])
-    c = i * g
-    tc = np.tanh(c)
+    s = 1.0 / (1.0 + np.exp(-a))
+    i, o = s[:, :u], s[:, 2 * u:]
+    g = np.tanh(a[:, u:2 * u])
+    tc = np.tanh(i * g)
     h = o * tc
-    pred = h @ dense + dense_bias[0]
-    diff = pred - y
-    loss = float(np.mean(diff * diff))
-    d_pred = 2.0 * diff / len(y)
-    d_dense = h.T @ d_pred
-    d_dense_bias = np.array([d_pred.sum()])
-    d_h = d_pred[:, None] * dense[None, :]
+    diff = h @ dense + dense_bias[0] - y
+    loss = float(diff @ diff) / len(y) if with_loss else 0.0
+    d_pred = (2.0 / len(y)) * diff
+    d_h = np.outer(d_pred, dense)
     d_c = d_h * o * (1.0 - tc * tc)
-    d_a = np.concatenate([d_c * g * i * (1.0 - i),
-                          d_c * i * (1.0 - g * g),
-                          d_h * tc * o * (1.0 - o)], axis=1)
-    return loss, [d_a.T @ x, d_a.sum(axis=0), d_dense, d_dense_bias]
+    d_a = np.empty_like(a)
+    d_a[:, :u] = d_c * g * i * (1.0 - i)
+    d_a[:, u:2 * u] = d_c * i * (1.0 - g * g)
+    d_a[:, 2 * u:] = d_h * tc * o * (1.0 - o)
+    return loss, [d_a.T @ x, d_a.sum(axis=0), h.T @ d_pred, np.array([d_pred.sum()])]
 
 
 def initial_params(look_back: int, rng: np.random.Generator) -> list[np.ndarray]:
@@ -108,24 +111,48 @@ def fit(x: np.ndarray, y: np.ndarray, epochs: int, batch_size: int, seed: int):
 
     The last short batch of an epoch is kept. Returns (kernel, bias, dense, dense_bias).
     """
+    return fit_snapshots(x, y, [epochs], batch_size, seed)[epochs]
+
+
+def fit_snapshots(x: np.ndarray, y: np.ndarray, epochs: list[int], batch_size: int, seed: int):
+    """One training run, with the weights taken after each epoch count in ``epochs``.
+
+    Fits that differ only in their number of epochs share the run: the shorter
+    one is the longer one's state at that epoch. Returns {epochs: weights}.
+    """
     rng = np.random.default_rng(seed)
-    params = initial_params(x.shape[1], rng)
-    m = [np.zeros_like(p) for p in params]
-    v = [np.zeros_like(p) for p in params]
+    look_back = x.shape[1]
+    flat = np.concatenate([p.ravel() for p in initial_params(look_back, rng)])
+    # Views into the one parameter vector, so a single Adam update moves them all.
+    sizes = np.cumsum([0, 3 * config.UNITS * look_back, 3 * config.UNITS, config.UNITS, 1])
+    params = [flat[sizes[0]:sizes[1]].reshape(3 * config.UNITS, look_back),
+              flat[sizes[1]:sizes[2]], flat[sizes[2]:sizes[3]], flat[sizes[3]:sizes[4]]]
+    m = np.zeros_like(flat)
+    v = np.zeros_like(flat)
     step = 0
     n = len(y)
-    for _ in range(epochs):
+    wanted = set(int(e) for e in epochs)
+    out = {}
+    if 0 in wanted:
+        out[0] = _snapshot(params)
+    for epoch in range(1, max(wanted) + 1):
         order = rng.permutation(n)
         for start in range(0, n, batch_size):
             idx = order[start:start + batch_size]
-            _, grads = loss_and_grads(params, x[idx], y[idx])
+            _, grads = loss_and_grads(params, x[idx], y[idx], with_loss=False)
+            g = np.concatenate([grads[0].ravel(), grads[1], grads[2], grads[3]])
             step += 1
             alpha = LEARNING_RATE * np.sqrt(1.0 - BETA_2 ** step) / (1.0 - BETA_1 ** step)
-            for p, g, mi, vi in zip(params, grads, m, v):
-                mi *= BETA_1
-                mi += (1.0 - BETA_1) * g
-                vi *= BETA_2
-                vi += (1.0 - BETA_2) * g * g
-                p -= alpha * mi / (np.sqrt(vi) + EPSILON)
+            m *= BETA_1
+            m += (1.0 - BETA_1) * g
+            v *= BETA_2
+            v += (1.0 - BETA_2) * g * g
+            flat -= alpha * m / (np.sqrt(v) + EPSILON)
+        if epoch in wanted:
+            out[epoch] = _snapshot(params)
+    return out
+
+
+def _snapshot(params):
     kernel, bias, dense, dense_bias = params
-    return kernel, bias, dense, float(dense_bias[0])
+    return kernel.copy(), bias.copy(), dense.copy(), float(dense_bias[0])

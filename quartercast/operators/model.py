@@ -34,9 +34,15 @@ _FIT_SCHEMA = T.StructType([
 ])
 
 
-def trial_seed(seed: int):
-    """A stable 64-bit seed per trial, from the base seed and the trial key."""
-    return F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in TRIAL_KEY])
+RUN_KEY = ["company", "look_back", "batch_size"]
+
+
+def run_seed(seed: int):
+    """A stable 64-bit seed per training run, from the base seed and the run key.
+
+    Trials that differ only in their number of epochs share one run.
+    """
+    return F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in RUN_KEY])
 
 
 def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -45,28 +51,34 @@ def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
     y = pdf["label"].to_numpy(dtype=np.float64)
     first = pdf.iloc[0]
     seed = int(first["seed"]) & 0xFFFFFFFFFFFFFFFF
-    kernel, bias, dense, dense_bias = lstm.fit(x, y, int(first["epochs"]),
-                                               int(first["batch_size"]), seed)
-    return pd.DataFrame({
-        "company": [first["company"]], "look_back": [int(first["look_back"])],
-        "epochs": [int(first["epochs"])], "batch_size": [int(first["batch_size"])],
-        "kernel": [[row.tolist() for row in kernel]], "bias": [bias.tolist()],
-        "dense": [dense.tolist()], "dense_bias": [dense_bias]})
+    epochs = [int(e) for e in first["epochs_list"]]
+    fits = lstm.fit_snapshots(x, y, epochs, int(first["batch_size"]), seed)
+    rows = []
+    for e in epochs:
+        kernel, bias, dense, dense_bias = fits[e]
+        rows.append({"company": first["company"], "look_back": int(first["look_back"]),
+                     "epochs": e, "batch_size": int(first["batch_size"]),
+                     "kernel": [r.tolist() for r in kernel], "bias": bias.tolist(),
+                     "dense": dense.tolist(), "dense_bias": dense_bias})
+    return pd.DataFrame(rows, columns=_FIT_SCHEMA.fieldNames())
 
 
 def trial_samples(series: DataFrame, trials: DataFrame, drop_last: bool = True) -> DataFrame:
-    """Each trial's samples in both parts: trial key, part, sample, features, label, lo, span.
+    """Samples of each (company, look_back) of ``trials`` in both parts.
 
-    ``series`` is ``features.scaled_series`` output. The largest look-back
-    of ``trials`` bounds the history collected per row.
+    Columns: company, look_back, part, sample, features, label, lo, span.
+    ``series`` is ``features.scaled_series`` output. Samples are shared by all
+    trials of a company and look-back; the largest look-back bounds the
+    history collected per row.
     """
-    max_lb = trials.agg(F.max("look_back")).first()[0]
+    look_backs = trials.select("company", "look_back").distinct()
+    max_lb = look_backs.agg(F.max("look_back")).first()[0]
     if max_lb is None:
         max_lb = max(config.LOOK_BACKS)
     framed = frames_with_history(series, int(max_lb))
-    keyed = trials.select(*TRIAL_KEY).join(framed, "company")
+    keyed = look_backs.join(framed, "company")
     return samples_for(keyed, F.col("look_back"), drop_last).select(
-        *TRIAL_KEY, "part", "sample", "features", "label", "lo", "span")
+        "company", "look_back", "part", "sample", "features", "label", "lo", "span")
 
 
 def fit_partitions(spark: SparkSession) -> int:
@@ -74,23 +86,35 @@ def fit_partitions(spark: SparkSession) -> int:
     return max(2 * spark.sparkContext.defaultParallelism, 1)
 
 
-def fit_models(samples: DataFrame, seed: int = config.SEED, partitions: int | None = None) -> DataFrame:
-    """Fitted weights per trial with training samples: trial key and ``weights``."""
-    train = samples.where(F.col("part") == "train").select(
-        *TRIAL_KEY, "sample", "features", "label", trial_seed(seed).alias("seed"))
+def fit_models(samples: DataFrame, trials: DataFrame, seed: int = config.SEED,
+               partitions: int | None = None) -> DataFrame:
+    """Fitted weights of every trial with training samples: trial key and ``weights``.
+
+    One Python task fits one (company, look_back, batch_size) run and emits
+    a model per requested epoch count. The runs are hash-partitioned into an
+    explicit number of partitions, which adaptive execution leaves alone.
+    """
+    runs = (trials.select(*TRIAL_KEY).distinct()
+            .groupBy(*RUN_KEY).agg(F.array_sort(F.collect_set("epochs")).alias("epochs_list")))
+    train = (samples.where(F.col("part") == "train")
+             .join(runs, ["company", "look_back"])
+             .select(*RUN_KEY, "epochs_list", "sample", "features", "label",
+                     run_seed(seed).alias("seed")))
     n = partitions or fit_partitions(samples.sparkSession)
-    fitted = (train.repartition(n, *TRIAL_KEY)
-              .groupBy(*TRIAL_KEY)
+    fitted = (train.repartition(n, *RUN_KEY)
+              .groupBy(*RUN_KEY)
               .applyInPandas(_fit_group, _FIT_SCHEMA))
     return fitted.select(*TRIAL_KEY, F.struct("kernel", "bias", "dense", "dense_bias")
                          .alias("weights"))
 
 
-def with_forecast(rows: DataFrame) -> DataFrame:
-    """Add ``scaled_prediction`` from ``features`` and ``weights`` (evaluated in the JVM)."""
-    gated = rows.withColumn("_gates", lstm.gate_inputs(F.col("features"), F.col("weights")))
-    return gated.withColumn("scaled_prediction",
-                            lstm.output_from_gates(F.col("_gates"), F.col("weights"))).drop("_gates")
+def with_forecast(rows: DataFrame, max_look_back: int = max(config.LOOK_BACKS)) -> DataFrame:
+    """Add ``scaled_prediction`` from ``features`` and ``weights`` (evaluated in the JVM).
+
+    ``max_look_back`` bounds the length of ``features``; longer rows would be cut.
+    """
+    return rows.withColumn("scaled_prediction",
+                           lstm.forward_column("features", "weights", max_look_back))
 
 
 def score_samples(samples: DataFrame, models: DataFrame,
@@ -102,7 +126,7 @@ def score_samples(samples: DataFrame, models: DataFrame,
     n_train, n_test, train_rmse and test_rmse (NULL for a part without samples).
     """
     key = model_key or TRIAL_KEY
-    joined = samples.join(models.select(*key, "weights"), TRIAL_KEY)
+    joined = samples.join(models.select(*key, "weights"), ["company", "look_back"])
     err = (F.col("scaled_prediction") - F.col("label")) * F.col("span")
     scored = with_forecast(joined).withColumn("_sq", err * err)
     train = F.col("part") == "train"
@@ -123,7 +147,7 @@ def grid_scores(store: DataFrame, grid: DataFrame, seed: int = config.SEED,
     """
     series = scaled_series(store).checkpoint(eager=True)
     samples = trial_samples(series, grid)
-    models = fit_models(samples, seed, partitions).checkpoint(eager=True)
+    models = fit_models(samples, grid, seed, partitions).checkpoint(eager=True)
     scores = score_samples(samples, models)
     both = (F.col("n_train") > 0) & (F.col("n_test") > 0)
     cols = [c for c in grid.columns if c not in ("train_rmse", "test_rmse")]

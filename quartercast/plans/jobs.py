@@ -307,7 +307,7 @@ def fit_models(spark: SparkSession, folder: str) -> DataFrame:
     store = _store(spark, folder)
     grid = search.hyperparameter_grid(windows.distinct_companies(store))
     samples = model.trial_samples(features.scaled_series(store), grid)
-    return model.fit_models(samples)
+    return model.fit_models(samples, grid)
 
 
 def grid_search(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,11 +70,11 @@ def test_fit_is_independent_of_partitioning_and_scores_are_consistent(spark):
     values = [int(1000 + 300 * np.sin(i / 5.0)) for i in range(60)]
     store = store_of(spark, "a.com", values).unionByName(store_of(spark, "b.com", values[::-1]))
     companies = store.select("company").distinct()
-    grid = search.hyperparameter_grid(companies, [5], [3], [10, 30])
+    grid = search.hyperparameter_grid(companies, [5], [2, 3], [10, 30])
     series = features.scaled_series(store)
     samples = model.trial_samples(series, grid)
-    one = sorted(model.fit_models(samples, partitions=1).collect())
-    many = sorted(model.fit_models(samples, partitions=7).collect())
+    one = sorted(model.fit_models(samples, grid, partitions=1).collect())
+    many = sorted(model.fit_models(samples, grid, partitions=7).collect())
     assert one == many
     scored = {(r.company, r.batch_size): r for r in model.grid_scores(store, grid).collect()}
     assert all(r.train_rmse >= 0 and r.test_rmse >= 0 for r in scored.values())
@@ -92,3 +92,13 @@ def test_short_series_gets_null_scores(spark):
     grid = search.hyperparameter_grid(store.select("company").distinct(), [5], [2], [10])
     row = model.grid_scores(store, grid).collect()[0]
     assert row.train_rmse is None and row.test_rmse is None
+
+
+def test_shorter_fit_is_prefix_of_longer_run():
+    rng = np.random.default_rng(2)
+    x = rng.random((40, 5))
+    y = rng.random(40)
+    both = lstm.fit_snapshots(x, y, [3, 6], 10, 11)
+    alone = lstm.fit(x, y, 3, 10, 11)
+    assert all(np.array_equal(a, b) for a, b in zip(both[3][:3], alone[:3]))
+    assert not np.array_equal(both[3][0], both[6][0])
