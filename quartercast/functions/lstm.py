@@ -44,14 +44,14 @@ def forward_sql(features: str, weights: str, max_look_back: int) -> str:
     def gate(r: int) -> str:
         terms = [f"coalesce(try_element_at(try_element_at({weights}.kernel, {r + 1}), {k + 1})"
                  f" * try_element_at({features}, {k + 1}), 0D)" for k in range(int(max_look_back))]
-        return f"(try_element_at({weights}.bias, {r + 1}) + " + " + ".join(terms) + ")"
+        return "((" + " + ".join(terms) + f") + try_element_at({weights}.bias, {r + 1}))"
 
     def sig(x: str) -> str:
         return f"(1D / (1D + exp(-{x})))"
 
-    units = [f"try_element_at({weights}.dense, {u + 1}) * {sig(gate(2 * u_n + u))}"
-             f" * tanh({sig(gate(u))} * tanh({gate(u_n + u)}))" for u in range(u_n)]
-    return f"({weights}.dense_bias + " + " + ".join(units) + ")"
+    units = [f"try_element_at({weights}.dense, {u + 1}) * ({sig(gate(2 * u_n + u))}"
+             f" * tanh({sig(gate(u))} * tanh({gate(u_n + u)})))" for u in range(u_n)]
+    return "((" + " + ".join(units) + f") + {weights}.dense_bias)"
 
 
 def forward_column(features: str, weights: str, max_look_back: int) -> Column:

@@ -28,6 +28,15 @@ def _daily(spark: SparkSession, folder: str, industries=None) -> DataFrame:
                                s.domain_industry, industries)
 
 
+def _daily_once(spark: SparkSession, folder: str, industries=None) -> DataFrame:
+    """Daily sales computed once and checkpointed, for jobs that read them twice.
+
+    Eligibility and the window totals both need the daily table; without the
+    checkpoint each would scan and aggregate the sale lines on its own.
+    """
+    return _daily(spark, folder, industries).checkpoint(eager=True)
+
+
 def _store(spark: SparkSession, folder: str) -> DataFrame:
     return stores.load_window_store(spark, f"{folder}/window_store.parquet")
 
@@ -104,7 +113,7 @@ def window_grid(spark: SparkSession, folder: str) -> DataFrame:
 
 def rolling_quarter(spark: SparkSession, folder: str) -> DataFrame:
     """Trailing-quarter sales of every eligible company and window, from the sources."""
-    daily = _daily(spark, folder)
+    daily = _daily_once(spark, folder)
     return windows.rolling_quarter(daily, extract.eligible_companies(daily))
 
 
@@ -120,7 +129,7 @@ def pending_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Stored windows plus freshly computed pending ones, without repeats."""
-    daily = _daily(spark, folder)
+    daily = _daily_once(spark, folder)
     gated = windows.pending_gate(_pending(spark, folder, daily))
     fresh = windows.window_totals(daily, gated).withColumnRenamed("total", "rolling_quarter")
     return windows.merge_windows(_store(spark, folder), fresh)
@@ -164,13 +173,13 @@ def quarter_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def recomputed_quarter_history(spark: SparkSession, folder: str) -> DataFrame:
     """Quarter-over-quarter change recomputed from the sources alone."""
-    daily = _daily(spark, folder)
+    daily = _daily_once(spark, folder)
     return windows.quarter_pairs(windows.rolling_quarter(daily, extract.eligible_companies(daily)))
 
 
 def industry_window_history(spark: SparkSession, folder: str) -> DataFrame:
     """Quarter-over-quarter change from sales of companies in the chosen industries only."""
-    daily = _daily(spark, folder, config.INDUSTRIES)
+    daily = _daily_once(spark, folder, config.INDUSTRIES)
     return windows.quarter_pairs(windows.rolling_quarter(daily, extract.eligible_companies(daily)))
 
 
