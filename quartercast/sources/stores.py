@@ -42,20 +42,45 @@ def read_store(spark: SparkSession, path: str, schema: T.StructType,
     return df.select(*schema.fieldNames())
 
 
+_CSV_WINDOWS = T.StructType([
+    T.StructField("company", T.StringType()),
+    T.StructField("rolling_quarter", schemas.TOTAL),
+    T.StructField("window_start", T.StringType()),
+    T.StructField("window_end", T.StringType()),
+])
+
+
 def load_window_store(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Every stored window row, once per stored copy; nothing removed or repaired."""
-    return read_store(spark, path, schemas.WINDOWS, fmt)
+    """Every stored window row, once per stored copy; nothing removed or repaired.
+
+    With ``fmt="csv"`` the store is every ``*.csv`` file under ``path`` (any
+    depth), each with a header line and the columns company, total, start and
+    end in that order; dates may carry a midnight time part.
+    """
+    if fmt != "csv":
+        return read_store(spark, path, schemas.WINDOWS, fmt)
+    try:
+        raw = (spark.read.schema(_CSV_WINDOWS).option("header", "true")
+               .option("mode", "FAILFAST").option("pathGlobFilter", "*.csv")
+               .option("recursiveFileLookup", "true").csv(path))
+    except AnalysisException as err:
+        if _is_missing_path(err):
+            return spark.createDataFrame([], schemas.WINDOWS)
+        raise
+    return raw.select("company", "rolling_quarter",
+                      F.to_date(F.substring("window_start", 1, 10)).alias("window_start"),
+                      F.to_date(F.substring("window_end", 1, 10)).alias("window_end"))
 
 
 def append_windows(windows: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Append new windows to the store; stored files are never rewritten.
 
     The write is one job whose output is committed at once, so a stopped run
-    leaves either all of its windows or none.
+    leaves either all of its windows or none. CSV files get a header line.
     """
     writer = windows.select(*schemas.WINDOWS.fieldNames()).write.mode("append").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", "true")
+        writer = writer.option("header", "true").option("dateFormat", "yyyy-MM-dd")
     writer.save(path)
 
 
@@ -97,6 +122,7 @@ def current_version_label(versions: DataFrame) -> str:
     return row[0]
 
 
+# Column names of the published weekly report, in their published order.
 REPORT_HEADER = ["START", "END", "FINALPRICE", "company", "FINALPRICE_lag", "percent_1",
                  "predicted_revenue"]
 

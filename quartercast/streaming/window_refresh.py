@@ -28,9 +28,13 @@ from quartercast.operators.extract import (eligible_companies, industry_multipli
 from quartercast.operators.windows import rolling_quarter
 
 
-def daily_updates(lines: DataFrame, order_headers: DataFrame, billing_accounts: DataFrame,
-                  domain_industry: DataFrame | None) -> DataFrame:
-    """Running daily sales per (company, day) over a stream of sale lines."""
+def order_side(order_headers: DataFrame, billing_accounts: DataFrame,
+               domain_industry: DataFrame | None) -> DataFrame:
+    """Per order: company, day and how many industry-map rows its domain matches.
+
+    Checkpointed once to the shared folder, so micro-batches join against the
+    stored table instead of recomputing the order enrichment each time.
+    """
     orders = order_companies(order_headers, billing_accounts).select(
         "order_key", "company", F.to_date("delivered_on").alias("day"),
         F.lower("customer_email_domain").alias("domain_key"))
@@ -40,8 +44,16 @@ def daily_updates(lines: DataFrame, order_headers: DataFrame, billing_accounts:
                                    F.coalesce(F.col("n_industry_rows"), F.lit(1)))
     else:
         orders = orders.withColumn("n_industry_rows", F.lit(1))
+    return orders.drop("domain_key").checkpoint(eager=True)
+
+
+def daily_updates(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Running daily sales per (company, day) over a stream of sale lines.
+
+    ``orders`` is ``order_side`` output.
+    """
     positive = lines.where(F.col("final_price") > 0).select("order_key", "final_price")
-    return (positive.join(orders.drop("domain_key"), "order_key")
+    return (positive.join(orders, "order_key")
             .groupBy("company", "day")
             .agg(F.sum(F.col("final_price") * F.col("n_industry_rows")).cast("decimal(38,2)")
                  .alias("sales")))
@@ -51,7 +63,7 @@ def start_daily_stream(lines: DataFrame, order_headers: DataFrame, billing_accou
                        domain_industry: DataFrame | None, daily_path: str,
                        checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
     """Start the stream that keeps ``daily_path`` current; returns the running query."""
-    updates = daily_updates(lines, order_headers, billing_accounts, domain_industry)
+    updates = daily_updates(lines, order_side(order_headers, billing_accounts, domain_industry))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{daily_path}/batch_id={batch_id}")

@@ -98,3 +98,35 @@ def test_publish_is_last_and_current_is_latest(spark, data_root):
     training.train_version(spark, store, results, versions, "01_01_2030",
                            dt.datetime(2030, 1, 1), [5], [2], [10, 30])
     assert stores.read_results(spark, results).count() == 2
+
+
+def test_csv_window_store_round_trip_and_time_suffix(spark, tmp_path):
+    from decimal import Decimal
+    from quartercast import schemas
+    folder = tmp_path / "store" / "batch"
+    folder.mkdir(parents=True)
+    (folder / "2022-09-14_05-00-00.csv").write_text(
+        "company,rolling_quarter,START,END\n"
+        "a.com,12.50,2022-06-15 00:00:00,2022-09-14 00:00:00\n"
+        "a.com,,2022-06-08,2022-09-07\n")
+    (folder / "notes.txt").write_text("not part of the store\n")
+    got = stores.load_window_store(spark, str(tmp_path / "store"), "csv")
+    assert got.schema == schemas.WINDOWS
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([
+        ("a.com", Decimal("12.50"), dt.date(2022, 6, 15), dt.date(2022, 9, 14)),
+        ("a.com", None, dt.date(2022, 6, 8), dt.date(2022, 9, 7))], key=str)
+    out = tmp_path / "out"
+    stores.append_windows(got, str(out), "csv")
+    stores.append_windows(got, str(out), "csv")
+    assert stores.load_window_store(spark, str(out), "csv").count() == 4
+
+
+def test_report_has_published_header(spark, data_root, tmp_path):
+    from quartercast.plans import jobs
+    folder = f"{data_root}/sf0.001"
+    forecast = jobs.weekly_forecast(spark, folder)
+    path = tmp_path / "report-2022-09-14"
+    stores.write_report(forecast, str(path))
+    back = spark.read.option("header", "true").csv(str(path))
+    assert back.columns == stores.REPORT_HEADER
+    assert back.count() == forecast.count()
