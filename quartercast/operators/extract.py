@@ -9,8 +9,10 @@ map-side partial aggregate that shrinks the largest table about four-fold),
 then joined once to the order table on its unique key. Billing accounts and the
 industry map are dimension tables joined to orders only; adaptive execution
 broadcasts them when their measured size allows and splits hot keys (shared
-reseller accounts, one very large company) otherwise. Orders without an account
-never enter the account join, so NULL keys cannot pile up in one task.
+reseller accounts, one very large company) otherwise. Account ids that hold
+more than 1% of the orders are routed through a broadcast join of their own
+(``joins.join_splitting_hot_keys``), and orders without an account never enter
+the account join, so neither a hot account nor NULL keys pile up in one task.
 """
 
 from __future__ import annotations
@@ -22,6 +24,10 @@ from pyspark.sql import functions as F
 
 from quartercast import config
 from quartercast.functions.columns import invoice_domain
+from quartercast.operators.joins import join_splitting_hot_keys
+
+# Share of the orders above which one key is joined by broadcast instead of shuffled.
+HOT_SHARE = 0.01
 
 
 def positive_lines(product_sales: DataFrame) -> DataFrame:
@@ -43,17 +49,20 @@ def sale_lines_with_orders(product_sales: DataFrame, order_headers: DataFrame) -
         "customer_email_domain", "billing_account_id", "contract_id")
 
 
-def order_companies(order_headers: DataFrame, billing_accounts: DataFrame) -> DataFrame:
+def order_companies(order_headers: DataFrame, billing_accounts: DataFrame,
+                    hot_share: float = HOT_SHARE) -> DataFrame:
     """The company each order is credited to: (order_key, company) plus the order columns.
 
     The billing account's invoice email domain wins; a missing account or a
-    NULL email falls back to the order's own domain.
+    NULL email falls back to the order's own domain. Accounts shared by more
+    than ``hot_share`` of the orders (resellers) are joined by broadcast.
     """
     orders = order_headers.select("order_key", "delivered_on", "customer_email_domain",
                                   "billing_account_id", "contract_id")
     accounts = billing_accounts.select(F.col("id").alias("billing_account_id"), "invoice_email")
-    with_account = orders.where(F.col("billing_account_id").isNotNull()).join(
-        accounts, "billing_account_id", "left")
+    with_account = join_splitting_hot_keys(
+        orders.where(F.col("billing_account_id").isNotNull()), accounts,
+        "billing_account_id", "left", hot_share)
     without_account = orders.where(F.col("billing_account_id").isNull()).withColumn(
         "invoice_email", F.lit(None).cast("string"))
     both = with_account.unionByName(without_account)
@@ -79,6 +88,27 @@ def industry_multiplicity(domain_industry: DataFrame,
         F.count(F.lit(1)).alias("n_industry_rows"))
 
 
+def with_industry_rows(orders: DataFrame, domain_industry: DataFrame,
+                       industries: Iterable[str] | None = None,
+                       hot_share: float = HOT_SHARE) -> DataFrame:
+    """Add ``n_industry_rows``: industry-map rows matching each order's ``domain_key``.
+
+    Without ``industries`` an unmatched order counts once; with them, it is
+    dropped. Domains holding more than ``hot_share`` of the orders are joined
+    by broadcast, and orders without a domain skip the join.
+    """
+    mult = industry_multiplicity(domain_industry, industries)
+    how = "left" if industries is None else "inner"
+    known = join_splitting_hot_keys(orders.where(F.col("domain_key").isNotNull()), mult,
+                                    "domain_key", how, hot_share)
+    out = known.withColumn("n_industry_rows", F.coalesce(F.col("n_industry_rows"), F.lit(1)))
+    if industries is None:
+        unknown = orders.where(F.col("domain_key").isNull()).withColumn(
+            "n_industry_rows", F.lit(1).cast("bigint"))
+        out = out.unionByName(unknown)
+    return out
+
+
 def daily_sales(product_sales: DataFrame, order_headers: DataFrame,
                 billing_accounts: DataFrame, domain_industry: DataFrame | None,
                 industries: Iterable[str] | None = None) -> DataFrame:
@@ -96,10 +126,7 @@ def daily_sales(product_sales: DataFrame, order_headers: DataFrame,
         "order_key", "company", F.to_date("delivered_on").alias("day"),
         F.lower("customer_email_domain").alias("domain_key"))
     if domain_industry is not None:
-        mult = industry_multiplicity(domain_industry, industries)
-        how = "left" if industries is None else "inner"
-        orders = orders.join(mult, "domain_key", how).withColumn(
-            "n_industry_rows", F.coalesce(F.col("n_industry_rows"), F.lit(1)))
+        orders = with_industry_rows(orders, domain_industry, industries)
     else:
         orders = orders.withColumn("n_industry_rows", F.lit(1))
     joined = per_order.join(orders, "order_key")

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quartercast import config, schemas
-from quartercast.operators.extract import (eligible_companies, industry_multiplicity,
-                                           order_companies)
+from quartercast.operators.extract import (eligible_companies, order_companies,
+                                           with_industry_rows)
 from quartercast.operators.windows import rolling_quarter
 
 
@@ -39,9 +39,7 @@ def order_side(order_headers: DataFrame, billing_accounts: DataFrame,
         "order_key", "company", F.to_date("delivered_on").alias("day"),
         F.lower("customer_email_domain").alias("domain_key"))
     if domain_industry is not None:
-        orders = orders.join(industry_multiplicity(domain_industry), "domain_key", "left")
-        orders = orders.withColumn("n_industry_rows",
-                                   F.coalesce(F.col("n_industry_rows"), F.lit(1)))
+        orders = with_industry_rows(orders, domain_industry)
     else:
         orders = orders.withColumn("n_industry_rows", F.lit(1))
     return orders.drop("domain_key").checkpoint(eager=True)
@@ -86,8 +84,12 @@ def stream_window_totals(spark: SparkSession, daily_path: str, as_of: dt.date =
                          min_obs: int = config.MIN_OBS,
                          excluded: Iterable[str] = config.EXCLUDED_DOMAINS,
                          anchor: dt.date = config.ANCHOR) -> DataFrame:
-    """Trailing-quarter totals of eligible companies over everything the stream consumed."""
-    daily = current_daily(spark, daily_path)
+    """Trailing-quarter totals of eligible companies over everything the stream consumed.
+
+    The current daily table is checkpointed once, as eligibility and the
+    totals both read it.
+    """
+    daily = current_daily(spark, daily_path).checkpoint(eager=True)
     return rolling_quarter(daily, eligible_companies(daily, min_obs, excluded), anchor, as_of)
 
 

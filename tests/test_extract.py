@@ -96,3 +96,19 @@ def test_approx_active_days_within_five_percent(spark, data_root):
         s.product_sales, s.order_headers, s.billing_accounts).collect()}
     assert set(approx) == set(exact)
     assert all(abs(approx[c] - exact[c]) <= 0.05 * exact[c] for c in exact)
+
+
+def test_hot_key_join_equals_plain_join(spark):
+    from quartercast.operators.joins import hot_keys, join_splitting_hot_keys
+    # One key holds a third of the rows; NULL keys and unmatched keys are included.
+    big = spark.createDataFrame(
+        [(i, 7 if i % 3 == 0 else (None if i % 11 == 0 else i % 50)) for i in range(3000)],
+        "row long, k long")
+    small = spark.createDataFrame([(k, f"v{k}") for k in range(0, 40)], "k long, v string")
+    assert [r.k for r in hot_keys(big, "k", 0.1).collect()] == [7]
+    for how in ("left", "inner"):
+        want = sorted(map(tuple, big.join(small, "k", how).select("row", "k", "v").collect()),
+                      key=str)
+        got = sorted(map(tuple, join_splitting_hot_keys(big, small, "k", how, 0.1)
+                         .select("row", "k", "v").collect()), key=str)
+        assert got == want
