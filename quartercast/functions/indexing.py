@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quartercast.session import materialize
+
 # monotonically_increasing_id() keeps the record number within a partition
 # in its lower 33 bits and the partition id above them.
 _ROW_BITS = 33
@@ -16,13 +18,13 @@ def consecutive_index(df: DataFrame, order_cols: list[str], name: str) -> DataFr
     The rows are range-partitioned and sorted, each row takes its position
     within its partition, and a per-partition offset is added. The offsets
     table has one row per partition, so its size is bounded by the partition
-    count and it is broadcast. The sorted rows are checkpointed once so that
+    count and it is broadcast. The sorted rows are materialized once so that
     both passes see the same partitioning.
     """
     ordered = df.orderBy(*order_cols)
-    tagged = ordered.select(
+    tagged = materialize(ordered.select(
         "*", F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_mid")).checkpoint(eager=True)
+        F.monotonically_increasing_id().alias("_mid")))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))

@@ -111,26 +111,30 @@ def with_industry_rows(orders: DataFrame, domain_industry: DataFrame,
 
 def daily_sales(product_sales: DataFrame, order_headers: DataFrame,
                 billing_accounts: DataFrame, domain_industry: DataFrame | None,
-                industries: Iterable[str] | None = None) -> DataFrame:
+                industries: Iterable[str] | None = None, by_contract: bool = False) -> DataFrame:
     """Sum of positive line prices per company and delivery day.
 
     Columns (company, day, sales decimal(38,2)). NULL company and NULL day
     (an undelivered order) each form their own group. ``domain_industry=None``
     skips the industry join altogether; ``industries`` keeps only sales of
-    orders whose own domain is mapped to one of them.
+    orders whose own domain is mapped to one of them. ``by_contract`` adds
+    ``is_contract`` (1 for orders placed under a contract, else 0) as a
+    further grouping key after the day.
     """
     per_order = (positive_lines(product_sales)
                  .groupBy("order_key")
                  .agg(F.sum("final_price").alias("order_sales")))
+    keys = ["company", "day", *(["is_contract"] if by_contract else [])]
     orders = order_companies(order_headers, billing_accounts).select(
         "order_key", "company", F.to_date("delivered_on").alias("day"),
+        F.col("contract_id").isNotNull().cast("int").alias("is_contract"),
         F.lower("customer_email_domain").alias("domain_key"))
     if domain_industry is not None:
         orders = with_industry_rows(orders, domain_industry, industries)
     else:
         orders = orders.withColumn("n_industry_rows", F.lit(1))
     joined = per_order.join(orders, "order_key")
-    return (joined.groupBy("company", "day")
+    return (joined.groupBy(*keys)
             .agg(F.sum(F.col("order_sales") * F.col("n_industry_rows")).cast("decimal(38,2)")
                  .alias("sales")))
 

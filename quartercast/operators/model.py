@@ -21,6 +21,7 @@ from quartercast.functions import lstm
 from quartercast.operators.features import (frames_for, frames_with_history, history_series,
                                             samples_for, scaled_series, scoring_windows)
 from quartercast.operators.search import TRIAL_KEY
+from quartercast.session import materialize
 
 _FIT_SCHEMA = T.StructType([
     T.StructField("company", T.StringType()),
@@ -145,9 +146,9 @@ def grid_scores(store: DataFrame, grid: DataFrame, seed: int = config.SEED,
     total. The scaled series is checkpointed once and shared by fitting and
     scoring.
     """
-    series = scaled_series(store).checkpoint(eager=True)
+    series = materialize(scaled_series(store))
     samples = trial_samples(series, grid)
-    models = fit_models(samples, grid, seed, partitions).checkpoint(eager=True)
+    models = materialize(fit_models(samples, grid, seed, partitions))
     scores = score_samples(samples, models)
     both = (F.col("n_train") > 0) & (F.col("n_test") > 0)
     cols = [c for c in grid.columns if c not in ("train_rmse", "test_rmse")]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quartercast import config
 from quartercast.operators import extract, features, model, quality, search, windows
 from quartercast.plans import forecast, training
-from quartercast.session import new_work_path
+from quartercast.session import materialize, new_work_path
 from quartercast.sources import stores
 from quartercast.sources.tables import read_sources, read_table
 
@@ -34,7 +34,7 @@ def _daily_once(spark: SparkSession, folder: str, industries=None) -> DataFrame:
     Eligibility and the window totals both need the daily table; without the
     checkpoint each would scan and aggregate the sale lines on its own.
     """
-    return _daily(spark, folder, industries).checkpoint(eager=True)
+    return materialize(_daily(spark, folder, industries))
 
 
 def _store(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,6 +83,13 @@ def daily_sales_by_industry(spark: SparkSession, folder: str) -> DataFrame:
     return _daily(spark, folder, config.INDUSTRIES)
 
 
+def daily_sales_by_contract(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily sales split into orders placed under a contract and the rest."""
+    s = read_sources(spark, folder)
+    return extract.daily_sales(s.product_sales, s.order_headers, s.billing_accounts,
+                               s.domain_industry, by_contract=True)
+
+
 def active_days(spark: SparkSession, folder: str) -> DataFrame:
     """Days with sales per company."""
     return extract.active_days(_daily(spark, folder))

@@ -24,6 +24,7 @@ from quartercast import config
 from quartercast.operators.extract import daily_sales, eligible_companies
 from quartercast.operators.windows import (WINDOW_KEYS, pending_windows, window_grid,
                                            window_totals)
+from quartercast.session import materialize
 from quartercast.sources.stores import append_windows, load_window_store
 from quartercast.sources.tables import Sources
 
@@ -35,10 +36,10 @@ def refresh_windows(spark: SparkSession, sources: Sources, store_path: str,
                     anchor: dt.date = config.ANCHOR, fmt: str = "parquet") -> DataFrame:
     """Bring the store at ``store_path`` up to date and return its contents afterwards."""
     store = load_window_store(spark, store_path, fmt)
-    daily = daily_sales(sources.product_sales, sources.order_headers,
-                        sources.billing_accounts, sources.domain_industry).checkpoint(eager=True)
+    daily = materialize(daily_sales(sources.product_sales, sources.order_headers,
+                                    sources.billing_accounts, sources.domain_industry))
     grid = window_grid(eligible_companies(daily, min_obs, excluded), anchor, as_of)
-    pending = pending_windows(grid, store).select(*WINDOW_KEYS).checkpoint(eager=True)
+    pending = materialize(pending_windows(grid, store).select(*WINDOW_KEYS))
     if pending.count() > min_pending:
         fresh = window_totals(daily, pending).withColumnRenamed("total", "rolling_quarter")
         append_windows(fresh, store_path, fmt)

@@ -20,6 +20,7 @@ from quartercast import config
 from quartercast.operators.model import grid_scores
 from quartercast.operators.search import TRIAL_KEY, hyperparameter_grid
 from quartercast.operators.windows import distinct_companies
+from quartercast.session import materialize
 from quartercast.sources.stores import (append_results, append_version, current_version,
                                         read_results, read_versions)
 
@@ -57,7 +58,7 @@ def train_version(spark: SparkSession, store: DataFrame, results_path: str,
     Returns the version's trials: version, company, hyperparameters and scores.
     """
     grid = hyperparameter_grid(distinct_companies(store), look_backs, epochs, batch_sizes)
-    grid = grid.checkpoint(eager=True)
+    grid = materialize(grid)
     run_trials(spark, store, grid, results_path, version, seed, batches)
     append_version(spark, versions_path, version, published_at)
     return (read_results(spark, results_path).where(F.col("version") == version)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: str = "*", shuffle_partitions: int = 8,
@@ -43,3 +44,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh, never-used path under the checkpoint folder for one run's table."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage for the readers that follow.
+
+    Checkpoints to the session's shared checkpoint folder. A session without
+    one keeps a persisted copy instead (recomputed from lineage if an
+    executor holding it is lost).
+    """
+    session = df.sparkSession
+    configured = session.sparkContext.getCheckpointDir() or session.conf.get(
+        "spark.checkpoint.dir", None)
+    if configured:
+        if not session.sparkContext.getCheckpointDir():
+            session.sparkContext.setCheckpointDir(configured)
+        return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept

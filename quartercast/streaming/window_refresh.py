@@ -26,6 +26,7 @@ from quartercast import config, schemas
 from quartercast.operators.extract import (eligible_companies, order_companies,
                                            with_industry_rows)
 from quartercast.operators.windows import rolling_quarter
+from quartercast.session import materialize
 
 
 def order_side(order_headers: DataFrame, billing_accounts: DataFrame,
@@ -42,7 +43,7 @@ def order_side(order_headers: DataFrame, billing_accounts: DataFrame,
         orders = with_industry_rows(orders, domain_industry)
     else:
         orders = orders.withColumn("n_industry_rows", F.lit(1))
-    return orders.drop("domain_key").checkpoint(eager=True)
+    return materialize(orders.drop("domain_key"))
 
 
 def daily_updates(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def stream_window_totals(spark: SparkSession, daily_path: str, as_of: dt.date =
     The current daily table is checkpointed once, as eligibility and the
     totals both read it.
     """
-    daily = current_daily(spark, daily_path).checkpoint(eager=True)
+    daily = materialize(current_daily(spark, daily_path))
     return rolling_quarter(daily, eligible_companies(daily, min_obs, excluded), anchor, as_of)
 
 
