@@ -25,6 +25,32 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8,
     )
 
 
+def cluster_settings(total_cores: int) -> dict[str, str]:
+    """Session settings for large runs, sized by the cluster's total executor cores.
+
+    Shuffles start at three partitions per core and adaptive execution merges
+    them towards 256 MB, splits skewed partitions and turns joins with a small
+    measured side into broadcasts. Scans split files into 256 MB pieces, so
+    a task's input fits comfortably in executor memory.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(max(3 * int(total_cores), 200)),
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.execution.arrow.pyspark.enabled": "true",
+    }
+
+
+def apply_cluster_settings(spark: SparkSession, total_cores: int) -> None:
+    """Set ``cluster_settings`` on a running session (SQL settings only)."""
+    for key, value in cluster_settings(total_cores).items():
+        spark.conf.set(key, value)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
