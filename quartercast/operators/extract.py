@@ -7,12 +7,13 @@ summing, not netted.
 Plan shape at scale: sale lines are summed per order before any join (a
 map-side partial aggregate that shrinks the largest table about four-fold),
 then joined once to the order table on its unique key. Billing accounts and the
-industry map are dimension tables joined to orders only; adaptive execution
-broadcasts them when their measured size allows and splits hot keys (shared
-reseller accounts, one very large company) otherwise. Account ids that hold
-more than 1% of the orders are routed through a broadcast join of their own
-(``joins.join_splitting_hot_keys``), and orders without an account never enter
-the account join, so neither a hot account nor NULL keys pile up in one task.
+industry map are dimension tables joined to orders only
+(``joins.join_dimension``): a dimension whose row count is within a fixed bound
+is broadcast, so the orders are not shuffled for it at all; a larger one is
+joined by shuffle, except that keys holding more than 1% of the orders (shared
+reseller accounts, one very large company) are routed through a broadcast join
+of their own. Orders without an account or a domain never enter those joins,
+so neither a hot key nor NULL keys pile up in one task.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from quartercast import config
 from quartercast.functions.columns import invoice_domain
-from quartercast.operators.joins import join_splitting_hot_keys
+from quartercast.operators.joins import join_dimension
 
 # Share of the orders above which one key is joined by broadcast instead of shuffled.
 HOT_SHARE = 0.01
@@ -54,15 +55,17 @@ def order_companies(order_headers: DataFrame, billing_accounts: DataFrame,
     """The company each order is credited to: (order_key, company) plus the order columns.
 
     The billing account's invoice email domain wins; a missing account or a
-    NULL email falls back to the order's own domain. Accounts shared by more
-    than ``hot_share`` of the orders (resellers) are joined by broadcast.
+    NULL email falls back to the order's own domain. The accounts are
+    broadcast when their count allows; otherwise accounts shared by more than
+    ``hot_share`` of the orders (resellers) are joined by broadcast and the
+    rest by a shuffle join.
     """
     orders = order_headers.select("order_key", "delivered_on", "customer_email_domain",
                                   "billing_account_id", "contract_id")
     accounts = billing_accounts.select(F.col("id").alias("billing_account_id"), "invoice_email")
-    with_account = join_splitting_hot_keys(
+    with_account = join_dimension(
         orders.where(F.col("billing_account_id").isNotNull()), accounts,
-        "billing_account_id", "left", hot_share)
+        "billing_account_id", "left", share=hot_share)
     without_account = orders.where(F.col("billing_account_id").isNull()).withColumn(
         "invoice_email", F.lit(None).cast("string"))
     both = with_account.unionByName(without_account)
@@ -94,13 +97,15 @@ def with_industry_rows(orders: DataFrame, domain_industry: DataFrame,
     """Add ``n_industry_rows``: industry-map rows matching each order's ``domain_key``.
 
     Without ``industries`` an unmatched order counts once; with them, it is
-    dropped. Domains holding more than ``hot_share`` of the orders are joined
-    by broadcast, and orders without a domain skip the join.
+    dropped. The per-domain counts are broadcast when their count allows;
+    otherwise domains holding more than ``hot_share`` of the orders are joined
+    by broadcast and the rest by a shuffle join. Orders without a domain skip
+    the join.
     """
     mult = industry_multiplicity(domain_industry, industries)
     how = "left" if industries is None else "inner"
-    known = join_splitting_hot_keys(orders.where(F.col("domain_key").isNotNull()), mult,
-                                    "domain_key", how, hot_share)
+    known = join_dimension(orders.where(F.col("domain_key").isNotNull()), mult,
+                           "domain_key", how, share=hot_share)
     out = known.withColumn("n_industry_rows", F.coalesce(F.col("n_industry_rows"), F.lit(1)))
     if industries is None:
         unknown = orders.where(F.col("domain_key").isNull()).withColumn(

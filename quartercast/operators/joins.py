@@ -44,3 +44,22 @@ def join_splitting_hot_keys(big: DataFrame, small: DataFrame, key: str, how: str
     hot_part = big.where(is_hot).join(F.broadcast(small.where(is_hot)), key, how)
     cold_part = big.where(~is_hot | F.col(key).isNull()).join(small.where(~is_hot), key, how)
     return hot_part.unionByName(cold_part)
+
+
+# Largest dimension table, in rows, that is broadcast whole.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def join_dimension(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
+                   max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+                   share: float = 0.01) -> DataFrame:
+    """Join a large table to a dimension table holding each key at most once.
+
+    The dimension's row count is checked first: within ``max_broadcast_rows``
+    it is broadcast, so the large side is never shuffled and no key can pile
+    up in one task. A larger dimension is joined by
+    ``join_splitting_hot_keys``.
+    """
+    if small.count() <= max_broadcast_rows:
+        return big.join(F.broadcast(small), key, how)
+    return join_splitting_hot_keys(big, small, key, how, share)

@@ -112,3 +112,14 @@ def test_hot_key_join_equals_plain_join(spark):
         got = sorted(map(tuple, join_splitting_hot_keys(big, small, "k", how, 0.1)
                          .select("row", "k", "v").collect()), key=str)
         assert got == want
+
+
+def test_dimension_join_takes_both_paths(spark):
+    from quartercast.operators.joins import join_dimension
+    big = spark.createDataFrame([(i, i % 3) for i in range(300)], "row long, k long")
+    small = spark.createDataFrame([(0, "a"), (1, "b")], "k long, v string")
+    want = sorted(map(tuple, big.join(small, "k", "left").collect()), key=str)
+    for bound in (10, 1):
+        got = sorted(map(tuple, join_dimension(big, small, "k", "left", bound, 0.1)
+                         .select(*big.join(small, "k", "left").columns).collect()), key=str)
+        assert got == want
