@@ -139,14 +139,14 @@ def score_samples(samples: DataFrame, models: DataFrame,
 
 
 def grid_scores(store: DataFrame, grid: DataFrame, seed: int = config.SEED,
-                partitions: int | None = None) -> DataFrame:
+                partitions: int | None = None, series: DataFrame | None = None) -> DataFrame:
     """Fit and score every trial of ``grid``; grid columns plus scores and weights.
 
     Scores are NULL when either part has no sample or the series holds a NULL
-    total. The scaled series is checkpointed once and shared by fitting and
-    scoring.
+    total. The scaled series (``features.scaled_series`` of ``store``, built
+    here unless given) is checkpointed once and shared by fitting and scoring.
     """
-    series = materialize(scaled_series(store))
+    series = series if series is not None else materialize(scaled_series(store))
     samples = trial_samples(series, grid)
     models = materialize(fit_models(samples, grid, seed, partitions))
     scores = score_samples(samples, models)

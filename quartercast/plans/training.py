@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartercast import config
+from quartercast.operators.features import scaled_series
 from quartercast.operators.model import grid_scores
 from quartercast.operators.search import TRIAL_KEY, hyperparameter_grid
 from quartercast.operators.windows import distinct_companies
@@ -35,6 +36,7 @@ def run_trials(spark: SparkSession, store: DataFrame, trials: DataFrame, results
     over all companies; the loop runs over batch numbers only.
     """
     batch_of = F.pmod(F.xxhash64(*[F.col(c) for c in TRIAL_KEY]), F.lit(int(batches)))
+    series = None
     for b in range(int(batches)):
         stored = read_results(spark, results_path).where(F.col("version") == version).select(
             "trial_id")
@@ -43,7 +45,9 @@ def run_trials(spark: SparkSession, store: DataFrame, trials: DataFrame, results
                 .select("trial_id", *TRIAL_KEY))
         if todo.limit(1).count() == 0:
             continue
-        scored = grid_scores(store, todo, seed)
+        if series is None:
+            series = materialize(scaled_series(store))
+        scored = grid_scores(store, todo, seed, series=series)
         append_results(scored.withColumn("version", F.lit(version)), results_path)
 
 

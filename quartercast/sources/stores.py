@@ -127,8 +127,17 @@ REPORT_HEADER = ["START", "END", "FINALPRICE", "company", "FINALPRICE_lag", "per
                  "predicted_revenue"]
 
 
+def report_path(root: str, run_at: dt.datetime) -> str:
+    """The folder of one run's report under ``root``, labelled by the run time without ':'."""
+    return f"{root.rstrip('/')}/{run_at:%Y-%m-%d_%H-%M-%S}"
+
+
 def write_report(forecast: DataFrame, path: str) -> None:
-    """Write the weekly forecast as CSV with the published column names and order."""
+    """Write the weekly forecast as CSV with the published column names and order.
+
+    Each run writes a full snapshot to its own folder (see ``report_path``);
+    an existing folder is never overwritten.
+    """
     cols = ["window_start", "window_end", "rolling_quarter", "company", "prior_quarter",
             "qoq_change", "predicted_quarter"]
     out = forecast.select(*[F.col(c).alias(h) for c, h in zip(cols, REPORT_HEADER)])
