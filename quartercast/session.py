@@ -42,11 +42,14 @@ def cluster_settings(total_cores: int) -> dict[str, str]:
         "spark.sql.files.maxPartitionBytes": "256m",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # The streamed refresh keeps one running total per (company, day) as state.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
 
 
 def apply_cluster_settings(spark: SparkSession, total_cores: int) -> None:
-    """Set ``cluster_settings`` on a running session (SQL settings only)."""
+    """Set ``cluster_settings`` on a running session (before any stream starts)."""
     for key, value in cluster_settings(total_cores).items():
         spark.conf.set(key, value)
 
