@@ -3,10 +3,10 @@
 Sale lines arrive as a stream; order headers, billing accounts and the
 industry map are static. Each micro-batch joins its positive lines to the
 static order companies and updates a running (company, day) sum held in the
-stream's state store. Changed days are written per batch to
-``{daily_path}/batch_id=N`` (overwriting that batch's folder, so a replayed
-batch writes the same rows again), and the current daily table is the latest
-row per day. Window totals are then the batch ``rolling_quarter`` over that
+stream's state store. Changed days are appended per batch to
+``{daily_path}/batch_id=N``; a replayed batch recomputes the same running
+totals from the same state, so a repeat only adds identical rows, and the
+current daily table is the latest batch's total per day. Window totals are then the batch ``rolling_quarter`` over that
 table, so a late line changes every window that contains its day.
 
 The checkpoint location records consumed offsets and the state, so a stopped
@@ -65,7 +65,7 @@ def start_daily_stream(lines: DataFrame, order_headers: DataFrame, billing_accou
     updates = daily_updates(lines, order_side(order_headers, billing_accounts, domain_industry))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{daily_path}/batch_id={batch_id}")
+        batch.write.mode("append").parquet(f"{daily_path}/batch_id={batch_id}")
 
     writer = (updates.writeStream.outputMode("update")
               .foreachBatch(write_batch)
