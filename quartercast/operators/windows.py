@@ -152,7 +152,15 @@ def quarter_pairs(windows: DataFrame) -> DataFrame:
     Each window is paired with every window of the same company that ends on
     its start; windows without a partner drop out (the first 13 weeks), and a
     key stored with two totals gives one row per pairing.
+
+    Window keys are never NULL (the store promises it, and generated windows
+    have none). Filtering them up front therefore changes nothing, but it makes
+    both sides of the self-join the same plan, so whatever produced
+    ``windows`` runs once and its shuffle is reused by the second side.
     """
+    keys_present = (F.col("company").isNotNull() & F.col("window_start").isNotNull()
+                    & F.col("window_end").isNotNull())
+    windows = windows.where(keys_present)
     prev = windows.select(F.col("company").alias("_p_company"),
                           F.col("window_end").alias("_p_end"),
                           F.col("rolling_quarter").alias("prior_quarter"))

@@ -179,15 +179,20 @@ def quarter_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recomputed_quarter_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarter-over-quarter change recomputed from the sources alone."""
+    """Quarter-over-quarter change recomputed from the sources alone.
+
+    The window totals are materialized once: both sides of the pairing read them.
+    """
     daily = _daily_once(spark, folder)
-    return windows.quarter_pairs(windows.rolling_quarter(daily, extract.eligible_companies(daily)))
+    totals = materialize(windows.rolling_quarter(daily, extract.eligible_companies(daily)))
+    return windows.quarter_pairs(totals)
 
 
 def industry_window_history(spark: SparkSession, folder: str) -> DataFrame:
     """Quarter-over-quarter change from sales of companies in the chosen industries only."""
     daily = _daily_once(spark, folder, config.INDUSTRIES)
-    return windows.quarter_pairs(windows.rolling_quarter(daily, extract.eligible_companies(daily)))
+    totals = materialize(windows.rolling_quarter(daily, extract.eligible_companies(daily)))
+    return windows.quarter_pairs(totals)
 
 
 def quarter_decline_alarms(spark: SparkSession, folder: str) -> DataFrame:
