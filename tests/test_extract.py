@@ -123,3 +123,27 @@ def test_dimension_join_takes_both_paths(spark):
         got = sorted(map(tuple, join_dimension(big, small, "k", "left", bound, 0.1)
                          .select(*big.join(small, "k", "left").columns).collect()), key=str)
         assert got == want
+
+
+def test_invoice_domain_rule_matches_plain_python(spark):
+    import random
+    from pyspark.sql import functions as F
+    from quartercast.functions.columns import invoice_domain
+    rng = random.Random(9)
+    parts = ["", " ", "Acme", "acme.example", "X.TEST ", "a@b", "@", "@@", "sub.Dom.example"]
+    rows = []
+    for i in range(400):
+        # Made-up invoice emails and order domains, including malformed ones.
+        email = None if rng.random() < 0.2 else "".join(rng.choice(parts) for _ in range(rng.randrange(0, 4)))
+        domain = None if rng.random() < 0.2 else rng.choice(parts)
+        rows.append((i, email, domain))
+    df = spark.createDataFrame(rows, "i int, email string, domain string")
+    got = {r.i: r.company for r in df.select(
+        "i", invoice_domain(F.col("email"), F.col("domain")).alias("company")).collect()}
+
+    def rule(email, domain):
+        if email is not None:
+            return email.rsplit("@", 1)[-1].lower()
+        return None if domain is None else domain.lower()
+
+    assert got == {i: rule(e, d) for i, e, d in rows}
