@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from quartercast import config
 
-# Adam defaults of the original trainer.
+# Adam settings: learning rate, moment decay rates and epsilon.
 LEARNING_RATE = 0.001
 BETA_1 = 0.9
 BETA_2 = 0.999

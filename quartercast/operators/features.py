@@ -5,9 +5,9 @@ Every step here is a window function partitioned by company (or company and
 part); a partition holds one company's weekly series, a few hundred rows per
 decade of history, whatever the company's size.
 
-As in the original workload, scaling uses the whole series, test part
-included, and scoring refits the scale on the quarter history, which lacks
-the first 13 windows.
+Scaling uses the whole series, test part included (so the scale has seen
+the test range), and scoring refits the scale on the quarter history, which
+lacks the first 13 windows; both are part of how the models are defined.
 """
 
 from __future__ import annotations
@@ -88,7 +88,7 @@ def samples_for(framed: DataFrame, look_back: Column | int, drop_last: bool = Tr
 
     The row at part index j >= L is the label of sample j - L, whose features
     are the L values before it. With ``drop_last`` the last row of each part
-    is not used as a label, as in the original frame builder.
+    is not used as a label.
     """
     lb = look_back if isinstance(look_back, Column) else F.lit(int(look_back))
     last = F.col("m") - (2 if drop_last else 1)
