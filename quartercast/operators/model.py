@@ -1,11 +1,12 @@
 """Model jobs: fit one forecaster per trial, apply stored weights, score trials.
 
 Fitting is the only Python stage of the workload: samples are built in the
-JVM, hash-partitioned by trial into an explicit number of partitions (so that
-adaptive execution cannot fold many CPU-heavy trials into one task), and each
-trial's samples are fitted by ``lstm.fit`` in ``applyInPandas``. A trial's
-samples are bounded by the length of its company's weekly series. Applying
-weights and scoring are array expressions evaluated in the JVM.
+JVM, hash-partitioned by training run into an explicit number of partitions
+(so that adaptive execution cannot fold many CPU-heavy runs into one task),
+and each run's samples are fitted and scored with NumPy in ``applyInPandas``.
+A run's samples are bounded by the length of its company's weekly series.
+Applying stored weights (forecasts, rescoring) is one compiled expression
+evaluated in the JVM.
 """
 
 from __future__ import annotations
@@ -32,6 +33,10 @@ _FIT_SCHEMA = T.StructType([
     T.StructField("bias", T.ArrayType(T.DoubleType())),
     T.StructField("dense", T.ArrayType(T.DoubleType())),
     T.StructField("dense_bias", T.DoubleType()),
+    T.StructField("n_train", T.LongType()),
+    T.StructField("n_test", T.LongType()),
+    T.StructField("train_rmse", T.DoubleType()),
+    T.StructField("test_rmse", T.DoubleType()),
 ])
 
 
@@ -46,11 +51,26 @@ def run_seed(seed: int):
     return F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in RUN_KEY])
 
 
+def _rmse(kernel, bias, dense, dense_bias, x: np.ndarray, y: np.ndarray, span: float):
+    """Root mean squared error in money units, or None without samples."""
+    if len(y) == 0:
+        return None
+    err = (lstm.forward(kernel, bias, dense, dense_bias, x) - y) * span
+    return float(np.sqrt(np.mean(err * err)))
+
+
 def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("sample", kind="stable")
-    x = np.stack([np.asarray(f, dtype=np.float64) for f in pdf["features"]])
-    y = pdf["label"].to_numpy(dtype=np.float64)
+    """Fit one run on its train samples and score each snapshot on both parts."""
+    pdf = pdf.sort_values(["part", "sample"], kind="stable")
+    is_train = (pdf["part"] == "train").to_numpy()
+    if not is_train.any():
+        return pd.DataFrame(columns=_FIT_SCHEMA.fieldNames())
+    x_all = np.stack([np.asarray(f, dtype=np.float64) for f in pdf["features"]])
+    y_all = pdf["label"].to_numpy(dtype=np.float64)
+    x, y = x_all[is_train], y_all[is_train]
+    x_test, y_test = x_all[~is_train], y_all[~is_train]
     first = pdf.iloc[0]
+    span = float(first["span"])
     seed = int(first["seed"]) & 0xFFFFFFFFFFFFFFFF
     epochs = [int(e) for e in first["epochs_list"]]
     fits = lstm.fit_snapshots(x, y, epochs, int(first["batch_size"]), seed)
@@ -60,7 +80,10 @@ def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
         rows.append({"company": first["company"], "look_back": int(first["look_back"]),
                      "epochs": e, "batch_size": int(first["batch_size"]),
                      "kernel": [r.tolist() for r in kernel], "bias": bias.tolist(),
-                     "dense": dense.tolist(), "dense_bias": dense_bias})
+                     "dense": dense.tolist(), "dense_bias": dense_bias,
+                     "n_train": int(len(y)), "n_test": int(len(y_test)),
+                     "train_rmse": _rmse(kernel, bias, dense, dense_bias, x, y, span),
+                     "test_rmse": _rmse(kernel, bias, dense, dense_bias, x_test, y_test, span)})
     return pd.DataFrame(rows, columns=_FIT_SCHEMA.fieldNames())
 
 
@@ -87,26 +110,34 @@ def fit_partitions(spark: SparkSession) -> int:
     return max(2 * spark.sparkContext.defaultParallelism, 1)
 
 
-def fit_models(samples: DataFrame, trials: DataFrame, seed: int = config.SEED,
-               partitions: int | None = None) -> DataFrame:
-    """Fitted weights of every trial with training samples: trial key and ``weights``.
+def fit_and_score(samples: DataFrame, trials: DataFrame, seed: int = config.SEED,
+                  partitions: int | None = None) -> DataFrame:
+    """Fit every trial with training samples and score it on both parts.
 
-    One Python task fits one (company, look_back, batch_size) run and emits
-    a model per requested epoch count. The runs are hash-partitioned into an
-    explicit number of partitions, which adaptive execution leaves alone.
+    One Python task fits one (company, look_back, batch_size) run on its
+    train samples and emits a model per requested epoch count, with its train
+    and test RMSE in money units over that run's samples (the same forward
+    pass as ``with_forecast``). The runs are hash-partitioned into an explicit
+    number of partitions, which adaptive execution leaves alone. Columns: the
+    trial key, ``weights``, n_train, n_test, train_rmse, test_rmse.
     """
     runs = (trials.select(*TRIAL_KEY).distinct()
             .groupBy(*RUN_KEY).agg(F.array_sort(F.collect_set("epochs")).alias("epochs_list")))
-    train = (samples.where(F.col("part") == "train")
-             .join(runs, ["company", "look_back"])
-             .select(*RUN_KEY, "epochs_list", "sample", "features", "label",
-                     run_seed(seed).alias("seed")))
+    rows = (samples.join(runs, ["company", "look_back"])
+            .select(*RUN_KEY, "epochs_list", "part", "sample", "features", "label", "span",
+                    run_seed(seed).alias("seed")))
     n = partitions or fit_partitions(samples.sparkSession)
-    fitted = (train.repartition(n, *RUN_KEY)
+    fitted = (rows.repartition(n, *RUN_KEY)
               .groupBy(*RUN_KEY)
               .applyInPandas(_fit_group, _FIT_SCHEMA))
     return fitted.select(*TRIAL_KEY, F.struct("kernel", "bias", "dense", "dense_bias")
-                         .alias("weights"))
+                         .alias("weights"), "n_train", "n_test", "train_rmse", "test_rmse")
+
+
+def fit_models(samples: DataFrame, trials: DataFrame, seed: int = config.SEED,
+               partitions: int | None = None) -> DataFrame:
+    """Fitted weights of every trial with training samples: trial key and ``weights``."""
+    return fit_and_score(samples, trials, seed, partitions).select(*TRIAL_KEY, "weights")
 
 
 def with_forecast(rows: DataFrame, max_look_back: int = max(config.LOOK_BACKS)) -> DataFrame:
@@ -143,18 +174,16 @@ def grid_scores(store: DataFrame, grid: DataFrame, seed: int = config.SEED,
     """Fit and score every trial of ``grid``; grid columns plus scores and weights.
 
     Scores are NULL when either part has no sample or the series holds a NULL
-    total. The scaled series (``features.scaled_series`` of ``store``, built
-    here unless given) is checkpointed once and shared by fitting and scoring.
+    total. The scaled series (``features.scaled_series`` of ``store``) is
+    built here unless given; fitting and scoring run in the same task.
     """
     series = series if series is not None else materialize(scaled_series(store))
     samples = trial_samples(series, grid)
-    models = materialize(fit_models(samples, grid, seed, partitions))
-    scores = score_samples(samples, models)
+    fitted = materialize(fit_and_score(samples, grid, seed, partitions))
     both = (F.col("n_train") > 0) & (F.col("n_test") > 0)
     cols = [c for c in grid.columns if c not in ("train_rmse", "test_rmse")]
     return (grid.select(*cols)
-            .join(scores, TRIAL_KEY, "left")
-            .join(models, TRIAL_KEY, "left")
+            .join(fitted, TRIAL_KEY, "left")
             .select(*cols,
                     F.when(both, F.col("train_rmse")).alias("train_rmse"),
                     F.when(both, F.col("test_rmse")).alias("test_rmse"),
