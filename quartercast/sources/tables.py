@@ -43,3 +43,17 @@ def read_sources(spark: SparkSession, folder: str, fmt: str = "parquet") -> Sour
         billing_accounts=read_table(spark, folder, "billing_accounts", fmt),
         domain_industry=read_table(spark, folder, "domain_industry", fmt),
     )
+
+
+def read_catalog_table(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """Read table ``name`` of a catalog ``database``, cast to its declared schema."""
+    schema = SOURCE_SCHEMAS[name]
+    table = spark.table(f"{database}.{name}")
+    return table.select(*[table[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def read_catalog_sources(spark: SparkSession, database: str) -> Sources:
+    """The four extraction tables from a catalog database instead of a folder."""
+    return Sources(**{name: read_catalog_table(spark, database, name)
+                      for name in ("product_sales", "order_headers", "billing_accounts",
+                                   "domain_industry")})

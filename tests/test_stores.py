@@ -130,3 +130,16 @@ def test_report_has_published_header(spark, data_root, tmp_path):
     back = spark.read.option("header", "true").csv(str(path))
     assert back.columns == stores.REPORT_HEADER
     assert back.count() == forecast.count()
+
+
+def test_catalog_sources_read_like_folder_sources(spark, data_root):
+    from quartercast.sources.tables import read_catalog_sources
+    folder = f"{data_root}/sf0.001"
+    db = f"qc_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{fresh_path(spark, db)}'")
+    for name in ("product_sales", "order_headers", "billing_accounts", "domain_industry"):
+        spark.sql(f"CREATE VIEW {db}.{name} AS SELECT * FROM parquet.`{folder}/{name}.parquet`")
+    from_catalog = read_catalog_sources(spark, db)
+    from_folder = read_sources(spark, folder)
+    assert from_catalog.order_headers.schema == from_folder.order_headers.schema
+    assert rows(from_catalog.product_sales) == rows(from_folder.product_sales)
