@@ -16,6 +16,7 @@ stream restarts without losing or recounting lines.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,11 +31,13 @@ from quartercast.session import materialize
 
 
 def order_side(order_headers: DataFrame, billing_accounts: DataFrame,
-               domain_industry: DataFrame | None) -> DataFrame:
+               domain_industry: DataFrame | None, path: str) -> DataFrame:
     """Per order: company, day and how many industry-map rows its domain matches.
 
-    Checkpointed once to the shared folder, so micro-batches join against the
-    stored table instead of recomputing the order enrichment each time.
+    Written once as a Parquet table at ``path`` (in the shared folder) and read
+    back, so micro-batches join against stored files instead of recomputing
+    the order enrichment, and the planner sees the table's real size: a small
+    table is broadcast to the batch, a large one is joined by shuffle.
     """
     orders = order_companies(order_headers, billing_accounts).select(
         "order_key", "company", F.to_date("delivered_on").alias("day"),
@@ -43,7 +46,8 @@ def order_side(order_headers: DataFrame, billing_accounts: DataFrame,
         orders = with_industry_rows(orders, domain_industry)
     else:
         orders = orders.withColumn("n_industry_rows", F.lit(1))
-    return materialize(orders.drop("domain_key"))
+    orders.drop("domain_key").write.parquet(path)
+    return orders.sparkSession.read.parquet(path)
 
 
 def daily_updates(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -61,8 +65,14 @@ def daily_updates(lines: DataFrame, orders: DataFrame) -> DataFrame:
 def start_daily_stream(lines: DataFrame, order_headers: DataFrame, billing_accounts: DataFrame,
                        domain_industry: DataFrame | None, daily_path: str,
                        checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
-    """Start the stream that keeps ``daily_path`` current; returns the running query."""
-    updates = daily_updates(lines, order_side(order_headers, billing_accounts, domain_industry))
+    """Start the stream that keeps ``daily_path`` current; returns the running query.
+
+    The static order side is written next to the checkpoint, under a fresh
+    name for each start.
+    """
+    orders_path = f"{checkpoint_path.rstrip('/')}-orders-{uuid.uuid4().hex}"
+    orders = order_side(order_headers, billing_accounts, domain_industry, orders_path)
+    updates = daily_updates(lines, orders)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("append").parquet(f"{daily_path}/batch_id={batch_id}")
