@@ -370,17 +370,17 @@ def resume_grid_search(spark: SparkSession, folder: str,
 
 
 def checkpoint_trials(spark: SparkSession, folder: str) -> DataFrame:
-    """Store every finished ledger trial with its weights as one row, and read the store back.
+    """Run the current version's unfinished trials, saving each batch as it finishes.
 
-    Trials of the ledger are joined to their weights (NULL weights for a
-    finished trial whose model was never saved) and appended to a
-    trial-results store under the checkpoint folder.
+    Every finished batch is appended to a trial-results store under the
+    checkpoint folder, each trial's scores and weights in one row; the store
+    is read back afterwards. A stop between batches keeps every stored trial.
     """
-    key = ["version", *search.TRIAL_KEY]
-    ledger = _ledger(spark, folder).where(F.col("train_rmse").isNotNull())
-    weights = _weights(spark, folder).dropDuplicates(key)
+    version = _current(spark, folder)
+    open_trials = _ledger(spark, folder).where(
+        (F.col("version") == version) & F.col("train_rmse").isNull())
     path = new_work_path(spark, "trial_results")
-    stores.append_results(ledger.join(weights, key, "left"), path)
+    training.run_trials(spark, _store(spark, folder), open_trials, path, version)
     return stores.read_results(spark, path)
 
 

@@ -143,3 +143,14 @@ def test_catalog_sources_read_like_folder_sources(spark, data_root):
     from_folder = read_sources(spark, folder)
     assert from_catalog.order_headers.schema == from_folder.order_headers.schema
     assert rows(from_catalog.product_sales) == rows(from_folder.product_sales)
+
+
+def test_checkpointed_search_stores_every_open_trial(spark, data_root):
+    from quartercast.plans import jobs
+    folder = f"{data_root}/sf0.001"
+    ledger = read_table(spark, folder, "trial_ledger")
+    version = stores.current_version_label(read_table(spark, folder, "model_versions"))
+    n_open = ledger.where((F.col("version") == version) & F.col("train_rmse").isNull()).count()
+    stored = jobs.checkpoint_trials(spark, folder)
+    assert stored.count() == n_open
+    assert stored.where(F.col("version") != version).count() == 0
