@@ -165,21 +165,29 @@ def eligible_companies(daily: DataFrame, min_obs: int = config.MIN_OBS,
 
 
 def approx_active_days(product_sales: DataFrame, order_headers: DataFrame,
-                       billing_accounts: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated active days per company from a fixed-size sketch per company.
-
-    Skips the exact (company, day) aggregation: each task folds its lines into
-    one HyperLogLog++ sketch per company, so the shuffle carries one sketch
-    per company and task however long the history. A NULL day counts as one
-    day, as in ``active_days``. The default relative standard deviation of 1%
-    keeps estimates well within 5%.
+                       billing_accounts: DataFrame) -> DataFrame:
+    """Active days per company from a fixed-size day bitmap per company.
+
+    Skips the (company, day) aggregation of the sale lines: each task ORs its
+    orders' delivery days into one 32,768-day bitmap (4 KB) per company, so
+    the shuffle carries one bitmap per company and task however many orders
+    a company has. Unlike a HyperLogLog sketch, whose error on a company with
+    a few dozen days can exceed several percent, the bitmap count is exact.
+    A NULL day counts as one day, as in ``active_days``.
     """
-    per_order = positive_lines(product_sales).select("order_key").distinct()
+    orders_with_sales = positive_lines(product_sales).select("order_key").distinct()
     orders = order_companies(order_headers, billing_accounts).where(
         F.col("company").isNotNull()).select(
-        "order_key", "company",
-        F.coalesce(F.unix_date(F.to_date("delivered_on")), F.lit(-(2 ** 31))).alias("day_code"))
-    return (per_order.join(orders, "order_key")
-            .groupBy("company")
-            .agg(F.approx_count_distinct("day_code", relative_sd).cast("double")
-                 .alias("estimated_active_days")))
+        "order_key", "company", F.unix_date(F.to_date("delivered_on")).alias("day_code"))
+    rows = orders_with_sales.join(orders, "order_key")
+    per_bucket = (rows.where(F.col("day_code").isNotNull())
+                  .groupBy("company", F.bitmap_bucket_number("day_code").alias("bucket"))
+                  .agg(F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("day_code")))
+                       .alias("n")))
+    dated = per_bucket.groupBy("company").agg(F.sum("n").alias("dated"))
+    undated = (rows.where(F.col("day_code").isNull()).select("company").distinct()
+               .withColumn("undated", F.lit(1)))
+    return (dated.join(undated, "company", "full")
+            .select("company", (F.coalesce(F.col("dated"), F.lit(0))
+                                + F.coalesce(F.col("undated"), F.lit(0))).cast("double")
+                    .alias("estimated_active_days")))
