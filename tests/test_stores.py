@@ -154,3 +154,16 @@ def test_checkpointed_search_stores_every_open_trial(spark, data_root):
     stored = jobs.checkpoint_trials(spark, folder)
     assert stored.count() == n_open
     assert stored.where(F.col("version") != version).count() == 0
+
+
+def test_loading_a_version_without_ledger_rows_fails_with_its_name(spark, data_root):
+    from quartercast.plans import jobs
+    folder = f"{data_root}/sf0.001"
+    ledger = read_table(spark, folder, "trial_ledger")
+    versions = read_table(spark, folder, "model_versions")
+    empty = versions.join(ledger.select("version").distinct(), "version", "left_anti").collect()
+    assert empty, "the tables hold a published version without ledger rows"
+    label = empty[0].version
+    with pytest.raises(ValueError, match=label):
+        jobs.load_trials_of(ledger, label)
+    assert jobs.load_trials_version(spark, folder).count() > 0
