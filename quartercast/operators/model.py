@@ -160,7 +160,8 @@ def score_samples(samples: DataFrame, models: DataFrame,
     key = model_key or TRIAL_KEY
     joined = samples.join(models.select(*key, "weights"), ["company", "look_back"])
     err = (F.col("scaled_prediction") - F.col("label")) * F.col("span")
-    scored = with_forecast(joined).withColumn("_sq", err * err)
+    max_lb = models.agg(F.max("look_back")).first()[0] or max(config.LOOK_BACKS)
+    scored = with_forecast(joined, int(max_lb)).withColumn("_sq", err * err)
     train = F.col("part") == "train"
     return scored.groupBy(*key).agg(
         F.count(F.when(train, F.lit(1))).alias("n_train"),
@@ -196,7 +197,7 @@ def predict_with_weights(models: DataFrame, history: DataFrame) -> DataFrame:
     windows = scoring_windows(history_series(history), int(max_lb))
     keyed = models.select("version", *TRIAL_KEY, "weights").join(windows, "company")
     frames = frames_for(keyed, F.col("look_back"))
-    return with_forecast(frames).select(
+    return with_forecast(frames, int(max_lb)).select(
         "version", *TRIAL_KEY, "frame", "target_end", "scaled_prediction",
         (F.col("scaled_prediction") * F.col("span") + F.col("lo")).alias("prediction"))
 

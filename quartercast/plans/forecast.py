@@ -40,7 +40,7 @@ def forecast_rows(history: DataFrame, chosen: DataFrame,
     windows = scoring_windows(series, int(max_lb), min_rows, step_days)
     keyed = chosen.join(windows, "company")
     frames = frames_for(keyed, F.col("look_back"))
-    preds = with_forecast(frames).select(
+    preds = with_forecast(frames, int(max_lb)).select(
         "company", (F.col("frame") + F.col("look_back")).alias("k"),
         (F.col("scaled_prediction") * F.col("span") + F.col("lo")).alias("prediction"))
     modelled = (keyed.where(F.col("n") >= F.col("look_back"))
