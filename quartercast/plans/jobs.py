@@ -108,11 +108,6 @@ def eligible_companies(spark: SparkSession, folder: str) -> DataFrame:
 
 # Windows.
 
-def weekly_spine(spark: SparkSession, folder: str) -> DataFrame:
-    """Every weekly window from the anchor through the default as-of date."""
-    return windows.weekly_spine(spark)
-
-
 def window_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Every eligible company with every weekly window."""
     return windows.window_grid(extract.eligible_companies(_daily(spark, folder)))
