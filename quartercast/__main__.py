@@ -23,6 +23,7 @@ from quartercast.plans import jobs
 
 
 def job_names() -> list[str]:
+    """Names of the (spark, folder) jobs of ``quartercast.plans.jobs``."""
     return sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
                   if not name.startswith("_") and fn.__module__ == jobs.__name__
                   and list(inspect.signature(fn).parameters)[:2] == ["spark", "folder"])
@@ -68,6 +69,7 @@ def _run_search(spark: SparkSession, args) -> None:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one job or scheduled run."""
     parser = argparse.ArgumentParser(prog="quartercast", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
     for name in job_names():

@@ -60,6 +60,7 @@ def forward_column(features: str, weights: str, max_look_back: int) -> Column:
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
+    """The logistic function, elementwise."""
     return 1.0 / (1.0 + np.exp(-x))
 
 

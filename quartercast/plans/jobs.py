@@ -397,6 +397,7 @@ def quarantine_orphan_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_table_at(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read back a Parquet table this module wrote, with its known schema."""
     return spark.read.schema(schema).parquet(path)
 
 

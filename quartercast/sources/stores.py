@@ -96,6 +96,7 @@ def append_results(results: DataFrame, path: str) -> None:
 
 
 def read_versions(spark: SparkSession, path: str) -> DataFrame:
+    """The published-versions store: one row per version with its publication time."""
     return read_store(spark, path, schemas.MODEL_VERSIONS)
 
 
