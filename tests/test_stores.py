@@ -167,3 +167,24 @@ def test_loading_a_version_without_ledger_rows_fails_with_its_name(spark, data_r
     with pytest.raises(ValueError, match=label):
         jobs.load_trials_of(ledger, label)
     assert jobs.load_trials_version(spark, folder).count() > 0
+
+
+def test_resumed_search_equals_unbroken_search(spark, data_root):
+    from quartercast.operators import search
+    folder = f"{data_root}/sf0.001"
+    store = stores.load_window_store(spark, f"{folder}/window_store.parquet")
+    grid = search.hyperparameter_grid(windows.distinct_companies(store), [5, 15], [2, 3], [10, 50])
+    unbroken = fresh_path(spark, "results")
+    training.run_trials(spark, store, grid, unbroken, "v", batches=3)
+    stopped = fresh_path(spark, "results")
+    # A run that stopped after storing only some trials, then a restart over the whole grid.
+    training.run_trials(spark, store, grid.where(F.col("trial_id") % 5 == 0), stopped, "v",
+                        batches=1)
+    training.run_trials(spark, store, grid, stopped, "v", batches=3)
+
+    def scores(path):
+        return sorted((r.trial_id, r.train_rmse, r.test_rmse)
+                      for r in stores.read_results(spark, path).collect())
+
+    assert scores(stopped) == scores(unbroken)
+    assert len(scores(unbroken)) == grid.count()
