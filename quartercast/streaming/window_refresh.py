@@ -31,13 +31,15 @@ from quartercast.session import materialize
 
 
 def order_side(order_headers: DataFrame, billing_accounts: DataFrame,
-               domain_industry: DataFrame | None, path: str) -> DataFrame:
+               domain_industry: DataFrame | None, path: str, buckets: int | None = None) -> DataFrame:
     """Per order: company, day and how many industry-map rows its domain matches.
 
-    Written once as a Parquet table at ``path`` (in the shared folder) and read
-    back, so micro-batches join against stored files instead of recomputing
-    the order enrichment, and the planner sees the table's real size: a small
-    table is broadcast to the batch, a large one is joined by shuffle.
+    Written once as a table bucketed by order_key at ``path`` (in the shared
+    folder) and read back. Micro-batches then join against stored files with
+    a known layout: a small table is broadcast to the batch, and a large one
+    is already hash-partitioned by order_key, so each batch shuffles only its
+    own lines and never the order table. ``buckets`` defaults to the
+    session's shuffle partition count.
     """
     orders = order_companies(order_headers, billing_accounts).select(
         "order_key", "company", F.to_date("delivered_on").alias("day"),
@@ -46,8 +48,12 @@ def order_side(order_headers: DataFrame, billing_accounts: DataFrame,
         orders = with_industry_rows(orders, domain_industry)
     else:
         orders = orders.withColumn("n_industry_rows", F.lit(1))
-    orders.drop("domain_key").write.parquet(path)
-    return orders.sparkSession.read.parquet(path)
+    spark = orders.sparkSession
+    n = int(buckets or spark.conf.get("spark.sql.shuffle.partitions"))
+    table = f"quartercast_orders_{uuid.uuid4().hex}"
+    (orders.drop("domain_key").write.bucketBy(n, "order_key").sortBy("order_key")
+     .option("path", path).saveAsTable(table))
+    return spark.table(table)
 
 
 def daily_updates(lines: DataFrame, orders: DataFrame) -> DataFrame:
