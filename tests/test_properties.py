@@ -61,3 +61,21 @@ def test_spark_forward_pass_matches_numpy(spark, look_back):
         rows, f"features array<double>, weights {schemas.WEIGHTS.simpleString()}")
     got = [r.scaled_prediction for r in model.with_forecast(df).collect()]
     assert np.allclose(got, expected, rtol=1e-12, atol=1e-12)
+
+
+def test_relative_change_bounds_and_nulls(spark):
+    from pyspark.sql import functions as F
+    from quartercast.functions.columns import relative_change
+    rng = random.Random(4)
+    values = [None, Decimal(0), Decimal("0.01"), Decimal("123456789.99")]
+    rows = [(rng.choice(values) if rng.random() < 0.3 else Decimal(rng.randrange(0, 10**9)) / 100,
+             rng.choice(values) if rng.random() < 0.3 else Decimal(rng.randrange(0, 10**9)) / 100)
+            for _ in range(500)]
+    df = spark.createDataFrame(rows, "cur decimal(38,2), prev decimal(38,2)")
+    got = df.select("cur", "prev", relative_change(F.col("cur"), F.col("prev")).alias("q")).collect()
+    for r in got:
+        if r.cur is None or r.prev is None or r.cur + r.prev == 0:
+            assert r.q is None
+        else:
+            assert -1.0 <= r.q <= 1.0
+            assert abs(r.q - float(r.cur - r.prev) / float(r.cur + r.prev)) < 1e-12
