@@ -70,3 +70,27 @@ def test_naive_baseline(spark):
     # 6 rows: 4 train, test positions 4 and 5 are forecast by 8 and 16.
     assert row.n_test == 2
     assert abs(row.naive_test_rmse - ((8 ** 2 + 16 ** 2) / 2) ** 0.5) < 1e-9
+
+
+def history_of(spark, company, n):
+    rows = []
+    for i in range(n):
+        e = E0 + dt.timedelta(days=7 * i)
+        rows.append((company, e - dt.timedelta(days=91), e, Decimal(i + 1), Decimal(1), 0.0))
+    return spark.createDataFrame(
+        rows, "company string, window_start date, window_end date, rolling_quarter decimal(38,2), "
+              "prior_quarter decimal(38,2), qoq_change double")
+
+
+def test_scorable_needs_more_than_ten_rows(spark):
+    hist = history_of(spark, "ten", 10).unionByName(history_of(spark, "eleven", 11))
+    assert [r.company for r in features.scorable_series(hist).collect()] == ["eleven"]
+
+
+def test_scoring_frames_one_to_six(spark):
+    series = features.history_series(history_of(spark, "c", 6))
+    windows_ = features.scoring_windows(series, 2, min_rows=0)
+    frames = features.frames_for(windows_, 2).orderBy("frame").collect()
+    assert [[round(x * 5 + 1) for x in r.features] for r in frames] == [
+        [1, 2], [2, 3], [3, 4], [4, 5], [5, 6]]
+    assert frames[-1].target_end == E0 + dt.timedelta(days=7 * 6)

@@ -102,3 +102,13 @@ def test_shorter_fit_is_prefix_of_longer_run():
     alone = lstm.fit(x, y, 3, 10, 11)
     assert all(np.array_equal(a, b) for a, b in zip(both[3][:3], alone[:3]))
     assert not np.array_equal(both[3][0], both[6][0])
+
+
+def test_rmse_example():
+    from quartercast.operators.model import _rmse
+    kernel, bias, dense = np.zeros((12, 1)), np.zeros(12), np.zeros(4)
+    # With zero weights every forecast is the dense bias (4): errors 3 and 2.
+    x, y = np.zeros((2, 1)), np.array([1.0, 2.0])
+    assert abs(_rmse(kernel, bias, dense, 4.0, x, y, 1.0) - np.sqrt(6.5)) < 1e-12
+    assert abs(_rmse(kernel, bias, dense, 4.0, x, y, 2.0) - 2 * np.sqrt(6.5)) < 1e-12
+    assert _rmse(kernel, bias, dense, 0.0, np.zeros((0, 1)), np.zeros(0), 1.0) is None

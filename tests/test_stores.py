@@ -188,3 +188,8 @@ def test_resumed_search_equals_unbroken_search(spark, data_root):
 
     assert scores(stopped) == scores(unbroken)
     assert len(scores(unbroken)) == grid.count()
+
+
+def test_report_folder_label_has_no_colon():
+    label = stores.report_path("/reports/", dt.datetime(2022, 9, 14, 5, 4, 3))
+    assert label == "/reports/2022-09-14_05-04-03" and ":" not in label
