@@ -41,6 +41,7 @@ _FIT_SCHEMA = T.StructType([
 
 
 RUN_KEY = ["company", "look_back", "batch_size"]
+SAMPLE_KEY = ["company", "look_back"]
 
 
 def run_seed(seed: int):
@@ -60,7 +61,11 @@ def _rmse(kernel, bias, dense, dense_bias, x: np.ndarray, y: np.ndarray, span: f
 
 
 def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Fit one run on its train samples and score each snapshot on both parts."""
+    """Fit every run of one (company, look_back) and score each snapshot on both parts.
+
+    The group holds that company's samples once; ``runs`` lists its batch
+    sizes with their epoch counts and seeds.
+    """
     pdf = pdf.sort_values(["part", "sample"], kind="stable")
     is_train = (pdf["part"] == "train").to_numpy()
     if not is_train.any():
@@ -71,19 +76,22 @@ def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
     x_test, y_test = x_all[~is_train], y_all[~is_train]
     first = pdf.iloc[0]
     span = float(first["span"])
-    seed = int(first["seed"]) & 0xFFFFFFFFFFFFFFFF
-    epochs = [int(e) for e in first["epochs_list"]]
-    fits = lstm.fit_snapshots(x, y, epochs, int(first["batch_size"]), seed)
     rows = []
-    for e in epochs:
-        kernel, bias, dense, dense_bias = fits[e]
-        rows.append({"company": first["company"], "look_back": int(first["look_back"]),
-                     "epochs": e, "batch_size": int(first["batch_size"]),
-                     "kernel": [r.tolist() for r in kernel], "bias": bias.tolist(),
-                     "dense": dense.tolist(), "dense_bias": dense_bias,
-                     "n_train": int(len(y)), "n_test": int(len(y_test)),
-                     "train_rmse": _rmse(kernel, bias, dense, dense_bias, x, y, span),
-                     "test_rmse": _rmse(kernel, bias, dense, dense_bias, x_test, y_test, span)})
+    for run in first["runs"]:
+        batch_size = int(run["batch_size"])
+        epochs = [int(e) for e in run["epochs_list"]]
+        seed = int(run["seed"]) & 0xFFFFFFFFFFFFFFFF
+        fits = lstm.fit_snapshots(x, y, epochs, batch_size, seed)
+        for e in epochs:
+            kernel, bias, dense, dense_bias = fits[e]
+            rows.append({"company": first["company"], "look_back": int(first["look_back"]),
+                         "epochs": e, "batch_size": batch_size,
+                         "kernel": [r.tolist() for r in kernel], "bias": bias.tolist(),
+                         "dense": dense.tolist(), "dense_bias": dense_bias,
+                         "n_train": int(len(y)), "n_test": int(len(y_test)),
+                         "train_rmse": _rmse(kernel, bias, dense, dense_bias, x, y, span),
+                         "test_rmse": _rmse(kernel, bias, dense, dense_bias, x_test, y_test,
+                                            span)})
     return pd.DataFrame(rows, columns=_FIT_SCHEMA.fieldNames())
 
 
@@ -114,21 +122,23 @@ def fit_and_score(samples: DataFrame, trials: DataFrame, seed: int = config.SEED
                   partitions: int | None = None) -> DataFrame:
     """Fit every trial with training samples and score it on both parts.
 
-    One Python task fits one (company, look_back, batch_size) run on its
-    train samples and emits a model per requested epoch count, with its train
-    and test RMSE in money units over that run's samples (the same forward
-    pass as ``with_forecast``). The runs are hash-partitioned into an explicit
-    number of partitions, which adaptive execution leaves alone. Columns: the
-    trial key, ``weights``, n_train, n_test, train_rmse, test_rmse.
+    One Python task receives one (company, look_back)'s samples once and fits
+    each of its (batch_size) runs on the train part, emitting a model per
+    requested epoch count with its train and test RMSE in money units (the
+    same forward pass as ``with_forecast``). Groups are hash-partitioned into
+    an explicit number of partitions, which adaptive execution leaves alone.
+    Columns: the trial key, ``weights``, n_train, n_test, train_rmse, test_rmse.
     """
     runs = (trials.select(*TRIAL_KEY).distinct()
-            .groupBy(*RUN_KEY).agg(F.array_sort(F.collect_set("epochs")).alias("epochs_list")))
-    rows = (samples.join(runs, ["company", "look_back"])
-            .select(*RUN_KEY, "epochs_list", "part", "sample", "features", "label", "span",
-                    run_seed(seed).alias("seed")))
+            .groupBy(*RUN_KEY).agg(F.array_sort(F.collect_set("epochs")).alias("epochs_list"))
+            .groupBy(*SAMPLE_KEY)
+            .agg(F.array_sort(F.collect_list(F.struct(
+                "batch_size", "epochs_list", run_seed(seed).alias("seed")))).alias("runs")))
+    rows = (samples.join(runs, SAMPLE_KEY)
+            .select(*SAMPLE_KEY, "runs", "part", "sample", "features", "label", "span"))
     n = partitions or fit_partitions(samples.sparkSession)
-    fitted = (rows.repartition(n, *RUN_KEY)
-              .groupBy(*RUN_KEY)
+    fitted = (rows.repartition(n, *SAMPLE_KEY)
+              .groupBy(*SAMPLE_KEY)
               .applyInPandas(_fit_group, _FIT_SCHEMA))
     return fitted.select(*TRIAL_KEY, F.struct("kernel", "bias", "dense", "dense_bias")
                          .alias("weights"), "n_train", "n_test", "train_rmse", "test_rmse")
