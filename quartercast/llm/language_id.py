@@ -101,13 +101,13 @@ class LanguageModel:
     def fit(cls, x: np.ndarray, languages: list[str]) -> LanguageModel:
         labels = np.array(languages)
         family = np.array([_FAMILY_OF.get(lang, lang) for lang in languages])
-        families = sorted(set(family))
+        families = sorted(set(family.tolist()))
         one_family = len(families) < 2
         top = np.stack([np.zeros(x.shape[1] + 1) if one_family
                         else fit_linear_svm(x, np.where(family == f, 1, -1)) for f in families])
         members, pairs = {}, {}
         for f in families:
-            members[f] = sorted(set(labels[family == f]))
+            members[f] = sorted(set(labels[family == f].tolist()))
             fitted = []
             for a, b in combinations(members[f], 2):
                 rows = (labels == a) | (labels == b)
