@@ -33,7 +33,8 @@ def _words(text: Column) -> Column:
 
     A name is a capitalised word that does not start a sentence.
     """
-    marked = F.regexp_replace(text, r"(?<=[\p{Ll}\p{N},;:] )(?=\p{Lu}\p{L})", _MARK)
+    # Patterns start with a plain character where they can: it rules out most places at once.
+    marked = F.regexp_replace(text, r" (?=\p{Lu}\p{L})(?<=[\p{Ll}\p{N},;:] )", f" {_MARK}")
     return F.lower(F.regexp_replace(marked, rf"[^\p{{L}}\p{{N}}\s{_MARK}]+", ""))
 
 
@@ -42,19 +43,26 @@ def _split(text: Column) -> Column:
 
 
 def templates(rows: DataFrame) -> DataFrame:
-    """Add ``words`` and ``template``: the words of ``text`` and, for each, its placeholder or itself."""
+    """Add ``words`` and ``template``: the words of ``text`` and, for each, its placeholder or itself.
+
+    A word with a digit keeps what stands before it: ``x9`` becomes ``x#``.
+    """
     named = F.regexp_replace("_plain", rf"{_MARK}\S+", NAME)
-    numbered = F.regexp_replace(named, r"(?<!\S)[^\s\p{N}]*+\p{N}\S*", NUMBER)
-    measured = F.regexp_replace(numbered, rf"(?<={NUMBER} )(?:{'|'.join(UNITS)})(?!\S)", UNIT)
+    numbered = F.regexp_replace(named, r"\p{N}\S*", NUMBER)
+    measured = F.regexp_replace(numbered, rf"{NUMBER} (?:{'|'.join(UNITS)})(?!\S)", f"{NUMBER} {UNIT}")
     return (rows.withColumn("_plain", _words(F.coalesce("text", F.lit(""))))
             .withColumn("words", _split(F.replace("_plain", F.lit(_MARK), F.lit(""))))
             .withColumn("template", _split(measured)).drop("_plain"))
 
 
+def _is_slot(word: Column) -> Column:
+    return word.isin(NAME, UNIT) | word.endswith(NUMBER)
+
+
 def _windows(rows: DataFrame, key: str, size: int, step: int) -> DataFrame:
     """Hashes of ``size`` template words, every ``step`` words: ``key``, ``at``, ``window``."""
-    starts = F.filter(F.sequence(F.lit(1), F.greatest(F.size("template") - size + 1, F.lit(1)), F.lit(step)),
-                      lambda at: at + size - 1 <= F.size("template"))
+    last = F.size("template") - size + 1
+    starts = F.when(last >= 1, F.sequence(F.lit(1), F.greatest(last, F.lit(1)), F.lit(step)))
     hashed = F.transform(starts, lambda at: F.struct(
         at.alias("at"), F.xxhash64(F.slice("template", at, size)).alias("window")))
     return rows.select(key, F.explode(hashed).alias("w")).select(key, "w.at", "w.window")
@@ -67,7 +75,7 @@ def _candidates(docs: DataFrame, items: DataFrame, size: int) -> DataFrame:
     any ``2 * size - 1`` words in common hold a whole one. Shorter items are looked
     up by all windows of their own length.
     """
-    literal = F.size(F.filter("template", lambda w: ~w.isin(NAME, NUMBER, UNIT)))
+    literal = F.size(F.filter("template", lambda w: ~_is_slot(w)))
     items = items.where(literal > 0)
     full = 2 * size - 1
     lengths = [r[0] for r in items.where(F.size("template") < full).select(F.size("template")).distinct().collect()]
@@ -127,7 +135,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_run: int = 12, min_i
             .withColumn("needed", F.least(F.lit(min_run), "item_length")).where("run >= needed")
             .withColumn("in_run", F.slice(
                 "pairs", F.expr("locate(repeat('1', run), flags)"), F.col("run"))))
-    slots = F.filter("in_run", lambda p: p["slot"].isin(NAME, NUMBER, UNIT))
+    slots = F.filter("in_run", lambda p: _is_slot(p["slot"]))
     distinct = lambda *fields: F.size(F.array_distinct(F.transform("slots", lambda p: F.struct(*[p[f] for f in fields]))))
     consistent = ((distinct("word", "item_word") == distinct("word")) & (distinct("word", "item_word") == distinct("item_word")))
     return (runs.withColumn("slots", slots).withColumn("exact", F.col("exact_run") >= F.col("needed"))

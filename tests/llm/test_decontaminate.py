@@ -53,7 +53,7 @@ def test_templates_align_with_words(spark):
     df = spark.createDataFrame([(QUESTION,), ("| - odd -- | 3.5 km, x9 Yes",), (None,)], "text string")
     rows = templates(df).collect()
     assert all(len(r.words) == len(r.template) for r in rows)
-    assert rows[1].template == ["odd", "#", "~", "#", "@"]
+    assert rows[1].template == ["odd", "#", "~", "x#", "@"]
 
 
 def test_empty_tables(spark):
