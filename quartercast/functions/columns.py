@@ -33,8 +33,3 @@ def model_label(company: Column, look_back: Column, epochs: Column, batch_size:
     """Human-readable model label: first domain label plus the hyperparameters."""
     return F.format_string("%s_lookback%d_epoch%d_batch%d",
                            F.substring_index(company, ".", 1), look_back, epochs, batch_size)
-
-
-def days_since(day: Column, origin) -> Column:
-    """Whole days from ``origin`` (a date) to ``day``."""
-    return F.datediff(day, F.lit(origin))

@@ -35,9 +35,10 @@ def forward_sql(features: str, weights: str, max_look_back: int) -> str:
 
     Each gate is written out as a sum of ``max_look_back`` products; positions
     past a row's own look-back read NULL and add 0. Only array lookups, sums
-    and tanh/exp appear, so whole-stage code generation compiles the whole
-    expression instead of interpreting array lambdas. The text is parsed once
-    in the JVM rather than assembled node by node.
+    and tanh/exp appear, so no array lambda is interpreted per row. For long
+    look-backs the generated code is too large for whole-stage code generation
+    and the stage runs without it. The text is parsed once in the JVM rather
+    than assembled node by node.
     """
     u_n = config.UNITS
 
@@ -55,8 +56,22 @@ def forward_sql(features: str, weights: str, max_look_back: int) -> str:
 
 
 def forward_column(features: str, weights: str, max_look_back: int) -> Column:
-    """The scaled forecast as a column; ``features`` and ``weights`` are column names."""
-    return F.expr(forward_sql(features, weights, max_look_back))
+    """The scaled forecast as a column; ``features`` and ``weights`` are column names.
+
+    NULL features or weights give NULL. Features longer than ``max_look_back``,
+    or weights of another shape than the features ask for, are an error.
+    """
+    length = F.size(features)
+    kernel = F.col(f"{weights}.kernel")
+    fits = ((length <= int(max_look_back)) & (F.size(kernel) == 3 * config.UNITS)
+            & F.forall(kernel, lambda row: F.size(row) == length)
+            & (F.size(f"{weights}.bias") == 3 * config.UNITS)
+            & (F.size(f"{weights}.dense") == config.UNITS))
+    wrong = F.raise_error(F.concat(
+        F.lit("the model's weights do not fit a frame of length "), length.cast("string")))
+    return (F.when(F.col(features).isNull() | F.col(weights).isNull(), F.lit(None).cast("double"))
+            .when(F.coalesce(fits, F.lit(False)), F.expr(forward_sql(features, weights, max_look_back)))
+            .otherwise(wrong.cast("double")))
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -112,15 +127,6 @@ def fit(x: np.ndarray, y: np.ndarray, epochs: int, batch_size: int, seed: int):
 
     The last short batch of an epoch is kept. Returns (kernel, bias, dense, dense_bias).
     """
-    return fit_snapshots(x, y, [epochs], batch_size, seed)[epochs]
-
-
-def fit_snapshots(x: np.ndarray, y: np.ndarray, epochs: list[int], batch_size: int, seed: int):
-    """One training run, with the weights taken after each epoch count in ``epochs``.
-
-    Fits that differ only in their number of epochs share the run: the shorter
-    one is the longer one's state at that epoch. Returns {epochs: weights}.
-    """
     rng = np.random.default_rng(seed)
     look_back = x.shape[1]
     flat = np.concatenate([p.ravel() for p in initial_params(look_back, rng)])
@@ -132,11 +138,7 @@ def fit_snapshots(x: np.ndarray, y: np.ndarray, epochs: list[int], batch_size: i
     v = np.zeros_like(flat)
     step = 0
     n = len(y)
-    wanted = set(int(e) for e in epochs)
-    out = {}
-    if 0 in wanted:
-        out[0] = _snapshot(params)
-    for epoch in range(1, max(wanted) + 1):
+    for _ in range(epochs):
         order = rng.permutation(n)
         for start in range(0, n, batch_size):
             idx = order[start:start + batch_size]
@@ -149,11 +151,5 @@ def fit_snapshots(x: np.ndarray, y: np.ndarray, epochs: list[int], batch_size: i
             v *= BETA_2
             v += (1.0 - BETA_2) * g * g
             flat -= alpha * m / (np.sqrt(v) + EPSILON)
-        if epoch in wanted:
-            out[epoch] = _snapshot(params)
-    return out
-
-
-def _snapshot(params):
     kernel, bias, dense, dense_bias = params
     return kernel.copy(), bias.copy(), dense.copy(), float(dense_bias[0])

@@ -12,12 +12,13 @@ industry map are dimension tables joined to orders only
 is broadcast, so the orders are not shuffled for it at all; a larger one is
 joined by shuffle, except that keys holding more than 1% of the orders (shared
 reseller accounts, one very large company) are routed through a broadcast join
-of their own. Orders without an account or a domain never enter those joins,
-so neither a hot key nor NULL keys pile up in one task.
+of their own, and orders without an account or a domain bypass the shuffle, so
+neither a hot key nor NULL keys pile up in one task.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -63,13 +64,8 @@ def order_companies(order_headers: DataFrame, billing_accounts: DataFrame,
     orders = order_headers.select("order_key", "delivered_on", "customer_email_domain",
                                   "billing_account_id", "contract_id")
     accounts = billing_accounts.select(F.col("id").alias("billing_account_id"), "invoice_email")
-    with_account = join_dimension(
-        orders.where(F.col("billing_account_id").isNotNull()), accounts,
-        "billing_account_id", "left", share=hot_share)
-    without_account = orders.where(F.col("billing_account_id").isNull()).withColumn(
-        "invoice_email", F.lit(None).cast("string"))
-    both = with_account.unionByName(without_account)
-    return both.select(
+    joined = join_dimension(orders, accounts, "billing_account_id", "left", share=hot_share)
+    return joined.select(
         "order_key",
         invoice_domain(F.col("invoice_email"), F.col("customer_email_domain")).alias("company"),
         "delivered_on", "customer_email_domain", "billing_account_id", "contract_id")
@@ -99,19 +95,12 @@ def with_industry_rows(orders: DataFrame, domain_industry: DataFrame,
     Without ``industries`` an unmatched order counts once; with them, it is
     dropped. The per-domain counts are broadcast when their count allows;
     otherwise domains holding more than ``hot_share`` of the orders are joined
-    by broadcast and the rest by a shuffle join. Orders without a domain skip
-    the join.
+    by broadcast and the rest by a shuffle join.
     """
     mult = industry_multiplicity(domain_industry, industries)
     how = "left" if industries is None else "inner"
-    known = join_dimension(orders.where(F.col("domain_key").isNotNull()), mult,
-                           "domain_key", how, share=hot_share)
-    out = known.withColumn("n_industry_rows", F.coalesce(F.col("n_industry_rows"), F.lit(1)))
-    if industries is None:
-        unknown = orders.where(F.col("domain_key").isNull()).withColumn(
-            "n_industry_rows", F.lit(1).cast("bigint"))
-        out = out.unionByName(unknown)
-    return out
+    joined = join_dimension(orders, mult, "domain_key", how, share=hot_share)
+    return joined.withColumn("n_industry_rows", F.coalesce(F.col("n_industry_rows"), F.lit(1)))
 
 
 def daily_sales(product_sales: DataFrame, order_headers: DataFrame,
@@ -166,28 +155,42 @@ def eligible_companies(daily: DataFrame, min_obs: int = config.MIN_OBS,
 
 def approx_active_days(product_sales: DataFrame, order_headers: DataFrame,
                        billing_accounts: DataFrame) -> DataFrame:
-    """Active days per company from a fixed-size day bitmap per company.
-
-    Skips the (company, day) aggregation of the sale lines: each task ORs its
-    orders' delivery days into one 32,768-day bitmap (4 KB) per company, so
-    the shuffle carries one bitmap per company and task however many orders
-    a company has. Unlike a HyperLogLog sketch, whose error on a company with
-    a few dozen days can exceed several percent, the bitmap count is exact.
-    A NULL day counts as one day, as in ``active_days``.
+    """Active days per company without summing any price.
+
+    Counts the distinct (company, day) pairs of orders with a positive line: two
+    narrow hash aggregates, and exact, while a sketch errs by several percent on a
+    company with a few dozen days. A NULL day counts as one day, as in ``active_days``.
     """
     orders_with_sales = positive_lines(product_sales).select("order_key").distinct()
     orders = order_companies(order_headers, billing_accounts).where(
-        F.col("company").isNotNull()).select(
-        "order_key", "company", F.unix_date(F.to_date("delivered_on")).alias("day_code"))
-    rows = orders_with_sales.join(orders, "order_key")
-    per_bucket = (rows.where(F.col("day_code").isNotNull())
-                  .groupBy("company", F.bitmap_bucket_number("day_code").alias("bucket"))
-                  .agg(F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("day_code")))
-                       .alias("n")))
-    dated = per_bucket.groupBy("company").agg(F.sum("n").alias("dated"))
-    undated = (rows.where(F.col("day_code").isNull()).select("company").distinct()
-               .withColumn("undated", F.lit(1)))
-    return (dated.join(undated, "company", "full")
-            .select("company", (F.coalesce(F.col("dated"), F.lit(0))
-                                + F.coalesce(F.col("undated"), F.lit(0))).cast("double")
-                    .alias("estimated_active_days")))
+        F.col("company").isNotNull()).select("order_key", "company", F.to_date("delivered_on").alias("day"))
+    return (orders_with_sales.join(orders, "order_key").select("company", "day").distinct()
+            .groupBy("company").agg(F.count(F.lit(1)).cast("double").alias("estimated_active_days")))
+
+
+def quarter_change_by_product(product_sales: DataFrame, order_headers: DataFrame,
+                              billing_accounts: DataFrame, domain_industry: DataFrame,
+                              as_of: dt.date = config.AS_OF, anchor: dt.date = config.ANCHOR) -> DataFrame:
+    """Each company's latest quarter against the one before, by product.
+
+    The quarters are those of the last weekly window up to ``as_of``; both bounds of
+    a window are left out, as in the window totals. Columns: company, product_code,
+    window_end, rolling_quarter, prior_quarter, change. A product without sales in
+    one quarter has 0 there; one without any in both has no row.
+    """
+    end = as_of - dt.timedelta(days=(as_of - anchor).days % config.STEP_DAYS)
+    middle, start = (end - dt.timedelta(days=n * config.WIDTH_DAYS) for n in (1, 2))
+    orders = (order_companies(order_headers, billing_accounts).where(F.col("company").isNotNull())
+              .select("order_key", "company", F.to_date("delivered_on").alias("day"),
+                      F.lower("customer_email_domain").alias("domain_key"))
+              .where((F.col("day") > F.lit(start)) & (F.col("day") < F.lit(end)) & (F.col("day") != F.lit(middle))))
+    per_order = (positive_lines(product_sales).groupBy("order_key", "product_code")
+                 .agg(F.sum("final_price").alias("sales")))
+    amount = F.col("sales") * F.col("n_industry_rows")
+    total = lambda latest: F.coalesce(F.sum(F.when((F.col("day") > F.lit(middle)) == latest, amount)),
+                                      F.lit(0)).cast("decimal(38,2)")
+    return (per_order.join(with_industry_rows(orders, domain_industry), "order_key")
+            .groupBy("company", "product_code")
+            .agg(total(F.lit(True)).alias("rolling_quarter"), total(F.lit(False)).alias("prior_quarter"))
+            .select("company", "product_code", F.lit(end).alias("window_end"), "rolling_quarter", "prior_quarter",
+                    (F.col("rolling_quarter") - F.col("prior_quarter")).cast("decimal(38,2)").alias("change")))

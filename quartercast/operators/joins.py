@@ -37,12 +37,22 @@ def join_splitting_hot_keys(big: DataFrame, small: DataFrame, key: str, how: str
     join, where adaptive execution may still broadcast or split. Without hot
     keys this is the ordinary join.
     """
+    if how == "left":
+        # Rows without a key match nothing; a shuffle would send them all to one task.
+        extra = [F.lit(None).cast(f.dataType).alias(f.name) for f in small.schema if f.name != key]
+        keyless = big.where(F.col(key).isNull()).select("*", *extra)
+        big = big.where(F.col(key).isNotNull())
+        return _join_keyed(big, small, key, how, share).unionByName(keyless)
+    return _join_keyed(big.where(F.col(key).isNotNull()), small, key, how, share)
+
+
+def _join_keyed(big: DataFrame, small: DataFrame, key: str, how: str, share: float) -> DataFrame:
     hot = hot_key_values(big, key, share)
     if not hot:
         return big.join(small, key, how)
     is_hot = F.col(key).isin(hot)
     hot_part = big.where(is_hot).join(F.broadcast(small.where(is_hot)), key, how)
-    cold_part = big.where(~is_hot | F.col(key).isNull()).join(small.where(~is_hot), key, how)
+    cold_part = big.where(~is_hot).join(small.where(~is_hot), key, how)
     return hot_part.unionByName(cold_part)
 
 

@@ -1,10 +1,10 @@
 """Model jobs: fit one forecaster per trial, apply stored weights, score trials.
 
 Fitting is the only Python stage of the workload: samples are built in the
-JVM, hash-partitioned by training run into an explicit number of partitions
-(so that adaptive execution cannot fold many CPU-heavy runs into one task),
-and each run's samples are fitted and scored with NumPy in ``applyInPandas``.
-A run's samples are bounded by the length of its company's weekly series.
+JVM, hash-partitioned by trial into an explicit number of partitions
+(so that adaptive execution cannot fold many CPU-heavy fits into one task),
+and each trial's samples are fitted and scored with NumPy in ``applyInPandas``.
+A trial's samples are bounded by the length of its company's weekly series.
 Applying stored weights (forecasts, rescoring) is one compiled expression
 evaluated in the JVM.
 """
@@ -40,15 +40,9 @@ _FIT_SCHEMA = T.StructType([
 ])
 
 
-RUN_KEY = ["company", "look_back", "batch_size"]
-
-
-def run_seed(seed: int):
-    """A stable 64-bit seed per training run, from the base seed and the run key.
-
-    Trials that differ only in their number of epochs share one run.
-    """
-    return F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in RUN_KEY])
+def trial_seed(seed: int):
+    """A stable 64-bit seed per trial, from the base seed and the whole trial key."""
+    return F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in TRIAL_KEY])
 
 
 def _rmse(kernel, bias, dense, dense_bias, x: np.ndarray, y: np.ndarray, span: float):
@@ -60,7 +54,7 @@ def _rmse(kernel, bias, dense, dense_bias, x: np.ndarray, y: np.ndarray, span: f
 
 
 def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Fit one run on its train samples and score each snapshot on both parts."""
+    """Fit one trial on its train samples and score it on both parts."""
     pdf = pdf.sort_values(["part", "sample"], kind="stable")
     is_train = (pdf["part"] == "train").to_numpy()
     if not is_train.any():
@@ -71,20 +65,16 @@ def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
     x_test, y_test = x_all[~is_train], y_all[~is_train]
     first = pdf.iloc[0]
     span = float(first["span"])
-    seed = int(first["seed"]) & 0xFFFFFFFFFFFFFFFF
-    epochs = [int(e) for e in first["epochs_list"]]
-    fits = lstm.fit_snapshots(x, y, epochs, int(first["batch_size"]), seed)
-    rows = []
-    for e in epochs:
-        kernel, bias, dense, dense_bias = fits[e]
-        rows.append({"company": first["company"], "look_back": int(first["look_back"]),
-                     "epochs": e, "batch_size": int(first["batch_size"]),
-                     "kernel": [r.tolist() for r in kernel], "bias": bias.tolist(),
-                     "dense": dense.tolist(), "dense_bias": dense_bias,
-                     "n_train": int(len(y)), "n_test": int(len(y_test)),
-                     "train_rmse": _rmse(kernel, bias, dense, dense_bias, x, y, span),
-                     "test_rmse": _rmse(kernel, bias, dense, dense_bias, x_test, y_test, span)})
-    return pd.DataFrame(rows, columns=_FIT_SCHEMA.fieldNames())
+    fitted = lstm.fit(x, y, int(first["epochs"]), int(first["batch_size"]),
+                      int(first["seed"]) & 0xFFFFFFFFFFFFFFFF)
+    kernel, bias, dense, dense_bias = fitted
+    row = {"company": first["company"], "look_back": int(first["look_back"]),
+           "epochs": int(first["epochs"]), "batch_size": int(first["batch_size"]),
+           "kernel": [r.tolist() for r in kernel], "bias": bias.tolist(),
+           "dense": dense.tolist(), "dense_bias": dense_bias,
+           "n_train": int(len(y)), "n_test": int(len(y_test)),
+           "train_rmse": _rmse(*fitted, x, y, span), "test_rmse": _rmse(*fitted, x_test, y_test, span)}
+    return pd.DataFrame([row], columns=_FIT_SCHEMA.fieldNames())
 
 
 def trial_samples(series: DataFrame, trials: DataFrame, drop_last: bool = True) -> DataFrame:
@@ -105,30 +95,32 @@ def trial_samples(series: DataFrame, trials: DataFrame, drop_last: bool = True)
         "company", "look_back", "part", "sample", "features", "label", "lo", "span")
 
 
-def fit_partitions(spark: SparkSession) -> int:
-    """Partitions for the fitting stage: two per core of the cluster."""
-    return max(2 * spark.sparkContext.defaultParallelism, 1)
+# Fits per task, so that a task takes seconds and a lost executor costs little.
+FITS_PER_TASK = 8
+
+
+def fit_partitions(spark: SparkSession, fits: int) -> int:
+    """Partitions for ``fits`` fits: ``FITS_PER_TASK`` in each, and two per core at least."""
+    return max(2 * spark.sparkContext.defaultParallelism, -(-fits // FITS_PER_TASK))
 
 
 def fit_and_score(samples: DataFrame, trials: DataFrame, seed: int = config.SEED,
                   partitions: int | None = None) -> DataFrame:
     """Fit every trial with training samples and score it on both parts.
 
-    One Python task fits one (company, look_back, batch_size) run on its
-    train samples and emits a model per requested epoch count, with its train
-    and test RMSE in money units over that run's samples (the same forward
-    pass as ``with_forecast``). The runs are hash-partitioned into an explicit
-    number of partitions, which adaptive execution leaves alone. Columns: the
-    trial key, ``weights``, n_train, n_test, train_rmse, test_rmse.
+    Each trial is fitted on its own, with its own seed, on its train samples;
+    its train and test RMSE in money units come from the same task. The trials
+    are hash-partitioned into an explicit number of partitions, which follows
+    their count and which adaptive execution leaves alone. Columns: the trial
+    key, ``weights``, n_train, n_test, train_rmse, test_rmse.
     """
-    runs = (trials.select(*TRIAL_KEY).distinct()
-            .groupBy(*RUN_KEY).agg(F.array_sort(F.collect_set("epochs")).alias("epochs_list")))
-    rows = (samples.join(runs, ["company", "look_back"])
-            .select(*RUN_KEY, "epochs_list", "part", "sample", "features", "label", "span",
-                    run_seed(seed).alias("seed")))
-    n = partitions or fit_partitions(samples.sparkSession)
-    fitted = (rows.repartition(n, *RUN_KEY)
-              .groupBy(*RUN_KEY)
+    fits = trials.select(*TRIAL_KEY).distinct()
+    n = partitions or fit_partitions(samples.sparkSession, fits.count())
+    rows = (samples.join(fits, ["company", "look_back"])
+            .select(*TRIAL_KEY, "part", "sample", "features", "label", "span",
+                    trial_seed(seed).alias("seed")))
+    fitted = (rows.repartition(n, *TRIAL_KEY)
+              .groupBy(*TRIAL_KEY)
               .applyInPandas(_fit_group, _FIT_SCHEMA))
     return fitted.select(*TRIAL_KEY, F.struct("kernel", "bias", "dense", "dense_bias")
                          .alias("weights"), "n_train", "n_test", "train_rmse", "test_rmse")
@@ -140,10 +132,11 @@ def fit_models(samples: DataFrame, trials: DataFrame, seed: int = config.SEED,
     return fit_and_score(samples, trials, seed, partitions).select(*TRIAL_KEY, "weights")
 
 
-def with_forecast(rows: DataFrame, max_look_back: int = max(config.LOOK_BACKS)) -> DataFrame:
+def with_forecast(rows: DataFrame, max_look_back: int) -> DataFrame:
     """Add ``scaled_prediction`` from ``features`` and ``weights`` (evaluated in the JVM).
 
-    ``max_look_back`` bounds the length of ``features``; longer rows would be cut.
+    ``max_look_back`` is the length of the longest ``features``; a longer row, or
+    weights of another shape, is an error.
     """
     return rows.withColumn("scaled_prediction",
                            lstm.forward_column("features", "weights", max_look_back))

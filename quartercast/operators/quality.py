@@ -8,59 +8,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _check(name: str, df: DataFrame) -> DataFrame:
-    """One (check, rows) row from a one-row DataFrame holding ``n``."""
-    return df.select(F.lit(name).alias("check"), F.col("n").cast("bigint").alias("rows"))
-
-
-def _count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("n"))
+def _checks(counts: DataFrame, **columns: str) -> DataFrame:
+    """One (check, rows) row for each column of a one-row DataFrame."""
+    pairs = ", ".join(f"'{check}', CAST(coalesce({column}, 0) AS BIGINT)" for check, column in columns.items())
+    return counts.selectExpr(f"stack({len(columns)}, {pairs}) AS (check, rows)")
 
 
 def source_quality_report(product_sales: DataFrame, order_headers: DataFrame,
                           billing_accounts: DataFrame, domain_industry: DataFrame) -> DataFrame:
     """Ten row counts, one per check, each 0 when nothing matches.
 
-    Every check is an aggregate (with map-side partial counts) or an anti-join
-    on a unique key, so none gathers a table into one task.
+    Each table is aggregated once for all checks on it alone. Rows that should
+    match another table are counted per key before the anti-join, so a key that
+    many rows share is one row there.
     """
-    lines = product_sales
-    line_stats = lines.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count(F.when(F.col("final_price").isNull() | (F.col("final_price") <= 0), F.lit(1)))
-        .alias("not_positive"))
-    copies = (lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("_c"))
-              .agg(F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).alias("n")))
-    orphans = _count(lines.join(order_headers.select("order_key"), "order_key", "left_anti"))
-    order_stats = order_headers.agg(
-        F.count(F.when(F.col("delivered_on").isNull(), F.lit(1))).alias("no_day"),
-        F.count(F.when(F.col("customer_email_domain").isNull(), F.lit(1))).alias("no_domain"),
-        F.count(F.when(F.col("billing_account_id").isNull(), F.lit(1))).alias("no_account_id"))
-    unmatched = _count(order_headers.where(F.col("billing_account_id").isNotNull())
-                       .join(billing_accounts.select(F.col("id").alias("billing_account_id")),
-                             "billing_account_id", "left_anti"))
-    no_account = order_stats.select(F.col("no_account_id").alias("n")).unionByName(unmatched)
-    account_stats = billing_accounts.agg(
-        F.count(F.when(F.col("invoice_email").isNull(), F.lit(1))).alias("no_email"),
-        F.count(F.when(F.col("invoice_email").isNotNull()
-                       & (F.instr(F.col("invoice_email"), "@") == 0), F.lit(1))).alias("no_at"))
-    repeated_domains = (domain_industry.groupBy(F.lower("domain").alias("k"))
-                        .agg(F.count(F.lit(1)).alias("_c"))
-                        .agg(F.coalesce(F.sum(F.when(F.col("_c") > 1, F.col("_c"))), F.lit(0))
-                             .alias("n")))
-    parts = [
-        _check("lines_total", line_stats.select(F.col("total").alias("n"))),
-        _check("lines_repeated", copies),
-        _check("lines_without_order", orphans),
-        _check("lines_not_positive", line_stats.select(F.col("not_positive").alias("n"))),
-        _check("orders_without_day", order_stats.select(F.col("no_day").alias("n"))),
-        _check("orders_without_domain", order_stats.select(F.col("no_domain").alias("n"))),
-        _check("orders_without_account", no_account.agg(F.sum("n").alias("n"))),
-        _check("accounts_without_email", account_stats.select(F.col("no_email").alias("n"))),
-        _check("accounts_email_without_at", account_stats.select(F.col("no_at").alias("n"))),
-        _check("industry_rows_repeated", repeated_domains),
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    not_positive = F.col("final_price").isNull() | (F.col("final_price") <= 0)
+    lines = (product_sales.groupBy(*product_sales.columns).agg(F.count(F.lit(1)).alias("_c"))
+             .agg(F.sum("_c").alias("total"), F.sum(F.col("_c") - 1).alias("copies"),
+                  F.sum(F.when(not_positive, F.col("_c"))).alias("not_positive")))
+    orphans = (product_sales.groupBy("order_key").agg(F.count(F.lit(1)).alias("_c"))
+               .join(order_headers.select("order_key"), "order_key", "left_anti").agg(F.sum("_c").alias("n")))
+    orders = order_headers.agg(F.count_if(F.col("delivered_on").isNull()).alias("no_day"),
+                               F.count_if(F.col("customer_email_domain").isNull()).alias("no_domain"))
+    # A NULL account id matches no account either.
+    no_account = (order_headers.groupBy("billing_account_id").agg(F.count(F.lit(1)).alias("_c"))
+                  .join(billing_accounts.select(F.col("id").alias("billing_account_id")),
+                        "billing_account_id", "left_anti").agg(F.sum("_c").alias("n")))
+    accounts = billing_accounts.agg(
+        F.count_if(F.col("invoice_email").isNull()).alias("no_email"),
+        F.count_if(F.instr("invoice_email", "@") == 0).alias("no_at"))
+    domains = (domain_industry.groupBy(F.lower("domain").alias("k")).agg(F.count(F.lit(1)).alias("_c"))
+               .agg(F.sum(F.when(F.col("_c") > 1, F.col("_c"))).alias("n")))
+    return reduce(DataFrame.unionByName, [
+        _checks(lines, lines_total="total", lines_repeated="copies", lines_not_positive="not_positive"),
+        _checks(orphans, lines_without_order="n"),
+        _checks(orders, orders_without_day="no_day", orders_without_domain="no_domain"),
+        _checks(no_account, orders_without_account="n"),
+        _checks(accounts, accounts_without_email="no_email", accounts_email_without_at="no_at"),
+        _checks(domains, industry_rows_repeated="n")])
 
 
 def orphan_lines(product_sales: DataFrame, order_headers: DataFrame) -> DataFrame:

@@ -78,13 +78,14 @@ def _bad_score(c: str):
 def best_trials(ledger: DataFrame) -> DataFrame:
     """Per version and company, the finished trial with the lowest test error.
 
-    NULL and NaN rank after every number; ties go to the lowest trial_id.
+    NULL and NaN rank after every number, as equals; ties go to the lowest trial_id.
     The filter on the row number lets Spark keep only the top row per group
     while sorting.
     """
     done = ledger.where(F.col("train_rmse").isNotNull())
     rank = Window.partitionBy("version", "company").orderBy(
-        _bad_score("test_rmse").cast("int"), F.col("test_rmse"), F.col("trial_id"))
+        _bad_score("test_rmse").cast("int"),
+        F.when(~_bad_score("test_rmse"), F.col("test_rmse")), F.col("trial_id"))
     return (done.withColumn("_rn", F.row_number().over(rank)).where(F.col("_rn") == 1)
             .select("version", "company", "trial_id", "look_back", "epochs", "batch_size",
                     "train_rmse", "test_rmse"))

@@ -3,7 +3,7 @@ WITH old_best AS (
     FROM (
         SELECT *, ROW_NUMBER() OVER (PARTITION BY company ORDER BY
                   CASE WHEN test_rmse IS NULL OR isnan(test_rmse) THEN 1 ELSE 0 END,
-                  test_rmse, trial_id) AS rn
+                  CASE WHEN isnan(test_rmse) THEN NULL ELSE test_rmse END, trial_id) AS rn
         FROM trial_ledger
         WHERE version = '05_18_2022' AND train_rmse IS NOT NULL
     ) WHERE rn = 1
@@ -13,7 +13,7 @@ new_best AS (
     FROM (
         SELECT *, ROW_NUMBER() OVER (PARTITION BY company ORDER BY
                   CASE WHEN test_rmse IS NULL OR isnan(test_rmse) THEN 1 ELSE 0 END,
-                  test_rmse, trial_id) AS rn
+                  CASE WHEN isnan(test_rmse) THEN NULL ELSE test_rmse END, trial_id) AS rn
         FROM trial_ledger
         WHERE version = '09_14_2022' AND train_rmse IS NOT NULL
     ) WHERE rn = 1

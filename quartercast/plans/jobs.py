@@ -11,13 +11,15 @@ session's checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartercast import config
 from quartercast.operators import extract, features, model, quality, search, windows
 from quartercast.plans import forecast, training
-from quartercast.session import materialize, new_work_path
+from quartercast.session import materialize, new_work_path, resumable_path
 from quartercast.sources import stores
 from quartercast.sources.tables import read_sources, read_table
 
@@ -351,6 +353,28 @@ def weekly_forecast(spark: SparkSession, folder: str) -> DataFrame:
                                     _weights(spark, folder), _current(spark, folder))
 
 
+def forecast_report(spark: SparkSession, folder: str, version: str | None = None,
+                    run_at: dt.datetime | None = None) -> DataFrame:
+    """Publish the weekly forecast as a CSV snapshot of its own and read it back.
+
+    ``version`` is the current one by default; one without ledger rows is an error.
+    """
+    version = version or _current(spark, folder)
+    ledger = load_trials_of(_ledger(spark, folder), version)
+    report = forecast.weekly_forecast(_store(spark, folder), ledger, _weights(spark, folder), version)
+    path = stores.report_path(new_work_path(spark, "reports"), run_at or dt.datetime.now())
+    stores.write_report(report, path)
+    return stores.read_report(spark, path)
+
+
+def quarter_change_by_product(spark: SparkSession, folder: str,
+                              as_of: dt.date = config.AS_OF) -> DataFrame:
+    """Each company's latest quarter against the one before, by product."""
+    s = read_sources(spark, folder)
+    return extract.quarter_change_by_product(s.product_sales, s.order_headers, s.billing_accounts,
+                                             s.domain_industry, as_of)
+
+
 def forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast error against actual totals next to the naive baseline."""
     return forecast.forecast_accuracy(_store(spark, folder), _ledger(spark, folder),
@@ -359,9 +383,13 @@ def forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 
 def resume_grid_search(spark: SparkSession, folder: str,
                        version: str = config.NEW_VERSION) -> DataFrame:
-    """Finish the stopped search of a version, storing refitted trials as they finish."""
+    """Finish the stopped search of a version, storing refitted trials as they finish.
+
+    Every start for the same tables uses the same store, so none refits a trial
+    that an earlier start has stored.
+    """
     return training.resume_grid_search(spark, _store(spark, folder), _ledger(spark, folder),
-                                       new_work_path(spark, "trial_results"), version)
+                                       resumable_path(spark, "resumed_trials", folder), version)
 
 
 def checkpoint_trials(spark: SparkSession, folder: str) -> DataFrame:
@@ -374,9 +402,9 @@ def checkpoint_trials(spark: SparkSession, folder: str) -> DataFrame:
     version = _current(spark, folder)
     open_trials = _ledger(spark, folder).where(
         (F.col("version") == version) & F.col("train_rmse").isNull())
-    path = new_work_path(spark, "trial_results")
+    path = resumable_path(spark, "open_trials", folder)
     training.run_trials(spark, _store(spark, folder), open_trials, path, version)
-    return stores.read_results(spark, path)
+    return stores.read_results(spark, path).where(F.col("version") == version)
 
 
 # Source validation.

@@ -1,6 +1,6 @@
 """Model search: fit and score every trial of a version, checkpointing as trials finish.
 
-Trials are processed in batches (by a hash of the trial key); each batch is
+Trials are processed in batches of about one wave of tasks; each batch is
 fitted, scored and appended to the trial-results store in one committed
 write, with each trial's scores and weights in the same row. A stopped search
 loses at most the batch in flight, and a restart skips every trial already
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quartercast import config
 from quartercast.operators.features import scaled_series
-from quartercast.operators.model import grid_scores
+from quartercast.operators.model import FITS_PER_TASK, grid_scores
 from quartercast.operators.search import TRIAL_KEY, hyperparameter_grid
 from quartercast.operators.windows import distinct_companies
 from quartercast.session import materialize
@@ -28,35 +28,51 @@ from quartercast.sources.stores import (append_results, append_version, current_
 RESULT_COLUMNS = ["version", "trial_id", *TRIAL_KEY, "train_rmse", "test_rmse"]
 
 
+def batch_trials(spark: SparkSession) -> int:
+    """Trials per batch: about one wave of fitting tasks over the cluster's cores."""
+    return 2 * FITS_PER_TASK * max(spark.sparkContext.defaultParallelism, 1)
+
+
 def run_trials(spark: SparkSession, store: DataFrame, trials: DataFrame, results_path: str,
-               version: str, seed: int = config.SEED, batches: int = 4) -> None:
+               version: str, seed: int = config.SEED, batches: int | None = None) -> None:
     """Fit, score and store every trial of ``trials`` not yet stored for ``version``.
 
-    ``trials`` needs trial_id and the trial key. Each batch is one Spark job
-    over all companies; the loop runs over batch numbers only.
+    ``trials`` needs trial_id and the trial key. Each batch is one Spark job over
+    all companies and is stored before the next begins. The number of batches
+    follows the number of open trials unless ``batches`` sets it.
     """
+    stored = read_results(spark, results_path).where(F.col("version") == version).select("trial_id")
+    todo = materialize(trials.join(stored, "trial_id", "left_anti").select("trial_id", *TRIAL_KEY))
+    remaining = todo.count()
+    if not remaining:
+        return
+    series = materialize(scaled_series(store))
+    batches = batches or -(-remaining // batch_trials(spark))
     batch_of = F.pmod(F.xxhash64(*[F.col(c) for c in TRIAL_KEY]), F.lit(int(batches)))
-    series = None
     for b in range(int(batches)):
-        stored = read_results(spark, results_path).where(F.col("version") == version).select(
-            "trial_id")
-        todo = (trials.where(batch_of == b)
-                .join(stored, "trial_id", "left_anti")
-                .select("trial_id", *TRIAL_KEY))
-        if todo.limit(1).count() == 0:
+        batch = todo.where(batch_of == b)
+        if batch.isEmpty():
             continue
-        if series is None:
-            series = materialize(scaled_series(store))
-        scored = grid_scores(store, todo, seed, series=series)
+        scored = grid_scores(store, batch, seed, series=series)
         append_results(scored.withColumn("version", F.lit(version)), results_path)
 
 
+def require_stored(spark: SparkSession, results_path: str, trials: DataFrame, version: str) -> None:
+    """Raise unless every trial of ``trials``, and at least one, is stored for ``version``."""
+    stored = read_results(spark, results_path).where(F.col("version") == version).select("trial_id")
+    if trials.isEmpty():
+        raise ValueError(f"model version {version!r} has no trials")
+    missing = trials.join(stored, "trial_id", "left_anti").count()
+    if missing:
+        raise ValueError(f"model version {version!r} has {missing} trials that are not stored")
+
+
 def train_version(spark: SparkSession, store: DataFrame, results_path: str,
                   versions_path: str, version: str, published_at: dt.datetime,
                   look_backs: Sequence[int] = config.LOOK_BACKS,
                   epochs: Sequence[int] = config.EPOCHS,
                   batch_sizes: Sequence[int] = config.BATCH_SIZES,
-                  seed: int = config.SEED, batches: int = 4) -> DataFrame:
+                  seed: int = config.SEED, batches: int | None = None) -> DataFrame:
     """Search a new version over every stored company, then publish it.
 
     Returns the version's trials: version, company, hyperparameters and scores.
@@ -64,6 +80,7 @@ def train_version(spark: SparkSession, store: DataFrame, results_path: str,
     grid = hyperparameter_grid(distinct_companies(store), look_backs, epochs, batch_sizes)
     grid = materialize(grid)
     run_trials(spark, store, grid, results_path, version, seed, batches)
+    require_stored(spark, results_path, grid, version)
     append_version(spark, versions_path, version, published_at)
     return (read_results(spark, results_path).where(F.col("version") == version)
             .select("version", *TRIAL_KEY, "train_rmse", "test_rmse"))
@@ -71,7 +88,7 @@ def train_version(spark: SparkSession, store: DataFrame, results_path: str,
 
 def resume_grid_search(spark: SparkSession, store: DataFrame, ledger: DataFrame,
                        results_path: str, version: str, seed: int = config.SEED,
-                       batches: int = 4) -> DataFrame:
+                       batches: int | None = None) -> DataFrame:
     """Finish a stopped search of ``version``: fit every unfinished ledger trial once.
 
     Finished trials (non-NULL train_rmse) keep their ledger scores; the
@@ -94,7 +111,12 @@ def resume_grid_search(spark: SparkSession, store: DataFrame, ledger: DataFrame,
 
 
 def publish_version(spark: SparkSession, versions_path: str, version: str,
-                    published_at: dt.datetime) -> DataFrame:
-    """Record a published version and return the version scoring will use."""
+                    published_at: dt.datetime, results_path: str, trials: DataFrame) -> DataFrame:
+    """Record a published version and return the version scoring will use.
+
+    ``trials`` holds the trial_id of each of the version's trials; one that is not
+    in the results store is an error, and nothing is published.
+    """
+    require_stored(spark, results_path, trials, version)
     append_version(spark, versions_path, version, published_at)
     return current_version(read_versions(spark, versions_path))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quartercast import config
 from quartercast.plans.forecast import weekly_forecast
@@ -32,7 +33,10 @@ def weekly_report(spark: SparkSession, sources: Sources, store_path: str, ledger
     refresh_windows(spark, sources, store_path, as_of=as_of, min_obs=min_obs,
                     min_pending=min_pending)
     store = load_window_store(spark, store_path)
-    forecast = weekly_forecast(store, ledger, models, current_version_label(versions))
+    version = current_version_label(versions)
+    if ledger.where(F.col("version") == version).isEmpty():
+        raise ValueError(f"model version {version!r} has no trial ledger rows")
+    forecast = weekly_forecast(store, ledger, models, version)
     path = report_path(report_root, run_at)
     write_report(forecast, path)
     return path

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -75,20 +75,24 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def resumable_path(spark: SparkSession, name: str, source: str) -> str:
+    """The path of ``name`` for the tables in ``source``: the same one on every call.
+
+    It lies in the folder that ``spark.checkpoint.dir`` names, which outlives the
+    session, so a job started again finds what an earlier start has stored.
+    """
+    root = (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)).rstrip("/")
+    return f"{root}/{name}-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage for the readers that follow.
 
-    Checkpoints to the session's shared checkpoint folder. A session without
-    one keeps a persisted copy instead (recomputed from lineage if an
-    executor holding it is lost).
+    Checkpoints to the session's shared checkpoint folder; a session without one
+    is an error.
     """
     session = df.sparkSession
-    configured = session.sparkContext.getCheckpointDir() or session.conf.get(
-        "spark.checkpoint.dir", None)
-    if configured:
-        if not session.sparkContext.getCheckpointDir():
-            session.sparkContext.setCheckpointDir(configured)
-        return df.checkpoint(eager=True)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    folder = checkpoint_root(session)
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)

@@ -75,8 +75,9 @@ def load_window_store(spark: SparkSession, path: str, fmt: str = "parquet") -> D
 def append_windows(windows: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Append new windows to the store; stored files are never rewritten.
 
-    The write is one job whose output is committed at once, so a stopped run
-    leaves either all of its windows or none. CSV files get a header line.
+    Files appear one by one when the write ends, so a run stopped at that moment
+    may leave part of its windows; the next refresh computes those that are
+    missing. CSV files get a header line.
     """
     writer = windows.select(*schemas.WINDOWS.fieldNames()).write.mode("append").format(fmt)
     if fmt == "csv":
@@ -102,7 +103,9 @@ def read_versions(spark: SparkSession, path: str) -> DataFrame:
 
 def append_version(spark: SparkSession, path: str, version: str,
                    published_at: dt.datetime) -> None:
-    """Record one published version."""
+    """Record one published version; a label already published keeps its row."""
+    if not read_versions(spark, path).where(F.col("version") == version).isEmpty():
+        return
     row = spark.createDataFrame([(version, published_at)], schemas.MODEL_VERSIONS)
     row.coalesce(1).write.mode("append").parquet(path)
 
@@ -125,7 +128,14 @@ def current_version_label(versions: DataFrame) -> str:
 
 # Column names of the published weekly report, in their published order.
 REPORT_HEADER = ["START", "END", "FINALPRICE", "company", "FINALPRICE_lag", "percent_1",
-                 "predicted_revenue"]
+                 "predicted_quarter"]
+
+
+_REPORT = ("START date, END date, FINALPRICE decimal(38,2), company string, "
+           "FINALPRICE_lag decimal(38,2), percent_1 double, predicted_quarter double")
+# CSV options that bring text back exactly: NULL is nothing at all, an empty text "",
+# quotes are doubled and outer spaces stay.
+_EXACT_TEXT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def report_path(root: str, run_at: dt.datetime) -> str:
@@ -142,4 +152,13 @@ def write_report(forecast: DataFrame, path: str) -> None:
     cols = ["window_start", "window_end", "rolling_quarter", "company", "prior_quarter",
             "qoq_change", "predicted_quarter"]
     out = forecast.select(*[F.col(c).alias(h) for c, h in zip(cols, REPORT_HEADER)])
-    out.orderBy("company", "START").write.mode("errorifexists").option("header", "true").csv(path)
+    (out.orderBy("company", "START").write.mode("errorifexists").option("header", "true")
+     .options(**_EXACT_TEXT).csv(path))
+
+
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """One run's report as it was written, with its published column names."""
+    return (spark.read.schema(_REPORT).option("header", "true").option("mode", "FAILFAST")
+            .option("multiLine", "true")
+            # An empty field stands for this value, which no text holds, and so for NULL.
+            .option("nullValue", "\u0000").options(**_EXACT_TEXT).csv(path))

@@ -147,3 +147,23 @@ def test_invoice_domain_rule_matches_plain_python(spark):
         return None if domain is None else domain.lower()
 
     assert got == {i: rule(e, d) for i, e, d in rows}
+
+
+def test_quarter_change_by_product_on_hand_worked_rows(spark):
+    day = lambda d: dt.datetime.combine(d, dt.time(9))
+    end = dt.date(2022, 9, 14)
+    orders = [(1, day(end - dt.timedelta(1)), "A.example", None), (2, day(end), "a.example", None),
+              (3, day(end - dt.timedelta(91)), "a.example", None), (4, day(end - dt.timedelta(92)), "a.example", None),
+              (5, day(end - dt.timedelta(182)), "a.example", None), (6, day(end - dt.timedelta(5)), "b.example", None)]
+    orders = spark.createDataFrame([(*o, None) for o in orders], "order_key long, delivered_on timestamp, "
+                                   "customer_email_domain string, billing_account_id long, contract_id long")
+    sales = spark.createDataFrame(
+        [(k, "P", Decimal("10.00")) for k in range(1, 7)] + [(1, "Q", Decimal("2.50")), (1, "Q", Decimal("-9.00"))],
+        "order_key long, product_code string, final_price decimal(18,2)")
+    accounts = spark.createDataFrame([], "id long, invoice_email string, created_at timestamp")
+    industry = spark.createDataFrame([("B.example", "x"), ("b.example", "y")], "domain string, industry string")
+    got = extract.quarter_change_by_product(sales, orders, accounts, industry, dt.date(2022, 9, 18))
+    assert sorted((r.company, r.product_code, r.window_end, float(r.rolling_quarter), float(r.prior_quarter), float(r.change))
+                  for r in got.collect()) == [
+        ("a.example", "P", end, 10.0, 10.0, 0.0), ("a.example", "Q", end, 2.5, 0.0, 2.5),
+        ("b.example", "P", end, 20.0, 0.0, 20.0)]

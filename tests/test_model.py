@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 import numpy as np
+import pytest
 
 from quartercast import schemas
 from quartercast.functions import lstm
@@ -17,7 +18,7 @@ def test_forward_pass_constant_case(spark):
                "dense": [2.0] * 4, "dense_bias": 0.1}
     df = spark.createDataFrame([([0.3, -1.0, 7.0], weights)],
                                f"features array<double>, weights {schemas.WEIGHTS.simpleString()}")
-    got = model.with_forecast(df).collect()[0].scaled_prediction
+    got = model.with_forecast(df, 5).collect()[0].scaled_prediction
     assert round(got, 6) == 1.553598
     np_got = lstm.forward(np.zeros((12, 3)), np.array(weights["bias"]), np.full(4, 2.0), 0.1,
                           np.array([[0.3, -1.0, 7.0]]))[0]
@@ -94,14 +95,26 @@ def test_short_series_gets_null_scores(spark):
     assert row.train_rmse is None and row.test_rmse is None
 
 
-def test_shorter_fit_is_prefix_of_longer_run():
-    rng = np.random.default_rng(2)
-    x = rng.random((40, 5))
-    y = rng.random(40)
-    both = lstm.fit_snapshots(x, y, [3, 6], 10, 11)
-    alone = lstm.fit(x, y, 3, 10, 11)
-    assert all(np.array_equal(a, b) for a, b in zip(both[3][:3], alone[:3]))
-    assert not np.array_equal(both[3][0], both[6][0])
+def test_each_trial_has_its_own_seed(spark):
+    trials = spark.createDataFrame([("a.example", 5, e, 10) for e in (50, 50, 100)],
+                                   "company string, look_back int, epochs int, batch_size int")
+    seeds = [r[0] for r in trials.select(model.trial_seed(1)).collect()]
+    assert seeds[0] == seeds[1] != seeds[2]
+
+
+def test_models_and_frames_of_another_shape_are_errors(spark):
+    def forecast(frame, look_back, limit):
+        weights = {"kernel": [[0.1] * look_back for _ in range(12)], "bias": [0.0] * 12,
+                   "dense": [1.0] * 4, "dense_bias": 0.0}
+        df = spark.createDataFrame([(frame, weights)],
+                                   f"features array<double>, weights {schemas.WEIGHTS.simpleString()}")
+        return model.with_forecast(df, limit).collect()[0].scaled_prediction
+
+    assert forecast(None, 3, 5) is None
+    assert forecast([0.5] * 3, 3, 3) is not None
+    for frame, look_back, limit in ([0.5] * 6, 6, 5), ([0.5] * 3, 4, 5), ([0.5] * 4, 3, 5):
+        with pytest.raises(Exception, match="do not fit a frame"):
+            forecast(frame, look_back, limit)
 
 
 def test_rmse_example():

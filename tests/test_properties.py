@@ -44,7 +44,7 @@ def test_totals_do_not_depend_on_partitioning(spark, parts):
     assert hist_got == hist_want
 
 
-@pytest.mark.parametrize("look_back", [5, 15, 25])
+@pytest.mark.parametrize("look_back", [5, 15, 25, 30])
 def test_spark_forward_pass_matches_numpy(spark, look_back):
     rng = np.random.default_rng(look_back)
     rows, expected = [], []
@@ -59,7 +59,7 @@ def test_spark_forward_pass_matches_numpy(spark, look_back):
         expected.append(lstm.forward(kernel, bias, dense, dense_bias, x[None, :])[0])
     df = spark.createDataFrame(
         rows, f"features array<double>, weights {schemas.WEIGHTS.simpleString()}")
-    got = [r.scaled_prediction for r in model.with_forecast(df).collect()]
+    got = [r.scaled_prediction for r in model.with_forecast(df, look_back).collect()]
     assert np.allclose(got, expected, rtol=1e-12, atol=1e-12)
 
 

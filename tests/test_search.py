@@ -61,3 +61,10 @@ def test_version_comparison_keeps_nan(spark):
     assert got["a"].improvement == 2.0
     assert got["b"].improvement is None and got["b"].old_test_rmse != got["b"].old_test_rmse
     assert got["c"].old_test_rmse is None and got["c"].improvement is None
+
+
+def test_null_and_nan_tie(spark):
+    rows = [("v", 0, "a", 5, 50, 10, 1.0, float("nan")), ("v", 1, "a", 5, 50, 30, 1.0, None)]
+    ledger = spark.createDataFrame(rows, "version string, trial_id long, company string, look_back int, "
+                                         "epochs int, batch_size int, train_rmse double, test_rmse double")
+    assert [r.trial_id for r in search.best_trial(ledger, "v").collect()] == [0]

@@ -98,6 +98,44 @@ def test_publish_is_last_and_current_is_latest(spark, data_root):
     training.train_version(spark, store, results, versions, "01_01_2030",
                            dt.datetime(2030, 1, 1), [5], [2], [10, 30])
     assert stores.read_results(spark, results).count() == 2
+    published = stores.read_versions(spark, versions).where("version = '01_01_2030'")
+    assert published.count() == 1
+
+
+def test_publishing_an_incomplete_version_fails(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    versions, results = fresh_path(spark, "versions"), fresh_path(spark, "results")
+    read_table(spark, folder, "model_versions").write.parquet(versions)
+    trials = spark.createDataFrame([(0,), (1,)], "trial_id long")
+    for wanted, said in (trials, "2 trials that are not stored"), (trials.limit(0), "no trials"):
+        with pytest.raises(ValueError, match=said):
+            training.publish_version(spark, versions, "01_01_2030", dt.datetime(2030, 1, 1), results, wanted)
+    assert stores.read_versions(spark, versions).where("version = '01_01_2030'").isEmpty()
+
+
+def test_stopped_search_refits_no_stored_trial(spark, data_root, monkeypatch):
+    folder = f"{data_root}/sf0.001"
+    store = stores.load_window_store(spark, f"{folder}/window_store.parquet")
+    grid = spark.createDataFrame(
+        [(i, store.first().company, 5, 1, size) for i, size in enumerate((10, 20, 30, 40, 50, 60))],
+        "trial_id long, company string, look_back int, epochs int, batch_size int")
+    results = fresh_path(spark, "results")
+    fitted, fit = [], training.grid_scores
+
+    def fit_once_then_stop(store, batch, *args, **options):
+        if fitted:
+            raise KeyboardInterrupt
+        fitted.extend(r.trial_id for r in batch.collect())
+        return fit(store, batch, *args, **options)
+
+    monkeypatch.setattr(training, "grid_scores", fit_once_then_stop)
+    with pytest.raises(KeyboardInterrupt):
+        training.run_trials(spark, store, grid, results, "v", batches=3)
+    refitted = []
+    monkeypatch.setattr(training, "grid_scores", lambda store, batch, *args, **options: (
+        refitted.extend(r.trial_id for r in batch.collect()), fit(store, batch, *args, **options))[1])
+    training.run_trials(spark, store, grid, results, "v", batches=3)
+    assert fitted and refitted and sorted(fitted + refitted) == list(range(6))
 
 
 def test_csv_window_store_round_trip_and_time_suffix(spark, tmp_path):
@@ -127,11 +165,24 @@ def test_report_has_published_header(spark, data_root, tmp_path):
     forecast = jobs.weekly_forecast(spark, folder)
     path = tmp_path / "report-2022-09-14"
     stores.write_report(forecast, str(path))
-    back = spark.read.option("header", "true").csv(str(path))
-    assert back.columns == stores.REPORT_HEADER
+    back = stores.read_report(spark, str(path))
+    assert spark.read.option("header", "true").csv(str(path)).columns == [
+        "START", "END", "FINALPRICE", "company", "FINALPRICE_lag", "percent_1", "predicted_quarter"]
     assert back.count() == forecast.count()
 
 
+def test_report_brings_text_back_exactly(spark, tmp_path):
+    # Made-up company names with everything that CSV treats specially.
+    names = ["", "a,b", 'say "x"', "two\nlines", " spaces ", None, "back\\slash"]
+    rows = [(dt.date(2022, 1, 5), dt.date(2022, 4, 6), None, n, None, None, 0.5) for n in names]
+    df = spark.createDataFrame(rows, "window_start date, window_end date, rolling_quarter decimal(38,2), company string, "
+                                     "prior_quarter decimal(38,2), qoq_change double, predicted_quarter double")
+    stores.write_report(df, str(tmp_path / "report"))
+    back = stores.read_report(spark, str(tmp_path / "report")).collect()
+    assert {r.company for r in back} == set(names)
+    assert all(r.FINALPRICE is None and r.predicted_quarter == 0.5 for r in back)
+
+
 def test_catalog_sources_read_like_folder_sources(spark, data_root):
     from quartercast.sources.tables import read_catalog_sources
     folder = f"{data_root}/sf0.001"
