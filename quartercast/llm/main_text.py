@@ -16,6 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quartercast.operators.joins import join_dimension
+from quartercast.session import materialize
+
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)"""
     r"""|<(?P<raw>script|style|template|noscript|textarea|title|iframe|svg)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"""
@@ -210,6 +213,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string()),
                  pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
-    return (_with_host(pages).join(host_paths(pages), "host", "left")
+    paths = materialize(host_paths(pages))
+    return (join_dimension(_with_host(pages), paths, "host", "left")
             .select("page_id", "url", "html", "paths")
             .mapInArrow(apply, "page_id long, url string, text string, n_chars long"))
