@@ -47,11 +47,21 @@ _SIDE_WORDS = {
 _DEEPEST_PATH = 60
 
 
+# A name that says what a part has beside it, such as has-sidebar, does not say what the part is.
+_ABOUT_OTHERS = re.compile(r"(?:has|with|no|without|hide|show)(?:[-_]|$)")
+
+
 def _is_side_part(tag: str, names: str, in_article: bool) -> bool:
     if tag in _SIDE_TAGS or tag == "header" and not in_article:
         return True
-    return tag not in ("body", "article", "main") and not _SIDE_WORDS.isdisjoint(
-        re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()))
+    if tag in ("body", "main"):
+        return False
+    named = [n for n in re.sub(r"([a-z])([A-Z])", r"\1-\2", names).lower().split() if not _ABOUT_OTHERS.match(n)]
+    # An article's names often list its features, so there only a whole name counts.
+    words = set(named) if tag == "article" else {w for n in named for w in re.split(r"[^a-z]+", n)}
+    if in_article:
+        words.discard("header")  # the headline's own
+    return not _SIDE_WORDS.isdisjoint(words)
 
 
 def page_blocks(html: str) -> list[tuple[str, str, int]]:

@@ -26,6 +26,14 @@ def test_odd_markup():
     assert len(page_blocks("<div><p>word</p>" * 3000)) == 3000
 
 
+def test_names_that_mention_side_parts():
+    page = """<body class="no-sidebar"><div class="layout has-sidebar"><article class="post with-comments">
+    <div class="entry-header"><h1>Title</h1></div><p>Story.</p></article>
+    <div class="sidebar-left">Links</div><article class="comment"><p>A much longer remark by a reader.</p></article>
+    </div></body>"""
+    assert extract(page, []) == "Title\nStory."
+
+
 def test_hosts_agree_on_a_container(spark):
     long, short = "A long story sentence. " * 20, "Tiny."
     pages = [(i, f"https://News.example:80/{i}", PLAIN.format(i, long, "Box text")) for i in range(8)]
