@@ -24,7 +24,7 @@ from quartercast.operators.features import (frames_for, frames_with_history, his
 from quartercast.operators.search import TRIAL_KEY
 from quartercast.session import materialize
 
-_FIT_SCHEMA = T.StructType([
+FIT_SCHEMA = T.StructType([
     T.StructField("company", T.StringType()),
     T.StructField("look_back", T.IntegerType()),
     T.StructField("epochs", T.IntegerType()),
@@ -53,12 +53,12 @@ def _rmse(kernel, bias, dense, dense_bias, x: np.ndarray, y: np.ndarray, span: f
     return float(np.sqrt(np.mean(err * err)))
 
 
-def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
+def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
     """Fit one trial on its train samples and score it on both parts."""
     pdf = pdf.sort_values(["part", "sample"], kind="stable")
     is_train = (pdf["part"] == "train").to_numpy()
     if not is_train.any():
-        return pd.DataFrame(columns=_FIT_SCHEMA.fieldNames())
+        return pd.DataFrame(columns=FIT_SCHEMA.fieldNames())
     x_all = np.stack([np.asarray(f, dtype=np.float64) for f in pdf["features"]])
     y_all = pdf["label"].to_numpy(dtype=np.float64)
     x, y = x_all[is_train], y_all[is_train]
@@ -74,7 +74,7 @@ def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
            "dense": dense.tolist(), "dense_bias": dense_bias,
            "n_train": int(len(y)), "n_test": int(len(y_test)),
            "train_rmse": _rmse(*fitted, x, y, span), "test_rmse": _rmse(*fitted, x_test, y_test, span)}
-    return pd.DataFrame([row], columns=_FIT_SCHEMA.fieldNames())
+    return pd.DataFrame([row], columns=FIT_SCHEMA.fieldNames())
 
 
 def trial_samples(series: DataFrame, trials: DataFrame, drop_last: bool = True) -> DataFrame:
@@ -121,7 +121,7 @@ def fit_and_score(samples: DataFrame, trials: DataFrame, seed: int = config.SEED
                     trial_seed(seed).alias("seed")))
     fitted = (rows.repartition(n, *TRIAL_KEY)
               .groupBy(*TRIAL_KEY)
-              .applyInPandas(_fit_group, _FIT_SCHEMA))
+              .applyInPandas(fit_group, FIT_SCHEMA))
     return fitted.select(*TRIAL_KEY, F.struct("kernel", "bias", "dense", "dense_bias")
                          .alias("weights"), "n_train", "n_test", "train_rmse", "test_rmse")
 

@@ -205,6 +205,17 @@ def stale_windows(daily: DataFrame, store: DataFrame) -> DataFrame:
                     .alias("difference")))
 
 
+def restated_windows(daily: DataFrame, store: DataFrame) -> DataFrame:
+    """Every stored window once, with its total recomputed over current daily sales.
+
+    Repeated and conflicting rows become one, and missing totals are filled in. No
+    window is added, and companies that are no longer eligible stay.
+    """
+    keys = store.select(*WINDOW_KEYS).distinct()
+    return window_totals(daily, keys).select(
+        "company", F.col("total").alias("rolling_quarter"), "window_start", "window_end")
+
+
 def store_coverage(eligible: DataFrame, store: DataFrame) -> DataFrame:
     """Eligible companies against stored ones: status and stored windows with a total."""
     stored = store.groupBy("company").agg(

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartercast import config
-from quartercast.operators import extract, features, model, quality, search, windows
+from quartercast.operators import backtest, extract, features, model, quality, search, windows
 from quartercast.plans import forecast, training
 from quartercast.session import materialize, new_work_path, resumable_path
 from quartercast.sources import stores
@@ -407,6 +407,11 @@ def checkpoint_trials(spark: SparkSession, folder: str) -> DataFrame:
     return stores.read_results(spark, path).where(F.col("version") == version)
 
 
+def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors that models fitted at each past publication would have made until the next."""
+    return backtest.walk_forward_backtest(_store(spark, folder), read_table(spark, folder, "model_versions"))
+
+
 # Source validation.
 
 def source_quality_report(spark: SparkSession, folder: str) -> DataFrame:

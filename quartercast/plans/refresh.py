@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quartercast import config
 from quartercast.operators.extract import daily_sales, eligible_companies
-from quartercast.operators.windows import (WINDOW_KEYS, pending_windows, window_grid,
-                                           window_totals)
+from quartercast.operators.windows import (WINDOW_KEYS, pending_windows, restated_windows,
+                                           window_grid, window_totals)
 from quartercast.session import materialize
-from quartercast.sources.stores import append_windows, load_window_store
+from quartercast.sources.stores import append_windows, current_store, load_window_store, replace_windows
 from quartercast.sources.tables import Sources
 
 
@@ -35,6 +35,7 @@ def refresh_windows(spark: SparkSession, sources: Sources, store_path: str,
                     excluded: Iterable[str] = config.EXCLUDED_DOMAINS,
                     anchor: dt.date = config.ANCHOR, fmt: str = "parquet") -> DataFrame:
     """Bring the store at ``store_path`` up to date and return its contents afterwards."""
+    store_path = current_store(spark, store_path)
     store = load_window_store(spark, store_path, fmt)
     daily = materialize(daily_sales(sources.product_sales, sources.order_headers,
                                     sources.billing_accounts, sources.domain_industry))
@@ -44,3 +45,15 @@ def refresh_windows(spark: SparkSession, sources: Sources, store_path: str,
         fresh = window_totals(daily, pending).withColumnRenamed("total", "rolling_quarter")
         append_windows(fresh, store_path, fmt)
     return load_window_store(spark, store_path, fmt)
+
+
+def restate_windows(spark: SparkSession, sources: Sources, store_path: str) -> DataFrame:
+    """Recompute every stored total from the sources and make the result the store.
+
+    Late, corrected and cancelled sales thereby reach windows that a refresh leaves
+    alone. Returns the store's contents afterwards; a stopped run leaves the old ones.
+    """
+    daily = daily_sales(sources.product_sales, sources.order_headers,
+                        sources.billing_accounts, sources.domain_industry)
+    store = load_window_store(spark, current_store(spark, store_path))
+    return load_window_store(spark, replace_windows(restated_windows(daily, store), store_path))

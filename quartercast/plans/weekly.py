@@ -17,7 +17,7 @@ from quartercast import config
 from quartercast.plans.forecast import weekly_forecast
 from quartercast.plans.refresh import refresh_windows
 from quartercast.plans.training import train_version
-from quartercast.sources.stores import (current_version_label, load_window_store,
+from quartercast.sources.stores import (current_store, current_version_label, load_window_store,
                                         report_path, write_report)
 from quartercast.sources.tables import Sources
 
@@ -30,9 +30,8 @@ def weekly_report(spark: SparkSession, sources: Sources, store_path: str, ledger
 
     Returns the folder the report was written to.
     """
-    refresh_windows(spark, sources, store_path, as_of=as_of, min_obs=min_obs,
-                    min_pending=min_pending)
-    store = load_window_store(spark, store_path)
+    store = refresh_windows(spark, sources, store_path, as_of=as_of, min_obs=min_obs,
+                            min_pending=min_pending)
     version = current_version_label(versions)
     if ledger.where(F.col("version") == version).isEmpty():
         raise ValueError(f"model version {version!r} has no trial ledger rows")
@@ -45,5 +44,5 @@ def weekly_report(spark: SparkSession, sources: Sources, store_path: str, ledger
 def model_search(spark: SparkSession, store_path: str, results_path: str, versions_path: str,
                  version: str, published_at: dt.datetime) -> DataFrame:
     """Search ``version`` over every company in the store and publish it when done."""
-    return train_version(spark, load_window_store(spark, store_path), results_path,
-                         versions_path, version, published_at)
+    return train_version(spark, load_window_store(spark, current_store(spark, store_path)),
+                         results_path, versions_path, version, published_at)

@@ -14,6 +14,7 @@ reads as empty; any other failure raises.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quartercast import schemas
+from quartercast.sources.window_csv import read_csv_windows
+
+
+_REPLACEMENTS = T.StructType([T.StructField("number", T.LongType()), T.StructField("folder", T.StringType())])
 
 
 def _is_missing_path(err: AnalysisException) -> bool:
@@ -42,34 +47,20 @@ def read_store(spark: SparkSession, path: str, schema: T.StructType,
     return df.select(*schema.fieldNames())
 
 
-_CSV_WINDOWS = T.StructType([
-    T.StructField("company", T.StringType()),
-    T.StructField("rolling_quarter", schemas.TOTAL),
-    T.StructField("window_start", T.StringType()),
-    T.StructField("window_end", T.StringType()),
-])
-
-
 def load_window_store(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Every stored window row, once per stored copy; nothing removed or repaired.
 
     With ``fmt="csv"`` the store is every ``*.csv`` file under ``path`` (any
-    depth), each with a header line and the columns company, total, start and
-    end in that order; dates may carry a midnight time part.
+    depth), each with a header that names its columns (see ``window_csv``).
     """
     if fmt != "csv":
         return read_store(spark, path, schemas.WINDOWS, fmt)
     try:
-        raw = (spark.read.schema(_CSV_WINDOWS).option("header", "true")
-               .option("mode", "FAILFAST").option("pathGlobFilter", "*.csv")
-               .option("recursiveFileLookup", "true").csv(path))
+        return read_csv_windows(spark, path)
     except AnalysisException as err:
         if _is_missing_path(err):
             return spark.createDataFrame([], schemas.WINDOWS)
         raise
-    return raw.select("company", "rolling_quarter",
-                      F.to_date(F.substring("window_start", 1, 10)).alias("window_start"),
-                      F.to_date(F.substring("window_end", 1, 10)).alias("window_end"))
 
 
 def append_windows(windows: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -81,10 +72,37 @@ def append_windows(windows: DataFrame, path: str, fmt: str = "parquet") -> None:
     """
     writer = windows.select(*schemas.WINDOWS.fieldNames()).write.mode("append").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", "true").option("dateFormat", "yyyy-MM-dd")
+        writer = writer.option("header", "true").option("dateFormat", "yyyy-MM-dd").options(**_EXACT_TEXT)
     writer.save(path)
 
 
+def current_store(spark: SparkSession, path: str) -> str:
+    """The folder that holds the content of the window store at ``path`` now.
+
+    That is ``path`` itself until ``replace_windows`` first puts a new one in its place.
+    """
+    last = (read_store(spark, f"{path.rstrip('/')}-replacements", _REPLACEMENTS)
+            .orderBy(F.desc("number")).select("folder").first())
+    return last[0] if last else path
+
+
+def replace_windows(windows: DataFrame, path: str) -> str:
+    """Make ``windows`` the whole content of the store at ``path``; returns its new folder.
+
+    The new content is written in full beside the old, then recorded in one small
+    file. A run stopped before that leaves the old store current, and the old
+    folder stays as it was.
+    """
+    spark, root = windows.sparkSession, path.rstrip("/")
+    folder = f"{root}-{uuid.uuid4().hex}"
+    windows.select(*schemas.WINDOWS.fieldNames()).write.parquet(folder)
+    records = read_store(spark, f"{root}-replacements", _REPLACEMENTS)
+    number = (records.agg(F.max("number")).first()[0] or 0) + 1
+    (spark.createDataFrame([(number, folder)], _REPLACEMENTS).coalesce(1)
+     .write.mode("append").parquet(f"{root}-replacements"))
+    return folder
+
+
 def read_results(spark: SparkSession, path: str) -> DataFrame:
     """The trial-results store: scores and weights per finished trial."""
     return read_store(spark, path, schemas.TRIAL_RESULTS)

@@ -244,3 +244,49 @@ def test_resumed_search_equals_unbroken_search(spark, data_root):
 def test_report_folder_label_has_no_colon():
     label = stores.report_path("/reports/", dt.datetime(2022, 9, 14, 5, 4, 3))
     assert label == "/reports/2022-09-14_05-04-03" and ":" not in label
+
+
+def test_csv_store_finds_columns_by_header_and_accepts_any_file_name(spark, tmp_path):
+    from decimal import Decimal
+    (tmp_path / "sub").mkdir()
+    (tmp_path / "2022-09-07_05:59:27.csv").write_text(
+        'END,company,START,rolling_quarter\n2022-09-07," a,""b""\nc ",2022-06-08,1234.5600000001\n')
+    (tmp_path / "sub" / "2022-09-14_05:59:27.csv").write_text(
+        'company,rolling_quarter,START,END\n"",,2022-06-15,2022-09-14\n')
+    got = sorted(map(tuple, stores.load_window_store(spark, str(tmp_path), "csv").collect()))
+    assert got == [("", None, dt.date(2022, 6, 15), dt.date(2022, 9, 14)),
+                   (' a,"b"\nc ', Decimal("1234.56"), dt.date(2022, 6, 8), dt.date(2022, 9, 7))]
+    assert stores.load_window_store(spark, str(tmp_path / "none"), "csv").isEmpty()
+
+
+@pytest.mark.parametrize("text", [
+    "", "company,total,START,END\na,1,2022-06-15,2022-09-14\n",
+    "company,rolling_quarter,START,END\na,much,2022-06-15,2022-09-14\n",
+    "company,rolling_quarter,START,END\na,1,2022-06-15\n",
+    'company,rolling_quarter,START,END\n"a,1,2022-06-15,2022-09-14\n'])
+def test_malformed_csv_store_fails(spark, tmp_path, text):
+    (tmp_path / "a.csv").write_text(text)
+    with pytest.raises(Exception, match="cannot read"):
+        stores.load_window_store(spark, str(tmp_path), "csv").collect()
+
+
+def test_restated_store_replaces_the_old_one(spark, tmp_path):
+    from decimal import Decimal
+    from quartercast import schemas
+    from quartercast.operators import windows
+    start, end = dt.date(2022, 6, 15), dt.date(2022, 9, 14)
+    old = [("a.com", Decimal("5.00"), start, end), ("a.com", None, start, end), ("b.com", Decimal("9.00"), start, end)]
+    path = str(tmp_path / "store")
+    stores.append_windows(spark.createDataFrame(old, schemas.WINDOWS), path)
+    assert stores.current_store(spark, path) == path
+    # The boundary days belong to no window, and c.com is not stored.
+    daily = spark.createDataFrame(
+        [("a.com", start, Decimal("1")), ("a.com", dt.date(2022, 6, 16), Decimal("2")), ("a.com", end, Decimal("4")),
+         ("a.com", dt.date(2022, 9, 13), Decimal("8")), ("a.com", None, Decimal("16")), ("c.com", start, Decimal("1"))],
+        "company string, day date, sales decimal(38,2)")
+    expected = [("a.com", Decimal("10.00"), start, end), ("b.com", Decimal("0.00"), start, end)]
+    for _ in range(2):
+        store = stores.load_window_store(spark, stores.current_store(spark, path))
+        stores.replace_windows(windows.restated_windows(daily, store), path)
+        assert rows(stores.load_window_store(spark, stores.current_store(spark, path))) == expected
+    assert stores.load_window_store(spark, path).count() == 3
