@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from quartercast.session import materialize
 
 _SPACE = b" \t\n\x0b\x0c\r"
-_LINE = "high long, low long, doc_id long, position int"
+_LINE = "high long, low long, doc_id long, position int, text_id int"
 
 
 def line_key(line: bytes) -> bytes:
@@ -34,19 +34,20 @@ def line_key(line: bytes) -> bytes:
 def _hash_lines(min_chars: int) -> Callable:
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            digests, doc_ids, positions = [], [], []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            digests, doc_ids, positions, text_ids = [], [], [], []
+            for doc_id, text, text_id in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
                 for position, line in enumerate((text.as_py() or "").encode().split(b"\n")):
                     key = line_key(line)
                     if len(key) >= min_chars and len(key.decode()) >= min_chars:
                         digests.append(xxhash.xxh3_128_digest(key))
                         doc_ids.append(doc_id)
                         positions.append(position)
+                        text_ids.append(text_id)
             halves = np.frombuffer(b"".join(digests), ">i8").astype("i8").reshape(-1, 2)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(halves[:, 0].copy()), pa.array(halves[:, 1].copy()),
-                 pa.array(doc_ids, pa.int64()), pa.array(positions, pa.int32())],
-                ["high", "low", "doc_id", "position"])
+                 pa.array(doc_ids, pa.int64()), pa.array(positions, pa.int32()), pa.array(text_ids, pa.int32())],
+                ["high", "low", "doc_id", "position", "text_id"])
     return hashed
 
 
@@ -89,7 +90,7 @@ def _later_lines(carried: dict[int, tuple[int, int, int]]) -> Callable:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            part, high, low, doc, position = (batch.column(i).to_numpy() for i in range(5))
+            part, high, low, doc, position, text_id = (batch.column(i).to_numpy() for i in range(6))
             running = running or carried.get(int(part[0]))
             new = np.ones(len(high), bool)
             new[1:] = (high[1:] != high[:-1]) | (low[1:] != low[:-1])
@@ -100,31 +101,33 @@ def _later_lines(carried: dict[int, tuple[int, int, int]]) -> Callable:
             running = (high[-1], low[-1], owner[-1])
             later = doc != owner
             yield pa.RecordBatch.from_arrays(
-                [pa.array(doc[later]), pa.array(position[later])], ["doc_id", "position"])
+                [pa.array(doc[later]), pa.array(text_id[later]), pa.array(position[later])],
+                ["doc_id", "text_id", "position"])
     return stream
 
 
 def repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
-    """``doc_id`` and ``position`` (from 0) of lines that an earlier document holds.
+    """``doc_id``, ``text_id`` and ``position`` (from 0) of lines that an earlier document holds.
 
     Only lines whose key has ``min_chars`` characters count. The first document
     is the one with the smallest ``doc_id``; it keeps all its copies of the line.
+    Rows that share a ``doc_id`` are one document and differ by ``text_id``.
     Rows without a ``doc_id`` are left out, so their lines are neither removed
     nor a reason to remove others.
     """
-    lines = (docs.select("doc_id", "text").where("doc_id IS NOT NULL")
+    lines = (docs.select("doc_id", "text", F.hash("text").alias("text_id")).where("doc_id IS NOT NULL")
              .mapInArrow(_hash_lines(min_chars), _LINE))
     order = ["high", "low", "doc_id", "position"]
     ordered = materialize(lines.repartitionByRange(*order).sortWithinPartitions(*order)
-                          .select(F.spark_partition_id().cast("long").alias("part"), *order))
+                          .select(F.spark_partition_id().cast("long").alias("part"), *order, "text_id"))
     ends = ordered.mapInArrow(_bounds, "part long, first_high long, first_low long, first_doc long, "
                                        "last_high long, last_low long, last_doc long")
     carried = _owners(ends.collect())  # at most one row per partition
-    return ordered.mapInArrow(_later_lines(carried), "doc_id long, position int")
+    return ordered.mapInArrow(_later_lines(carried), "doc_id long, text_id int, position int")
 
 
 def keep_bitmaps(docs: DataFrame, min_chars: int = 10) -> DataFrame:
-    """``doc_id`` and ``keep``, a compressed bitmap of the lines to keep.
+    """``doc_id``, ``text_id`` and ``keep``, a compressed bitmap of the lines to keep.
 
     Bit ``i`` stands for line ``i``; lines beyond the bitmap are kept, and a
     document without a row here keeps every line. ``decode_bitmap`` reads it.
@@ -135,9 +138,9 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 10) -> DataFrame:
         keep[positions] = False
         return zlib.compress(np.packbits(keep, bitorder="little").tobytes())
 
-    return (repeated_lines(docs, min_chars).groupBy("doc_id")
+    return (repeated_lines(docs, min_chars).groupBy("doc_id", "text_id")
             .agg(F.collect_list("position").alias("positions"))
-            .select("doc_id", encode("positions").alias("keep")))
+            .select("doc_id", "text_id", encode("positions").alias("keep")))
 
 
 def decode_bitmap(keep: bytes | None, n_lines: int) -> np.ndarray:
@@ -157,8 +160,10 @@ def _apply(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator]:
             yield doc_id.as_py(), lines, "\n".join([x for x, k in zip(lines, kept) if k]), int((~kept).sum())
 
 
-def _with_bitmaps(docs: DataFrame, min_chars: int, columns: list[str]) -> DataFrame:
-    return docs.select(*columns).join(keep_bitmaps(docs, min_chars), "doc_id", "left")
+def _with_bitmaps(docs: DataFrame, min_chars: int) -> DataFrame:
+    """``docs`` with each row's bitmap as ``_keep``, NULL where it keeps all lines."""
+    keep = keep_bitmaps(docs, min_chars).select("doc_id", F.col("text_id").alias("_text_id"), F.col("keep").alias("_keep"))
+    return docs.withColumn("_text_id", F.hash("text")).join(keep, ["doc_id", "_text_id"], "left")
 
 
 def deduplicated_digests(docs: DataFrame, min_chars: int = 10) -> DataFrame:
@@ -176,7 +181,7 @@ def deduplicated_digests(docs: DataFrame, min_chars: int = 10) -> DataFrame:
                  enumerate([pa.int64(), pa.int64(), pa.int64(), pa.string()])],
                 ["doc_id", "n_lines", "n_dropped", "kept_sha256"])
 
-    return (_with_bitmaps(docs, min_chars, ["doc_id", "text"]).select("doc_id", "text", "keep")
+    return (_with_bitmaps(docs.select("doc_id", "text"), min_chars).select("doc_id", "text", "_keep")
             .mapInArrow(digest, "doc_id long, n_lines long, n_dropped long, kept_sha256 string"))
 
 
@@ -193,7 +198,4 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
         lines = text.split("\n")
         return "\n".join([x for x, k in zip(lines, decode_bitmap(keep, len(lines))) if k])
 
-    keep = keep_bitmaps(docs, min_chars).select("doc_id", F.col("keep").alias("_keep"))
-    return (docs.join(keep, "doc_id", "left")
-            .withColumn("text", cut("text", "_keep"))
-            .select(*docs.columns))
+    return _with_bitmaps(docs, min_chars).withColumn("text", cut("text", "_keep")).select(*docs.columns)

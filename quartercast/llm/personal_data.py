@@ -55,47 +55,51 @@ def _cut(text: Column, pattern: str) -> Column:
 
 
 def base_spans(docs: DataFrame, context_chars: int = 80) -> DataFrame:
-    """Personal data by pattern: ``doc_id``, ``kind``, ``start``, ``stop`` and ``entity``.
+    """Personal data by pattern: ``doc_id``, ``text_id``, ``kind``, ``start``, ``stop`` and ``entity``.
 
     Matches are leftmost and do not overlap within a kind; one that fails its check
     (octets up to 255, Luhn, number of digits) is dropped and not tried again.
     Positions count characters from 0, the end exclusive. ``before`` and ``after``
-    hold up to ``context_chars`` characters around the match.
+    hold up to ``context_chars`` characters around the match. A row that repeats
+    another adds nothing.
     """
     found = None
     for kind, pattern in KINDS.items():
         likely = docs.select("doc_id", "text").where(F.col("text").rlike(_HINTS[kind]))
-        pieces = likely.select("doc_id", F.lit(kind).alias("kind"),
-                               F.posexplode(_cut(F.col("text"), pattern)).alias("place", "piece"))
+        # Numbered before the text is cut, so that a row's pieces share their number.
+        numbered = likely.withColumn("row", F.monotonically_increasing_id())
+        pieces = numbered.select("doc_id", F.hash("text").alias("text_id"), "row", F.lit(kind).alias("kind"),
+                                 F.posexplode(_cut(F.col("text"), pattern)).alias("place", "piece"))
         found = pieces if found is None else found.unionByName(pieces)
     gap, match = F.col("piece.gap"), F.col("piece.match")
-    pieces = found.select("doc_id", "kind", "place", match.alias("match"),
+    pieces = found.select("doc_id", "text_id", "row", "kind", "place", match.alias("match"),
                           F.length(gap).alias("gap_length"), F.right(gap, F.lit(context_chars)).alias("before"),
                           F.left(gap, F.lit(context_chars)).alias("next"))
-    in_order = Window.partitionBy("doc_id", "kind").orderBy("place")
+    in_order = Window.partitionBy("row", "kind").orderBy("place")
     length = F.coalesce(F.length("match"), F.lit(0))
     stop = F.sum(F.col("gap_length") + length).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    placed = pieces.select("doc_id", "kind", "match", "before", (stop - length).alias("start"),
+    placed = pieces.select("doc_id", "text_id", "kind", "match", "before", (stop - length).alias("start"),
                            stop.alias("stop"), F.lead("next").over(in_order).alias("after"))
     return (placed.where(F.col("match").isNotNull()).where(_is_valid(F.col("kind"), F.col("match")))
-            .select("doc_id", "kind", "start", "stop",
+            .dropDuplicates(["doc_id", "text_id", "kind", "start"])
+            .select("doc_id", "text_id", "kind", "start", "stop",
                     F.when(F.col("kind") == "email", F.lower("match")).when(F.col("kind") == "ip", F.col("match"))
                     .otherwise(F.regexp_replace("match", "[^0-9]", "")).alias("entity"), "before", "after"))
 
 
 def _words_near(spans: DataFrame) -> DataFrame:
-    """Each word in the context of a span: ``doc_id``, ``kind``, ``entity``, ``word``, ``start``, ``stop``."""
+    """Each word in the context of a span: ``doc_id``, ``text_id``, ``kind``, ``entity``, ``word``, ``start``, ``stop``."""
     sides = spans.select(
-        "doc_id", "kind", "entity", F.explode(F.array(
+        "doc_id", "text_id", "kind", "entity", F.explode(F.array(
             F.struct((F.col("start") - F.length("before")).alias("origin"), F.col("before").alias("text")),
             F.struct(F.col("stop").alias("origin"), F.col("after").alias("text")))).alias("side"))
-    pieces = sides.select("doc_id", "kind", "entity", "side.origin",
+    pieces = sides.select("doc_id", "text_id", "kind", "entity", "side.origin",
                           F.posexplode(_cut(F.col("side.text"), WORD)).alias("place", "piece"))
-    in_order = (Window.partitionBy("doc_id", "kind", "entity", "origin").orderBy("place")
+    in_order = (Window.partitionBy("doc_id", "text_id", "kind", "entity", "origin").orderBy("place")
                 .rowsBetween(Window.unboundedPreceding, 0))
     length = F.coalesce(F.length("piece.match"), F.lit(0))
     stop = F.col("origin") + F.sum(F.length("piece.gap") + length).over(in_order)
-    return (pieces.select("doc_id", "kind", "entity", F.lower("piece.match").alias("word"),
+    return (pieces.select("doc_id", "text_id", "kind", "entity", F.lower("piece.match").alias("word"),
                           (stop - length).alias("start"), stop.alias("stop"))
             .where("word IS NOT NULL"))
 
@@ -127,7 +131,7 @@ def revealing_words(docs: DataFrame, near: DataFrame, spans: DataFrame, threshol
 
 
 def find_personal_data(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """All spans to redact: ``doc_id``, ``kind``, ``start``, ``stop``.
+    """All spans to redact: ``doc_id``, ``text_id`` (a hash of the text), ``kind``, ``start``, ``stop``.
 
     Kinds are those of ``KINDS`` and ``term``: a word near an entity that reveals it.
     Documents without spans, NULL texts among them, have no row.
@@ -135,9 +139,15 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     spans = materialize(base_spans(docs))
     near = _words_near(spans)
     telling = revealing_words(docs, near, spans, threshold)
-    terms = (near.join(telling, ["kind", "entity", "word"]).select("doc_id", F.lit("term").alias("kind"), "start", "stop")
-             .distinct())
-    return spans.select("doc_id", "kind", "start", "stop").unionByName(terms)
+    terms = (near.join(telling, ["kind", "entity", "word"])
+             .select("doc_id", "text_id", F.lit("term").alias("kind"), "start", "stop").distinct())
+    return spans.select("doc_id", "text_id", "kind", "start", "stop").unionByName(terms)
+
+
+def _join_rows(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Each row of ``docs`` with what was found in it, also where ``doc_id`` is NULL."""
+    found = found.withColumnsRenamed({"doc_id": "_doc_id", "text_id": "_text_id"})
+    return docs.join(found, docs.doc_id.eqNullSafe(F.col("_doc_id")) & (F.hash(docs.text) == F.col("_text_id")), "left")
 
 
 def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -147,16 +157,16 @@ def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
     documents without spans stay as they are.
     """
     # A piece runs from the furthest end so far to the start of the next span.
-    before = Window.partitionBy("doc_id").orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1)
-    pieces = (spans.select("doc_id", "kind", "start", "stop")
+    before = Window.partitionBy("doc_id", "text_id").orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = (spans.select("doc_id", "text_id", "kind", "start", "stop")
               .withColumn("from", F.coalesce(F.max("stop").over(before), F.lit(0)))
-              .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "from", "kind"))).alias("_cuts"),
+              .groupBy("doc_id", "text_id").agg(F.sort_array(F.collect_list(F.struct("start", "from", "kind"))).alias("_cuts"),
                                      F.max("stop").alias("_last")))
     text = F.col("text")
     cut = F.transform("_cuts", lambda c: F.when(c["start"] >= c["from"], F.concat(
         F.substring(text, c["from"] + 1, c["start"] - c["from"]), F.lit("["), c["kind"], F.lit("]"))).otherwise(""))
     whole = F.concat(F.array_join(cut, ""), F.substring(text, F.col("_last") + 1, F.length(text)))
-    return (docs.join(pieces, "doc_id", "left")
+    return (_join_rows(docs, pieces)
             .withColumn("text", F.when(F.col("_cuts").isNull(), text).otherwise(whole)).select(*docs.columns))
 
 
@@ -172,11 +182,11 @@ def personal_data_report(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     listed = lambda only=None: F.array_join(F.transform(
         F.filter("found", lambda s: s["order"] <= only) if only else F.col("found"),
         lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
-    per_document = (find_personal_data(docs, threshold).groupBy("doc_id").agg(
+    per_document = (find_personal_data(docs, threshold).groupBy("doc_id", "text_id").agg(
         *[F.count_if(F.col("kind") == k).alias(f"n_{k}") for k in kinds],
         F.sort_array(F.collect_list(F.struct(order.alias("order"), "start", "stop", "kind"))).alias("found"))
-        .select("doc_id", *[f"n_{k}" for k in kinds], listed(len(KINDS)).alias("base"), listed().alias("spans")))
-    return docs.select("doc_id").join(per_document, "doc_id", "left").select(
+        .select("doc_id", "text_id", *[f"n_{k}" for k in kinds], listed(len(KINDS)).alias("base"), listed().alias("spans")))
+    return _join_rows(docs.select("doc_id", "text"), per_document).select(
         "doc_id", *[F.coalesce(f"n_{k}", F.lit(0)).alias(f"n_{k}") for k in KINDS],
         F.sha2(F.coalesce("base", F.lit("")), 256).alias("base_sha256"),
         F.coalesce("spans", F.lit("")).alias("spans"), F.coalesce("n_term", F.lit(0)).alias("n_term"))

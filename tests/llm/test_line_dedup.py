@@ -55,3 +55,11 @@ def test_texts_keep_their_rows_and_columns(spark):
     assert texts == {i: text for i, (_, _, text) in _expected(docs).items() if i != 900}
     assert drop_repeated_lines(df.limit(0)).count() == 0
     assert deduplicated_digests(df.limit(0)).count() == 0
+
+
+def test_rows_that_share_an_id_lose_their_own_lines_only(spark):
+    shared = "a line that repeats"
+    rows = [(1, shared), (2, f"{shared}\nfirst"), (2, f"other text here\n{shared}"), (2, f"{shared}\nfirst")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted(r.text for r in drop_repeated_lines(docs).collect())
+    assert kept == [shared, "first", "first", "other text here"]
