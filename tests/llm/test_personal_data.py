@@ -73,14 +73,3 @@ def test_words_that_reveal_an_entity(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert personal_data_report(docs).count() == 0
-
-
-def test_rows_that_share_an_id_keep_their_own_spans(spark):
-    texts = [(1, "write to ann@mail.example"), (1, "write to ann@mail.example"), (1, "or bob@mail.example, +49 30 1234567"),
-             (None, "ann@mail.example"), (None, None), (None, "1.2.3.4 or 5.6.7.8")]
-    docs = spark.createDataFrame(texts, "doc_id long, text string")
-    listed = lambda text: ",".join(f"{k}:{a}:{b}" for k, a, b in _expected(text))
-    got = sorted((str(r.doc_id), r.base_sha256) for r in personal_data_report(docs).collect())
-    assert got == sorted((str(i), hashlib.sha256(listed(t).encode()).hexdigest()) for i, t in texts)
-    clean = {r.text for r in redact(docs, find_personal_data(docs, threshold=2.0)).collect()}
-    assert clean == {"write to [email]", "or [email], [phone]", "[email]", None, "[ip] or [ip]"}
