@@ -1,7 +1,9 @@
 """Benchmark questions in training texts, also with other numbers and names.
 
 Numbers, names and units become typed placeholders, so a question and a copy of
-it with new values share one template. Windows of template words are joined by
+it with new values share one template. A text has three: names told by their place
+in the sentence, by their capital letter alone, or not at all, so that neither the
+words before a copy nor its case hide it. Windows of template words are joined by
 hash; where one agrees, the question is laid over the document at that place and
 compared word by word. A copy with other values counts only if each value was
 replaced in the same way throughout.
@@ -25,34 +27,64 @@ UNITS = ["mm", "cm", "m", "km", "inch", "inches", "foot", "feet", "ft", "yard",
          "second", "seconds", "minute", "minutes", "hour", "hours", "day", "days", "week", "weeks",
          "month", "months", "year", "years", "cent", "cents", "dollar", "dollars", "euro", "euros",
          "percent", "degrees", "kmh", "mph", "meter", "meters", "metre", "metres"]
-_MARK = "\u0002"
+#: Words that are no name although they start a sentence (English, German, French, Spanish).
+_NO_NAMES = """
+a about after all also although an and any are as at because before both but by can could did do does during each either
+every few find first for from give given has have he her here his how i if in into is it its last let many more most my
+next no not now of on once one only or other our she should since so some such that the their then there these they this
+those though to two under until was we were what when where which while who whom whose why will with would you your
+aber alle als also am an auf aus bei das dass dem den der des die diese dieser dieses doch ein eine einem einen einer er es
+für hat ich ihr im in ist jede jeder kann mit nach nicht nun nur oder sein seine sie sind so und unter viele vom von vor wann
+warum was welche welcher welches wenn wer wie wieviel wir wird wo zu zum zur
+au aux avec ce ces cette chaque combien comme comment dans de des donc du elle elles en est et il ils je la le les leur lors
+mais ne nous on ou où par parce pour pourquoi quand que quel quelle quelles quels qui sa sans selon ses si son sont sur tous
+tout un une vous
+al algunos aunque cada como con cual cuando cuándo cuántas cuánto cuántos cuál cuáles cómo de del desde donde dónde el ella
+ellos en entre es esta este esto hay la las lo los no nos para pero por porque pues qué quién se según ser si sin sobre son su
+sus también todo todos un una uno unos y ya
+""".split()
+# In front of a name by its place, and of any other capitalised word.
+_MARK, _CAPITAL = "\u0002", "\u0003"
+_TEMPLATES = ["template", "capitals", "numbered"]
 
 
 def _words(text: Column) -> Column:
     """The text in lower case without punctuation; names carry a mark in front.
 
-    A name is a capitalised word that does not start a sentence.
+    A name is a capitalised word that does not start a sentence. Other capitalised
+    words carry a mark of their own.
     """
     # Patterns start with a plain character where they can: it rules out most places at once.
     marked = F.regexp_replace(text, r" (?=\p{Lu}\p{L})(?<=[\p{Ll}\p{N},;:] )", f" {_MARK}")
-    return F.lower(F.regexp_replace(marked, rf"[^\p{{L}}\p{{N}}\s{_MARK}]+", ""))
+    marked = F.regexp_replace(marked, rf"\p{{Lu}}(?=\p{{L}})(?<=(?:^|\s)[^\p{{L}}\p{{N}}\s{_MARK}]{{0,3}}\p{{Lu}})", f"{_CAPITAL}$0")
+    return F.lower(F.regexp_replace(marked, rf"[^\p{{L}}\p{{N}}\s{_MARK}{_CAPITAL}]+", ""))
 
 
 def _split(text: Column) -> Column:
     return F.array_remove(F.split(text, r"\s+"), "")
 
 
+def _without_values(text: Column) -> Column:
+    numbered = F.regexp_replace(text, r"\p{N}\S*", NUMBER)
+    return F.regexp_replace(numbered, rf"{NUMBER} (?:{'|'.join(UNITS)})(?!\S)", f"{NUMBER} {UNIT}")
+
+
 def templates(rows: DataFrame) -> DataFrame:
     """Add ``words`` and ``template``: the words of ``text`` and, for each, its placeholder or itself.
 
-    A word with a digit keeps what stands before it: ``x9`` becomes ``x#``.
+    A word with a digit keeps what stands before it: ``x9`` becomes ``x#``. In
+    ``capitals`` every capitalised word that can be a name is one, wherever it
+    stands; in ``numbered`` only numbers have placeholders.
     """
-    named = F.regexp_replace("_plain", rf"{_MARK}\S+", NAME)
-    numbered = F.regexp_replace(named, r"\p{N}\S*", NUMBER)
-    measured = F.regexp_replace(numbered, rf"{NUMBER} (?:{'|'.join(UNITS)})(?!\S)", f"{NUMBER} {UNIT}")
+    unmarked = lambda text: F.replace(F.replace(text, F.lit(_MARK), F.lit("")), F.lit(_CAPITAL), F.lit(""))
+    named = F.regexp_replace(F.replace("_plain", F.lit(_CAPITAL), F.lit("")), rf"{_MARK}\S+", NAME)
+    capitals = F.regexp_replace("_plain", rf"[{_MARK}{_CAPITAL}](?!(?:{'|'.join(_NO_NAMES)})(?!\S))\S+", NAME)
     return (rows.withColumn("_plain", _words(F.coalesce("text", F.lit(""))))
-            .withColumn("words", _split(F.replace("_plain", F.lit(_MARK), F.lit(""))))
-            .withColumn("template", _split(measured)).drop("_plain"))
+            .withColumn("words", _split(unmarked(F.col("_plain"))))
+            .withColumn("template", _split(_without_values(named)))
+            .withColumn("capitals", _split(_without_values(unmarked(capitals))))
+            .withColumn("numbered", _split(F.regexp_replace(unmarked(F.col("_plain")), r"\p{N}\S*", NUMBER)))
+            .drop("_plain"))
 
 
 def _is_slot(word: Column) -> Column:
@@ -60,12 +92,13 @@ def _is_slot(word: Column) -> Column:
 
 
 def _windows(rows: DataFrame, key: str, size: int, step: int) -> DataFrame:
-    """Hashes of ``size`` template words, every ``step`` words: ``key``, ``at``, ``window``."""
+    """Hashes of ``size`` words of each template, every ``step`` words: ``key``, ``at``, ``window``."""
     last = F.size("template") - size + 1
     starts = F.when(last >= 1, F.sequence(F.lit(1), F.greatest(last, F.lit(1)), F.lit(step)))
     hashed = F.transform(starts, lambda at: F.struct(
-        at.alias("at"), F.xxhash64(F.slice("template", at, size)).alias("window")))
-    return rows.select(key, F.explode(hashed).alias("w")).select(key, "w.at", "w.window")
+        at.alias("at"), *[F.xxhash64(F.slice(t, at, size)).alias(t) for t in _TEMPLATES]))
+    return (rows.select(key, F.explode(hashed).alias("w"))
+            .select(key, "w.at", F.explode(F.array_distinct(F.array(*[f"w.{t}" for t in _TEMPLATES]))).alias("window")))
 
 
 def _candidates(docs: DataFrame, items: DataFrame, size: int) -> DataFrame:
@@ -75,7 +108,7 @@ def _candidates(docs: DataFrame, items: DataFrame, size: int) -> DataFrame:
     any ``2 * size - 1`` words in common hold a whole one. Shorter items are looked
     up by all windows of their own length.
     """
-    literal = F.size(F.filter("template", lambda w: ~_is_slot(w)))
+    literal = F.size(F.filter("numbered", lambda w: ~_is_slot(w)))
     items = items.where(literal > 0)
     full = 2 * size - 1
     lengths = [r[0] for r in items.where(F.size("template") < full).select(F.size("template")).distinct().collect()]
@@ -83,7 +116,7 @@ def _candidates(docs: DataFrame, items: DataFrame, size: int) -> DataFrame:
     for length, step, chosen in [(size, size, F.size("template") >= full)] + [
             (n, 1, F.size("template") == n) for n in sorted(lengths)]:
         known = (_windows(items.where(chosen), "item_id", length, 1)
-                 .groupBy("window").agg(F.collect_list(F.struct("item_id", F.col("at").alias("item_at"))).alias("places")))
+                 .groupBy("window").agg(F.collect_set(F.struct("item_id", F.col("at").alias("item_at"))).alias("places")))
         hits = (join_dimension(_windows(docs, "doc_id", length, step), known, "window")
                 .select("doc_id", "at", F.explode("places").alias("place"))
                 .select("doc_id", "place.item_id", (F.col("at") - F.col("place.item_at")).alias("shift")))
@@ -100,8 +133,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_run: int = 12, min_i
     """Benchmark items found in documents: ``doc_id``, ``item_id``, ``run``, ``exact``.
 
     An item is in a document if ``min_run`` words in a row agree, or all of a
-    shorter item's. ``exact`` says whether the words themselves do; otherwise their
-    templates agree, at least half of the words are no placeholders, and values
+    shorter item's. ``exact`` says whether the words themselves do, in any case;
+    otherwise their templates agree, at least half of the words are no placeholders, and values
     correspond one to one. ``run`` is the number of agreeing words in a row.
     Items under ``min_item_words`` words are phrases anyone may use and are not
     looked for. NULL and empty texts hold and match nothing.
@@ -109,37 +142,47 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_run: int = 12, min_i
     keyed = templates(benchmark.where("item_id IS NOT NULL").select("item_id", "text")).drop("text")
     items = materialize(keyed.where(F.size("template") >= min_item_words))
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    hits = _candidates(templates(texts).select("doc_id", "template"), items, window)
+    hits = _candidates(templates(texts).select("doc_id", *_TEMPLATES), items, window)
     places = materialize(hits.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "shift")).alias("places")))
-    held = templates(join_dimension(texts, places, "doc_id")).drop("text")
-    known = items.groupBy("item_id").agg(F.first("words").alias("item_words"), F.first("template").alias("item_template"))
+    held = templates(join_dimension(texts, places, "doc_id")).drop("text", "numbered")
+    known = items.groupBy("item_id").agg(F.first(F.struct("words", "template", "capitals")).alias("item"))
     # Cut the overlap out first, so that a long text is not copied for every place.
     doc_from = lambda p: F.greatest(p["shift"], F.lit(0)) + 1
     longest = items.agg(F.coalesce(F.max(F.size("words")), F.lit(1))).collect()[0][0]
     cut = held.select("doc_id", F.explode(F.transform("places", lambda p: F.struct(
         p["item_id"].alias("item_id"), p["shift"].alias("shift"),
-        F.slice("words", doc_from(p), longest).alias("words"),
-        F.slice("template", doc_from(p), longest).alias("template")))).alias("p")).select("doc_id", "p.*")
+        *[F.slice(c, doc_from(p), longest).alias(c) for c in ("words", "template", "capitals")]))).alias("p")).select("doc_id", "p.*")
     item_from = F.greatest(-F.col("shift"), F.lit(0)) + 1
+    part = lambda column, start: F.slice(column, start, F.col("n"))
     pairs = (join_dimension(cut, known, "item_id")
-             .withColumn("n", F.least(F.size("words"), F.size("item_words") - item_from + 1))
-             .select("doc_id", "item_id", F.size("item_words").alias("item_length"), F.arrays_zip(
-                 F.slice("words", 1, F.col("n")).alias("word"), F.slice("template", 1, F.col("n")).alias("slot"),
-                 F.slice("item_words", item_from, F.col("n")).alias("item_word"),
-                 F.slice("item_template", item_from, F.col("n")).alias("item_slot")).alias("pairs")))
+             .withColumn("n", F.least(F.size("words"), F.size("item.words") - item_from + 1))
+             .select("doc_id", "item_id", F.size("item.words").alias("item_length"), F.arrays_zip(
+                 part("words", F.lit(1)).alias("word"), part("item.words", item_from).alias("item_word"),
+                 part("template", F.lit(1)).alias("slot"), part("item.template", item_from).alias("item_slot"),
+                 part("capitals", F.lit(1)).alias("capital"), part("item.capitals", item_from).alias("item_capital"))
+                 .alias("pairs")))
     flags = lambda same: F.array_join(F.transform("pairs", lambda p: F.when(same(p), "1").otherwise("0")), "")
     same_word = lambda p: p["word"] == p["item_word"]
+    by_place = lambda p: same_word(p) | (p["slot"] == p["item_slot"])
+    by_capital = lambda p: by_place(p) | (p["capital"] == p["item_capital"])
+    # A word that stays counts as a value only if both texts show it as one.
+    replaced = lambda p: ~same_word(p) | (_is_slot(p["slot"]) & _is_slot(p["item_slot"]))
+    capitalised = lambda p: replaced(p) | (_is_slot(p["capital"]) & _is_slot(p["item_capital"]))
     runs = (pairs.withColumn("exact_run", _longest_run(flags(same_word)))
-            .withColumn("flags", flags(lambda p: same_word(p) | (p["slot"] == p["item_slot"])))
-            .withColumn("run", _longest_run(F.col("flags")))
-            .withColumn("needed", F.least(F.lit(min_run), "item_length")).where("run >= needed")
+            .withColumn("needed", F.least(F.lit(min_run), "item_length"))
+            .withColumn("exact", F.col("exact_run") >= F.col("needed"))
+            .withColumn("flags", F.explode(F.array(
+                F.struct(flags(by_place).alias("flags"), F.lit(False).alias("wide")),
+                F.struct(flags(by_capital).alias("flags"), F.lit(True).alias("wide")))))
+            .select("*", "flags.wide", F.col("flags.flags").alias("agreeing")).drop("flags")
+            .withColumn("run", _longest_run(F.col("agreeing"))).where("run >= needed")
             .withColumn("in_run", F.slice(
-                "pairs", F.expr("locate(repeat('1', run), flags)"), F.col("run"))))
-    slots = F.filter("in_run", lambda p: _is_slot(p["slot"]))
-    distinct = lambda *fields: F.size(F.array_distinct(F.transform("slots", lambda p: F.struct(*[p[f] for f in fields]))))
+                "pairs", F.expr("locate(repeat('1', run), agreeing)"), F.col("run"))))
+    distinct = lambda *fields: F.size(F.array_distinct(F.transform("values", lambda p: F.struct(*[p[f] for f in fields]))))
     consistent = ((distinct("word", "item_word") == distinct("word")) & (distinct("word", "item_word") == distinct("item_word")))
-    return (runs.withColumn("slots", slots).withColumn("exact", F.col("exact_run") >= F.col("needed"))
-            .where(F.col("exact") | (consistent & (2 * F.size("slots") <= F.col("run"))))
+    return (runs.withColumn("values", F.when(F.col("wide"), F.filter("in_run", capitalised)).otherwise(F.filter("in_run", replaced)))
+            .where(F.when(F.col("exact"), ~F.col("wide"))
+                   .otherwise(consistent & (2 * F.size(F.filter("in_run", replaced)) <= F.col("run"))))
             .groupBy("doc_id", "item_id").agg(F.max("run").alias("run"), F.max("exact").alias("exact")))
 
 

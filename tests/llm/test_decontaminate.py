@@ -49,10 +49,24 @@ def test_values_must_be_replaced_in_the_same_way(spark):
     assert {(r.doc_id, r.exact) for r in contaminated(docs, benchmark).collect()} == {(1, False)}
 
 
+def test_neither_the_words_before_nor_case_nor_a_name_in_front_hides_an_item(spark):
+    """The questions are made up for the test."""
+    capital = "What is the capital of France?"
+    tom = "Tom has 3 apples and eats 1. How many are left?"
+    dense = "Did Anna Berg, Emil Koch, Jana Wolf and Otto Lang meet Rosa Kern in Bonn?"
+    benchmark = spark.createDataFrame([(1, capital), (2, tom), (3, dense)], "item_id long, text string")
+    docs = spark.createDataFrame([
+        (1, f"Question: {capital} Answer: Paris"), (2, f"Exercise. {tom.replace('Tom', 'Anna').replace('3', '8')}"),
+        (3, f"so, {dense.lower()} yes"), (4, f"SO, {dense.upper()} YES"), (5, "This is the capital of the north"),
+        (6, "Nobody has 3 apples and eats none. How many are left?")], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id, r.exact) for r in contaminated(docs, benchmark).collect()} == {
+        (1, 1, True), (2, 2, False), (3, 3, True), (4, 3, True)}
+
+
 def test_templates_align_with_words(spark):
     df = spark.createDataFrame([(QUESTION,), ("| - odd -- | 3.5 km, x9 Yes",), (None,)], "text string")
     rows = templates(df).collect()
-    assert all(len(r.words) == len(r.template) for r in rows)
+    assert all(len(r.words) == len(r.template) == len(r.capitals) == len(r.numbered) for r in rows)
     assert rows[1].template == ["odd", "#", "~", "x#", "@"]
 
 
