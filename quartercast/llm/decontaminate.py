@@ -46,18 +46,25 @@ sus también todo todos un una uno unos y ya
 # In front of a name by its place, and of any other capitalised word.
 _MARK, _CAPITAL = "\u0002", "\u0003"
 _TEMPLATES = ["template", "capitals", "numbered"]
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese put no spaces between words.
+_UNSPACED = (r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3041-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF"
+             r"\x{20000}-\x{3FFFF}]")
+_SIGNS = "[+=×÷−]"
 
 
 def _words(text: Column) -> Column:
     """The text in lower case without punctuation; names carry a mark in front.
 
     A name is a capitalised word that does not start a sentence. Other capitalised
-    words carry a mark of their own.
+    words carry a mark of their own. Characters of scripts without spaces count as
+    words, and so do the signs of a calculation.
     """
     # Patterns start with a plain character where they can: it rules out most places at once.
-    marked = F.regexp_replace(text, r" (?=\p{Lu}\p{L})(?<=[\p{Ll}\p{N},;:] )", f" {_MARK}")
+    spaced = F.regexp_replace(F.regexp_replace(text, _UNSPACED, " $0 "), rf"{_SIGNS}(?<=\p{{N}} ?{_SIGNS})", " $0 ")
+    marked = F.regexp_replace(spaced, r" (?=\p{Lu}\p{L})(?<=[\p{Ll}\p{N},;:] )", f" {_MARK}")
     marked = F.regexp_replace(marked, rf"\p{{Lu}}(?=\p{{L}})(?<=(?:^|\s)[^\p{{L}}\p{{N}}\s{_MARK}]{{0,3}}\p{{Lu}})", f"{_CAPITAL}$0")
-    return F.lower(F.regexp_replace(marked, rf"[^\p{{L}}\p{{N}}\s{_MARK}{_CAPITAL}]+", ""))
+    dropped = rf"(?:[^\p{{L}}\p{{N}}\s{_MARK}{_CAPITAL}+=×÷−]|{_SIGNS}(?<!\p{{N}} {{1,2}}{_SIGNS}))+"
+    return F.lower(F.regexp_replace(marked, dropped, ""))
 
 
 def _split(text: Column) -> Column:
@@ -92,13 +99,18 @@ def _is_slot(word: Column) -> Column:
 
 
 def _windows(rows: DataFrame, key: str, size: int, step: int) -> DataFrame:
-    """Hashes of ``size`` words of each template, every ``step`` words: ``key``, ``at``, ``window``."""
+    """Hashes of ``size`` words and of each template, every ``step`` words: ``key``, ``at``, ``window``.
+
+    Rows with a true ``exact_only`` have those of the words alone.
+    """
+    kinds = ["words", *_TEMPLATES]
     last = F.size("template") - size + 1
     starts = F.when(last >= 1, F.sequence(F.lit(1), F.greatest(last, F.lit(1)), F.lit(step)))
     hashed = F.transform(starts, lambda at: F.struct(
-        at.alias("at"), *[F.xxhash64(F.slice(t, at, size)).alias(t) for t in _TEMPLATES]))
-    return (rows.select(key, F.explode(hashed).alias("w"))
-            .select(key, "w.at", F.explode(F.array_distinct(F.array(*[f"w.{t}" for t in _TEMPLATES]))).alias("window")))
+        at.alias("at"), *[F.xxhash64(F.slice(t, at, size)).alias(t) for t in kinds]))
+    every = F.array_distinct(F.array(*kinds))
+    return (rows.select(key, "exact_only", F.inline(hashed))
+            .select(key, "at", F.explode(F.when(F.col("exact_only"), F.array("words")).otherwise(every)).alias("window")))
 
 
 def _candidates(docs: DataFrame, items: DataFrame, size: int) -> DataFrame:
@@ -108,8 +120,6 @@ def _candidates(docs: DataFrame, items: DataFrame, size: int) -> DataFrame:
     any ``2 * size - 1`` words in common hold a whole one. Shorter items are looked
     up by all windows of their own length.
     """
-    literal = F.size(F.filter("numbered", lambda w: ~_is_slot(w)))
-    items = items.where(literal > 0)
     full = 2 * size - 1
     lengths = [r[0] for r in items.where(F.size("template") < full).select(F.size("template")).distinct().collect()]
     found = None
@@ -137,12 +147,28 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_run: int = 12, min_i
     otherwise their templates agree, at least half of the words are no placeholders, and values
     correspond one to one. ``run`` is the number of agreeing words in a row.
     Items under ``min_item_words`` words are phrases anyone may use and are not
-    looked for. NULL and empty texts hold and match nothing.
+    looked for. NULL and empty texts hold and match nothing. Documents without an
+    id are reported with a NULL one, once for each text.
     """
+    found = _matches(docs.withColumn("doc_id", _document_key()), benchmark, min_run, min_item_words, window)
+    doc_id = F.when(F.col("doc_id").startswith("id:"), F.substring("doc_id", 4, 2**31 - 1))
+    return found.withColumn("doc_id", doc_id.cast(docs.schema["doc_id"].dataType))
+
+
+def _document_key() -> Column:
+    """A document's id as text, or the digest of its text where it has none."""
+    return F.coalesce(F.concat(F.lit("id:"), F.col("doc_id").cast("string")), F.concat(F.lit("text:"), F.sha2("text", 256)))
+
+
+def _matches(docs: DataFrame, benchmark: DataFrame, min_run: int = 12, min_item_words: int = 4,
+             window: int = 5) -> DataFrame:
     keyed = templates(benchmark.where("item_id IS NOT NULL").select("item_id", "text")).drop("text")
-    items = materialize(keyed.where(F.size("template") >= min_item_words))
-    texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    hits = _candidates(templates(texts).select("doc_id", *_TEMPLATES), items, window)
+    # With so many numbers no copy with other values counts.
+    numbers, length = F.size(F.filter("numbered", _is_slot)), F.size("words")
+    exact_only = (numbers == length) | ((length <= min_run) & (2 * numbers > length))
+    items = materialize(keyed.where(length >= min_item_words).withColumn("exact_only", exact_only))
+    texts = docs.select("doc_id", "text").where("text IS NOT NULL")
+    hits = _candidates(templates(texts).select("doc_id", "words", *_TEMPLATES, F.lit(False).alias("exact_only")), items, window)
     places = materialize(hits.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "shift")).alias("places")))
     held = templates(join_dimension(texts, places, "doc_id")).drop("text", "numbered")
     known = items.groupBy("item_id").agg(F.first(F.struct("words", "template", "capitals")).alias("item"))
@@ -188,5 +214,6 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_run: int = 12, min_i
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
-    found = contaminated(docs, benchmark).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    found = _matches(docs.withColumn("doc_id", _document_key()), benchmark).select(F.col("doc_id").alias("_found")).distinct()
+    keyed = docs.withColumn("_key", _document_key())
+    return keyed.join(found, F.col("_key") == F.col("_found"), "left_anti").select(*docs.columns)

@@ -63,6 +63,19 @@ def test_neither_the_words_before_nor_case_nor_a_name_in_front_hides_an_item(spa
         (1, 1, True), (2, 2, False), (3, 3, True), (4, 3, True)}
 
 
+def test_scripts_without_spaces_calculations_and_documents_without_id(spark):
+    """The questions are made up for the test."""
+    chinese, thai, sum_ = "法国的首都是哪座城市？", "เมืองหลวงของฝรั่งเศสคืออะไร", "12 + 30 = 42"
+    benchmark = spark.createDataFrame([(1, chinese), (2, thai), (3, sum_), (4, "7 8 9 10 11")], "item_id long, text string")
+    docs = spark.createDataFrame([
+        (1, f"问题：{chinese}答案：巴黎"), (2, f"ถาม{thai}ตอบ"), (3, "We know that 12+30=42, of course"), (None, f"So {sum_}."),
+        (5, "12 + 31 = 43"), (6, "then 7, 8, 9, 10, 11 and on"), (7, "1 2 3 4 5"), (None, "clean"), (None, None)],
+        "doc_id long, text string")
+    assert {(r.doc_id, r.item_id, r.exact) for r in contaminated(docs, benchmark).collect()} == {
+        (1, 1, True), (2, 2, True), (3, 3, True), (None, 3, True), (6, 4, True)}
+    assert sorted(str(r.text) for r in drop_contaminated(docs, benchmark).collect()) == ["1 2 3 4 5", "12 + 31 = 43", "None", "clean"]
+
+
 def test_templates_align_with_words(spark):
     df = spark.createDataFrame([(QUESTION,), ("| - odd -- | 3.5 km, x9 Yes",), (None,)], "text string")
     rows = templates(df).collect()
