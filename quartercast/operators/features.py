@@ -55,6 +55,16 @@ def scaled_series(store: DataFrame, train_pct: int = config.TRAIN_PCT) -> DataFr
         "part", F.when(F.col("position") < F.col("n_train"), F.lit("train")).otherwise(F.lit("test")))
 
 
+def series_digests(series: DataFrame) -> DataFrame:
+    """A 64-bit digest of each company's series from ``scaled_series``: ``company``, ``digest``.
+
+    Equal totals at equal window ends give equal digests, in whatever order or how
+    many copies the store holds them.
+    """
+    return series.groupBy("company").agg(
+        F.bit_xor(F.xxhash64("position", "window_end", "rolling_quarter")).alias("digest"))
+
+
 def chronological_split(store: DataFrame, train_pct: int = config.TRAIN_PCT) -> DataFrame:
     """The series split by position: first 67% 'train', the rest 'test'."""
     return scaled_series(store, train_pct).select(

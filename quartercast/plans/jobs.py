@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartercast import config
+from quartercast import config, schemas
 from quartercast.operators import backtest, extract, features, model, quality, search, windows
 from quartercast.plans import forecast, training
 from quartercast.session import materialize, new_work_path, resumable_path
@@ -404,7 +404,9 @@ def checkpoint_trials(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("version") == version) & F.col("train_rmse").isNull())
     path = resumable_path(spark, "open_trials", folder)
     training.run_trials(spark, _store(spark, folder), open_trials, path, version)
-    return stores.read_results(spark, path).where(F.col("version") == version)
+    return (stores.latest_results(spark, path, version)
+            .join(open_trials.select(*search.TRIAL_KEY), search.TRIAL_KEY, "left_semi")
+            .select(*schemas.TRIAL_RESULTS.fieldNames()))
 
 
 def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:

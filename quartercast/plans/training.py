@@ -3,9 +3,11 @@
 Trials are processed in batches of about one wave of tasks; each batch is
 fitted, scored and appended to the trial-results store in one committed
 write, with each trial's scores and weights in the same row. A stopped search
-loses at most the batch in flight, and a restart skips every trial already
-stored for the version. The version is published only after all of its trials
-are stored.
+loses at most the batch in flight. A trial is known by its company and
+hyperparameters, and counts as done while its company's series and the seed are
+those it was fitted with. A restart therefore skips it, fits companies that have
+joined since, and fits again those whose totals have changed. The version is
+published only after all of its trials are stored.
 """
 
 from __future__ import annotations
@@ -15,17 +17,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quartercast import config
-from quartercast.operators.features import scaled_series
+from quartercast.functions.indexing import consecutive_index
+from quartercast.operators.features import scaled_series, series_digests
 from quartercast.operators.model import FITS_PER_TASK, grid_scores
 from quartercast.operators.search import TRIAL_KEY, hyperparameter_grid
 from quartercast.operators.windows import distinct_companies
-from quartercast.session import materialize
+from quartercast.session import materialize, new_work_path
 from quartercast.sources.stores import (append_results, append_version, current_version,
-                                        read_results, read_versions)
-
-RESULT_COLUMNS = ["version", "trial_id", *TRIAL_KEY, "train_rmse", "test_rmse"]
+                                        latest_results, read_versions)
 
 
 def batch_trials(spark: SparkSession) -> int:
@@ -33,36 +35,72 @@ def batch_trials(spark: SparkSession) -> int:
     return 2 * FITS_PER_TASK * max(spark.sparkContext.defaultParallelism, 1)
 
 
+def with_inputs(trials: DataFrame, series: DataFrame, seed: int) -> DataFrame:
+    """``trials`` with ``inputs_digest``, which tells the series and seed a fit would use now.
+
+    ``series`` is ``features.scaled_series`` output. A company without a stored series gets NULL.
+    """
+    digest = F.when(F.col("digest").isNotNull(), F.xxhash64(F.lit(int(seed)), "digest"))
+    return (trials.join(series_digests(series), "company", "left")
+            .withColumn("inputs_digest", digest).drop("digest"))
+
+
+def open_trials(spark: SparkSession, trials: DataFrame, results_path: str, version: str) -> DataFrame:
+    """Those of ``trials`` that are not stored for ``version``.
+
+    With a column ``inputs_digest``, a trial fitted with other inputs is open too.
+    """
+    stored = latest_results(spark, results_path, version).select(*TRIAL_KEY, F.col("inputs_digest").alias("_fitted"))
+    same = [trials[c].eqNullSafe(stored[c]) for c in TRIAL_KEY]
+    if "inputs_digest" in trials.columns:
+        same.append(trials["inputs_digest"].eqNullSafe(stored["_fitted"]))
+    return trials.join(stored, same, "left_anti")
+
+
+def series_by_batch(series: DataFrame, batched: DataFrame) -> str:
+    """Write the series of each batch's companies to a folder of its own; returns their parent.
+
+    A batch then reads only its own companies, however many batches there are.
+    """
+    path = new_work_path(series.sparkSession, "batch_series")
+    (series.join(batched.select("company", "batch").distinct(), "company")
+     .repartition("batch").write.partitionBy("batch").parquet(path))
+    return path
+
+
 def run_trials(spark: SparkSession, store: DataFrame, trials: DataFrame, results_path: str,
-               version: str, seed: int = config.SEED, batches: int | None = None) -> None:
+               version: str, seed: int = config.SEED, batches: int | None = None) -> DataFrame:
     """Fit, score and store every trial of ``trials`` not yet stored for ``version``.
 
-    ``trials`` needs trial_id and the trial key. Each batch is one Spark job over
-    all companies and is stored before the next begins. The number of batches
-    follows the number of open trials unless ``batches`` sets it.
+    ``trials`` needs trial_id and the trial key; it is returned with the
+    ``inputs_digest`` that each one's stored row now has. Batches follow the order of the
+    companies, so that each one prepares the series of few of them, and each is
+    stored before the next begins. Their number follows the number of open trials
+    unless ``batches`` sets it.
     """
-    stored = read_results(spark, results_path).where(F.col("version") == version).select("trial_id")
-    todo = materialize(trials.join(stored, "trial_id", "left_anti").select("trial_id", *TRIAL_KEY))
+    series = materialize(scaled_series(store))
+    wanted = materialize(with_inputs(trials.select("trial_id", *TRIAL_KEY), series, seed))
+    todo = consecutive_index(open_trials(spark, wanted, results_path, version), [*TRIAL_KEY, "trial_id"], "_place")
     remaining = todo.count()
     if not remaining:
-        return
-    series = materialize(scaled_series(store))
-    batches = batches or -(-remaining // batch_trials(spark))
-    batch_of = F.pmod(F.xxhash64(*[F.col(c) for c in TRIAL_KEY]), F.lit(int(batches)))
-    for b in range(int(batches)):
-        batch = todo.where(batch_of == b)
-        if batch.isEmpty():
-            continue
-        scored = grid_scores(store, batch, seed, series=series)
+        return wanted
+    size = -(-remaining // batches) if batches else batch_trials(spark)
+    todo = materialize(todo.withColumn("batch", F.expr(f"int(_place div {size})")).drop("_place"))
+    series_path = series_by_batch(series, todo)
+    fields = T.StructType([*series.schema.fields, T.StructField("batch", T.IntegerType())])
+    for b in range(-(-remaining // size)):
+        batch = todo.where(F.col("batch") == b).drop("batch")
+        own = spark.read.schema(fields).parquet(series_path).where(F.col("batch") == b)
+        scored = grid_scores(store, batch, seed, series=own.drop("batch"))
         append_results(scored.withColumn("version", F.lit(version)), results_path)
+    return wanted
 
 
 def require_stored(spark: SparkSession, results_path: str, trials: DataFrame, version: str) -> None:
     """Raise unless every trial of ``trials``, and at least one, is stored for ``version``."""
-    stored = read_results(spark, results_path).where(F.col("version") == version).select("trial_id")
     if trials.isEmpty():
         raise ValueError(f"model version {version!r} has no trials")
-    missing = trials.join(stored, "trial_id", "left_anti").count()
+    missing = open_trials(spark, trials, results_path, version).count()
     if missing:
         raise ValueError(f"model version {version!r} has {missing} trials that are not stored")
 
@@ -75,14 +113,15 @@ def train_version(spark: SparkSession, store: DataFrame, results_path: str,
                   seed: int = config.SEED, batches: int | None = None) -> DataFrame:
     """Search a new version over every stored company, then publish it.
 
-    Returns the version's trials: version, company, hyperparameters and scores.
+    Returns the version's trials: version, company, hyperparameters and scores. Trials
+    that an earlier start stored for companies or hyperparameters no longer asked for
+    are not among them.
     """
     grid = hyperparameter_grid(distinct_companies(store), look_backs, epochs, batch_sizes)
-    grid = materialize(grid)
-    run_trials(spark, store, grid, results_path, version, seed, batches)
+    grid = run_trials(spark, store, grid, results_path, version, seed, batches)
     require_stored(spark, results_path, grid, version)
     append_version(spark, versions_path, version, published_at)
-    return (read_results(spark, results_path).where(F.col("version") == version)
+    return (latest_results(spark, results_path, version).join(grid.select(*TRIAL_KEY), TRIAL_KEY, "left_semi")
             .select("version", *TRIAL_KEY, "train_rmse", "test_rmse"))
 
 
@@ -98,11 +137,10 @@ def resume_grid_search(spark: SparkSession, store: DataFrame, ledger: DataFrame,
     trials = ledger.where(F.col("version") == version)
     unfinished = trials.where(F.col("train_rmse").isNull())
     run_trials(spark, store, unfinished, results_path, version, seed, batches)
-    refit = (read_results(spark, results_path).where(F.col("version") == version)
-             .select("trial_id", F.col("train_rmse").alias("_train"),
-                     F.col("test_rmse").alias("_test")))
+    refit = latest_results(spark, results_path, version).select(
+        *TRIAL_KEY, F.col("train_rmse").alias("_train"), F.col("test_rmse").alias("_test"))
     finished = F.col("train_rmse").isNotNull()
-    return (trials.join(refit, "trial_id", "left")
+    return (trials.join(refit, TRIAL_KEY, "left")
             .select("version", "trial_id", *TRIAL_KEY,
                     F.when(finished, F.col("train_rmse")).otherwise(F.col("_train"))
                     .alias("train_rmse"),
@@ -114,9 +152,9 @@ def publish_version(spark: SparkSession, versions_path: str, version: str,
                     published_at: dt.datetime, results_path: str, trials: DataFrame) -> DataFrame:
     """Record a published version and return the version scoring will use.
 
-    ``trials`` holds the trial_id of each of the version's trials; one that is not
-    in the results store is an error, and nothing is published.
+    ``trials`` holds the company and hyperparameters of each of the version's trials;
+    one that is not in the results store is an error, and nothing is published.
     """
-    require_stored(spark, results_path, trials, version)
+    require_stored(spark, results_path, trials.select(*TRIAL_KEY), version)
     append_version(spark, versions_path, version, published_at)
     return current_version(read_versions(spark, versions_path))

@@ -77,7 +77,8 @@ MODEL_VERSIONS = T.StructType([
 ])
 
 # One finished trial as the search stores it: scores and weights in one row,
-# so a trial is either fully stored or not at all.
+# so a trial is either fully stored or not at all. ``inputs_digest`` tells which
+# series and seed it was fitted with.
 TRIAL_RESULTS = T.StructType([
     T.StructField("version", T.StringType()),
     T.StructField("trial_id", T.LongType()),
@@ -88,6 +89,8 @@ TRIAL_RESULTS = T.StructType([
     T.StructField("train_rmse", T.DoubleType()),
     T.StructField("test_rmse", T.DoubleType()),
     T.StructField("weights", WEIGHTS),
+    T.StructField("inputs_digest", T.LongType()),
+    T.StructField("fitted_at", T.TimestampNTZType()),
 ])
 
 SOURCE_SCHEMAS = {

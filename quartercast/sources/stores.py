@@ -17,11 +17,12 @@ import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quartercast import schemas
+from quartercast.operators.search import TRIAL_KEY
 from quartercast.sources.window_csv import read_csv_windows
 
 
@@ -104,12 +105,20 @@ def replace_windows(windows: DataFrame, path: str) -> str:
 
 
 def read_results(spark: SparkSession, path: str) -> DataFrame:
-    """The trial-results store: scores and weights per finished trial."""
+    """The trial-results store as stored: a trial fitted again after its data changed has more rows."""
     return read_store(spark, path, schemas.TRIAL_RESULTS)
 
 
+def latest_results(spark: SparkSession, path: str, version: str) -> DataFrame:
+    """One version's trials, each once: the fit stored last."""
+    last = Window.partitionBy(*TRIAL_KEY).orderBy(F.desc_nulls_last("fitted_at"), "trial_id")
+    return (read_results(spark, path).where(F.col("version") == version)
+            .withColumn("_rn", F.row_number().over(last)).where("_rn = 1").drop("_rn"))
+
+
 def append_results(results: DataFrame, path: str) -> None:
     """Append finished trials (scores and weights in one row) under their version."""
+    results = results.withColumn("fitted_at", F.current_timestamp().cast("timestamp_ntz"))
     (results.select(*schemas.TRIAL_RESULTS.fieldNames())
      .write.mode("append").partitionBy("version").parquet(path))
 

@@ -106,7 +106,8 @@ def test_publishing_an_incomplete_version_fails(spark, data_root):
     folder = f"{data_root}/sf0.001"
     versions, results = fresh_path(spark, "versions"), fresh_path(spark, "results")
     read_table(spark, folder, "model_versions").write.parquet(versions)
-    trials = spark.createDataFrame([(0,), (1,)], "trial_id long")
+    trials = spark.createDataFrame([("a.com", 5, 50, 10), ("a.com", 5, 50, 30)],
+                                   "company string, look_back int, epochs int, batch_size int")
     for wanted, said in (trials, "2 trials that are not stored"), (trials.limit(0), "no trials"):
         with pytest.raises(ValueError, match=said):
             training.publish_version(spark, versions, "01_01_2030", dt.datetime(2030, 1, 1), results, wanted)
@@ -138,6 +139,70 @@ def test_stopped_search_refits_no_stored_trial(spark, data_root, monkeypatch):
     assert fitted and refitted and sorted(fitted + refitted) == list(range(6))
 
 
+def weekly_store(spark, **series):
+    """A window store with one made-up series of weekly totals per company."""
+    from quartercast import schemas
+    first = dt.date(2010, 9, 1)
+    return spark.createDataFrame(
+        [(f"{name}.com", total, first + dt.timedelta(7 * i - 91), first + dt.timedelta(7 * i))
+         for name, totals in series.items() for i, total in enumerate(totals)], schemas.WINDOWS)
+
+
+def test_restarted_search_fits_new_companies_and_changed_series_only(spark):
+    from decimal import Decimal
+    rise = [Decimal(100 + 7 * i % 40) for i in range(40)]
+    results, versions = fresh_path(spark, "results"), fresh_path(spark, "versions")
+
+    def train(store):
+        out = training.train_version(spark, store, results, versions, "v", dt.datetime(2030, 1, 1), [5], [1, 2], [10])
+        return {(r.company, r.epochs): r.test_rmse for r in out.collect()}
+
+    def fits():
+        return stores.read_results(spark, results).groupBy("company").count().rdd.collectAsMap()
+
+    # The search stops before the version is published, and a.com joins before it starts again.
+    two = weekly_store(spark, m=rise, z=rise[::-1])
+    training.run_trials(spark, two, training.hyperparameter_grid(two, [5], [1, 2], [10]), results, "v")
+    assert fits() == {"m.com": 2, "z.com": 2}
+    first = train(weekly_store(spark, a=rise, m=rise, z=rise[::-1]))
+    assert set(first) == {(c, e) for c in ("a.com", "m.com", "z.com") for e in (1, 2)}
+    assert None not in first.values() and fits() == {"a.com": 2, "m.com": 2, "z.com": 2}
+    # Rows in another order and stored twice are the same series; one changed total is another.
+    again = weekly_store(spark, z=rise[::-1], m=rise, a=rise)
+    assert train(again.unionByName(again).repartition(5)) == first and fits()["z.com"] == 2
+    changed = train(weekly_store(spark, a=rise, m=[*rise[:-3], Decimal(500), *rise[-2:]], z=rise[::-1]))
+    assert fits() == {"a.com": 2, "m.com": 4, "z.com": 2}
+    assert {k[0] for k in first if changed[k] != first[k]} == {"m.com"} and len(changed) == 6
+
+
+def test_publishing_names_every_trial_that_is_missing(spark):
+    from decimal import Decimal
+    store = weekly_store(spark, a=[Decimal(i % 9) for i in range(40)])
+    grid = training.hyperparameter_grid(store, [5], [1], [10, 30])
+    results, versions = fresh_path(spark, "results"), fresh_path(spark, "versions")
+    training.run_trials(spark, store, grid.where("batch_size = 10"), results, "v")
+    with pytest.raises(ValueError, match="1 trials that are not stored"):
+        training.publish_version(spark, versions, "v", dt.datetime(2030, 1, 1), results, grid)
+    training.run_trials(spark, store, grid, results, "v")
+    assert training.publish_version(spark, versions, "v", dt.datetime(2030, 1, 1), results, grid).first().version == "v"
+
+
+def test_each_batch_prepares_the_series_of_its_own_companies(spark, monkeypatch):
+    from decimal import Decimal
+    store = weekly_store(spark, **{c: [Decimal(i % 9) for i in range(30)] for c in "abcd"})
+    seen, fit = [], training.grid_scores
+
+    def fit_and_note(store, batch, seed, series):
+        seen.append(({r.company for r in batch.collect()}, {r.company for r in series.collect()}))
+        return fit(store, batch, seed, series=series)
+
+    monkeypatch.setattr(training, "grid_scores", fit_and_note)
+    training.run_trials(spark, store, training.hyperparameter_grid(store, [5], [1], [10, 30]),
+                        fresh_path(spark, "results"), "v", batches=2)
+    assert [trials for trials, _ in seen] == [{"a.com", "b.com"}, {"c.com", "d.com"}]
+    assert all(trials == series for trials, series in seen)
+
+
 def test_csv_window_store_round_trip_and_time_suffix(spark, tmp_path):
     from decimal import Decimal
     from quartercast import schemas
