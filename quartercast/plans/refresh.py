@@ -4,9 +4,9 @@ One run: daily sales from the sources, the eligible companies, their grid of
 weekly windows, the windows the store does not hold yet, and (when more than
 ``min_pending`` are pending) their totals, appended in one committed write.
 Stored totals are never recomputed and companies that stop being eligible
-keep their rows. A rerun with the same inputs finds nothing pending; a run
-stopped before its commit leaves the store as it was, and the next run
-computes the same windows again.
+keep their rows. A rerun with the same inputs finds nothing pending. What an
+append is to add is recorded beside the store first: if the run stops midway,
+the next one adds the windows that are missing, however few they are.
 
 Daily sales and the pending set are checkpointed to the shared checkpoint
 folder: both are read twice, and the pending set must be fixed before the
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,7 +26,9 @@ from quartercast.operators.extract import daily_sales, eligible_companies
 from quartercast.operators.windows import (WINDOW_KEYS, pending_windows, restated_windows,
                                            window_grid, window_totals)
 from quartercast.session import materialize
-from quartercast.sources.stores import append_windows, current_store, load_window_store, replace_windows
+from quartercast.sources.stores import (append_windows, begin_append, current_store, end_append,
+                                        load_window_store, recorded_windows, replace_windows,
+                                        unfinished_appends)
 from quartercast.sources.tables import Sources
 
 
@@ -41,9 +44,15 @@ def refresh_windows(spark: SparkSession, sources: Sources, store_path: str,
                                     sources.billing_accounts, sources.domain_industry))
     grid = window_grid(eligible_companies(daily, min_obs, excluded), anchor, as_of)
     pending = materialize(pending_windows(grid, store).select(*WINDOW_KEYS))
-    if pending.count() > min_pending:
-        fresh = window_totals(daily, pending).withColumnRenamed("total", "rolling_quarter")
-        append_windows(fresh, store_path, fmt)
+    stopped = unfinished_appends(spark, store_path)
+    wanted = [pending] if pending.count() > min_pending else []
+    wanted += [pending_windows(windows, store).select(*WINDOW_KEYS) for windows in stopped.values()]
+    if wanted:
+        record = begin_append(reduce(DataFrame.union, wanted).distinct(), store_path)
+        fresh = window_totals(daily, recorded_windows(spark, record))
+        append_windows(fresh.withColumnRenamed("total", "rolling_quarter"), store_path, fmt)
+        for ended in (*stopped, record):
+            end_append(spark, store_path, ended)
     return load_window_store(spark, store_path, fmt)
 
 

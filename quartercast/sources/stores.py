@@ -26,6 +26,8 @@ from quartercast.operators.search import TRIAL_KEY
 from quartercast.sources.window_csv import read_csv_windows
 
 
+_WINDOW_KEYS = [f for f in schemas.WINDOWS if f.name != "rolling_quarter"]
+_APPENDS = T.StructType([T.StructField("folder", T.StringType()), T.StructField("done", T.BooleanType())])
 _REPLACEMENTS = T.StructType([T.StructField("number", T.LongType()), T.StructField("folder", T.StringType())])
 
 
@@ -68,8 +70,8 @@ def append_windows(windows: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Append new windows to the store; stored files are never rewritten.
 
     Files appear one by one when the write ends, so a run stopped at that moment
-    may leave part of its windows; the next refresh computes those that are
-    missing. CSV files get a header line.
+    may leave part of its windows. ``begin_append`` records what is to come, from
+    which the next refresh tells what is missing. CSV files get a header line.
     """
     writer = windows.select(*schemas.WINDOWS.fieldNames()).write.mode("append").format(fmt)
     if fmt == "csv":
@@ -77,14 +79,62 @@ def append_windows(windows: DataFrame, path: str, fmt: str = "parquet") -> None:
     writer.save(path)
 
 
+def _records(spark: SparkSession, path: str, schema: T.StructType) -> list:
+    """The rows of a small log beside a store, one per run that wrote to it; none if there is no log.
+
+    A missing log is found by its folder alone, without a Spark job.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path).collect()
+    except AnalysisException as err:
+        if _is_missing_path(err):
+            return []
+        raise
+
+
+def _record(spark: SparkSession, path: str, row: tuple, schema: T.StructType) -> None:
+    spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(path)
+
+
+def begin_append(windows: DataFrame, path: str) -> str:
+    """Record which windows the store at ``path`` is about to get; returns the record's folder.
+
+    Until ``end_append`` closes the record, ``unfinished_appends`` returns these windows.
+    """
+    root = path.rstrip("/")
+    folder = f"{root}-append-{uuid.uuid4().hex}"
+    windows.select(*[f.name for f in _WINDOW_KEYS]).write.parquet(folder)
+    _record(windows.sparkSession, f"{root}-appends", (folder, False), _APPENDS)
+    return folder
+
+
+def recorded_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """The windows of one record of ``begin_append``."""
+    return read_store(spark, folder, T.StructType(_WINDOW_KEYS))
+
+
+def end_append(spark: SparkSession, path: str, folder: str) -> None:
+    """Close the record that ``begin_append`` made: all of its windows are stored."""
+    _record(spark, f"{path.rstrip('/')}-appends", (folder, True), _APPENDS)
+
+
+def unfinished_appends(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """Windows of appends that never ended, by the folder of their record.
+
+    Some of them may be in the store: a stopped write leaves part of its files.
+    """
+    log = _records(spark, f"{path.rstrip('/')}-appends", _APPENDS)
+    done = {r.folder for r in log if r.done}
+    return {r.folder: recorded_windows(spark, r.folder) for r in log if r.folder not in done}
+
+
 def current_store(spark: SparkSession, path: str) -> str:
     """The folder that holds the content of the window store at ``path`` now.
 
     That is ``path`` itself until ``replace_windows`` first puts a new one in its place.
     """
-    last = (read_store(spark, f"{path.rstrip('/')}-replacements", _REPLACEMENTS)
-            .orderBy(F.desc("number")).select("folder").first())
-    return last[0] if last else path
+    log = _records(spark, f"{path.rstrip('/')}-replacements", _REPLACEMENTS)
+    return max(log, key=lambda r: r.number).folder if log else path
 
 
 def replace_windows(windows: DataFrame, path: str) -> str:
@@ -97,10 +147,9 @@ def replace_windows(windows: DataFrame, path: str) -> str:
     spark, root = windows.sparkSession, path.rstrip("/")
     folder = f"{root}-{uuid.uuid4().hex}"
     windows.select(*schemas.WINDOWS.fieldNames()).write.parquet(folder)
-    records = read_store(spark, f"{root}-replacements", _REPLACEMENTS)
-    number = (records.agg(F.max("number")).first()[0] or 0) + 1
-    (spark.createDataFrame([(number, folder)], _REPLACEMENTS).coalesce(1)
-     .write.mode("append").parquet(f"{root}-replacements"))
+    log = f"{root}-replacements"
+    number = 1 + max((r.number for r in _records(spark, log, _REPLACEMENTS)), default=0)
+    _record(spark, log, (number, folder), _REPLACEMENTS)
     return folder
 
 

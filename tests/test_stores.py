@@ -47,6 +47,35 @@ def test_stepped_refresh_equals_one_step_and_rerun_adds_nothing(spark, data_root
     assert rows(stepped) == rows(full)
 
 
+def test_stopped_refresh_is_completed_however_little_is_missing(spark, data_root, monkeypatch):
+    src = read_sources(spark, f"{data_root}/sf0.001")
+    path = fresh_path(spark, "store")
+
+    def refreshed():
+        return refresh.refresh_windows(spark, src, path, as_of=dt.date(2015, 1, 7), min_obs=30, min_pending=10)
+
+    append = stores.append_windows
+
+    def append_all_but_five(windows, *args):
+        windows = windows.orderBy("company", "window_end")
+        append(windows.limit(windows.count() - 5), *args)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(refresh, "append_windows", append_all_but_five)
+    with pytest.raises(KeyboardInterrupt):
+        refreshed()
+    monkeypatch.setattr(refresh, "append_windows", append)
+    partly = stores.load_window_store(spark, path).count()
+    complete = rows(refreshed())
+    assert len(complete) == partly + 5 == len({(r[0], r[3]) for r in complete})
+    assert rows(refreshed()) == complete
+    # Five windows that no stopped run was to write stay below the threshold.
+    other = fresh_path(spark, "store")
+    append(spark.createDataFrame(complete[5:], "company string, rolling_quarter decimal(38,2), "
+                                               "window_start date, window_end date"), other)
+    assert refresh.refresh_windows(spark, src, other, as_of=dt.date(2015, 1, 7), min_obs=30).count() == partly
+
+
 def test_refresh_keeps_stored_rows_and_gate_blocks_small_refresh(spark, data_root):
     folder = f"{data_root}/sf0.01"
     src = read_sources(spark, folder)
