@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from quartercast import schemas
 from quartercast.operators.search import TRIAL_KEY
-from quartercast.sources.window_csv import read_csv_windows
+from quartercast.sources.window_csv import EXACT_TEXT, NULL_FIELD, read_csv_windows
 
 
 _WINDOW_KEYS = [f for f in schemas.WINDOWS if f.name != "rolling_quarter"]
@@ -75,7 +75,7 @@ def append_windows(windows: DataFrame, path: str, fmt: str = "parquet") -> None:
     """
     writer = windows.select(*schemas.WINDOWS.fieldNames()).write.mode("append").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", "true").option("dateFormat", "yyyy-MM-dd").options(**_EXACT_TEXT)
+        writer = writer.option("header", "true").option("dateFormat", "yyyy-MM-dd").options(**EXACT_TEXT)
     writer.save(path)
 
 
@@ -209,9 +209,6 @@ REPORT_HEADER = ["START", "END", "FINALPRICE", "company", "FINALPRICE_lag", "per
 
 _REPORT = ("START date, END date, FINALPRICE decimal(38,2), company string, "
            "FINALPRICE_lag decimal(38,2), percent_1 double, predicted_quarter double")
-# CSV options that bring text back exactly: NULL is nothing at all, an empty text "",
-# quotes are doubled and outer spaces stay.
-_EXACT_TEXT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def report_path(root: str, run_at: dt.datetime) -> str:
@@ -229,12 +226,10 @@ def write_report(forecast: DataFrame, path: str) -> None:
             "qoq_change", "predicted_quarter"]
     out = forecast.select(*[F.col(c).alias(h) for c, h in zip(cols, REPORT_HEADER)])
     (out.orderBy("company", "START").write.mode("errorifexists").option("header", "true")
-     .options(**_EXACT_TEXT).csv(path))
+     .options(**EXACT_TEXT).csv(path))
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """One run's report as it was written, with its published column names."""
     return (spark.read.schema(_REPORT).option("header", "true").option("mode", "FAILFAST")
-            .option("multiLine", "true")
-            # An empty field stands for this value, which no text holds, and so for NULL.
-            .option("nullValue", "\u0000").options(**_EXACT_TEXT).csv(path))
+            .option("multiLine", "true").option("nullValue", NULL_FIELD).options(**EXACT_TEXT).csv(path))

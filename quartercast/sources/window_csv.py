@@ -1,85 +1,84 @@
 """Window stores kept as CSV files, such as one file per run named for its time.
 
 Columns are found by each file's own header, so files may order them differently.
-Spark parallelises over the files; one task reads one file at a time.
+Files with equal headers are read together by Spark's CSV reader, which splits
+large files over many tasks.
 """
 
 from __future__ import annotations
 
 import csv
-import datetime as dt
-import io
-from collections.abc import Iterator
-from decimal import ROUND_HALF_UP, Decimal
-from itertools import islice
+import re
+from functools import reduce
+from urllib.parse import unquote
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quartercast import schemas
 
 #: Header names of each column; earlier tooling wrote the upper-case ones.
 HEADERS = {"company": ["company"], "rolling_quarter": ["rolling_quarter"],
            "window_start": ["window_start", "START"], "window_end": ["window_end", "END"]}
-_CENT = Decimal("0.01")
-_TYPES = [pa.string(), pa.decimal128(38, 2), pa.date32(), pa.date32()]
 # The checksum files that Spark's usual local file system looks for cannot have a ':' in
 # their names. Without them, files named for a time of day can be read.
 _ANY_FILE_NAME = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
                   "fs.file.impl.disable.cache": "true"}
+#: CSV options that bring text back exactly: quotes are doubled and outer spaces stay.
+EXACT_TEXT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# An empty field stands for this value, which no text holds, and so for NULL; "" is an empty text.
+NULL_FIELD = "\u0000"
 
 
-def _date(text: str) -> dt.date:
-    return dt.datetime.fromisoformat(text).date()
+def file_layouts(spark: SparkSession, path: str) -> dict[tuple[str, bool], list[str]]:
+    """The ``*.csv`` files under ``path``, grouped by header line and by whether texts hold line breaks.
 
+    One light pass over the lines finds both: the line that names the columns, and files
+    where a line ends within quotes. Only the latter cannot be split between tasks.
+    A file without a header is an error; an empty one is the trace of a stopped write.
+    """
+    lines = (spark.read.options(**_ANY_FILE_NAME).option("pathGlobFilter", "*.csv")
+             .option("recursiveFileLookup", "true").text(path))
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    told = (lines.select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("line"),
+                         (F.col("_metadata.file_block_start") == 0).alias("first_block"), (quotes % 2 == 1).alias("broken"))
+            .withColumn("names", F.expr("first_block AND contains(value, 'company') AND contains(value, 'rolling_quarter')"))
+            .where("broken OR names")
+            .groupBy("file").agg(F.min_by(F.when(F.col("names"), F.col("value")), F.when(F.col("names"), F.col("line")))
+                                 .alias("header"), F.bool_or("broken").alias("broken"))
+            .where("header IS NOT NULL").collect())
+    if len(told) != len(lines.inputFiles()):
+        raise ValueError(f"cannot read {path}: it holds a file without a header")
+    layouts: dict[tuple[str, bool], list[str]] = {}
+    for row in told:
+        file = re.sub(r"([\\\[\]{}*?])", r"\\\1", unquote(row.file))  # a path, not a pattern
+        layouts.setdefault((row.header, row.broken), []).append(file)
+    return layouts
 
-def parse_windows(text: str) -> Iterator[tuple]:
-    """The data rows of one file: company, total, start and end.
 
-    An empty total is None and others are rounded to cents. A missing header name,
-    a row of another length and an unreadable value are errors.
-    """
-    csv.field_size_limit(1 << 31)
-    rows = csv.reader(io.StringIO(text, newline=""), strict=True)
-    header = next(rows, [])
-    places = []
-    for column, names in HEADERS.items():
-        found = [header.index(name) for name in names if name in header]
-        if not found:
-            raise ValueError(f"no column {' or '.join(names)} in the header {header}")
-        places.append(found[0])
-    for row in rows:
-        if not row:
-            continue
-        if len(row) != len(header):
-            raise ValueError(f"line {rows.line_num} has {len(row)} fields instead of {len(header)}")
-        company, total, start, end = (row[i] for i in places)
-        yield (company, Decimal(total).quantize(_CENT, ROUND_HALF_UP) if total else None,
-               _date(start), _date(end))
+def _read(column: str, name: str, kind: str) -> Column:
+    """Column ``name`` of a file as ``column`` of type ``kind``; an unreadable value is an error."""
+    text = F.col(f"`{name}`")
+    wrong = F.raise_error(F.concat(F.lit(f"cannot read {column} "), text)).cast(kind)
+    return F.coalesce(text.try_cast(kind), F.when(text.isNotNull(), wrong)).alias(column)
 
 
-def read_csv_windows(spark: SparkSession, path: str, batch_rows: int = 50_000) -> DataFrame:
+def read_csv_windows(spark: SparkSession, path: str) -> DataFrame:
     """Every data row of every ``*.csv`` file under ``path``, at any depth.
 
-    Company text comes back exactly, line breaks and outer spaces included. Any
-    malformed file fails the read. File names may hold a ``:``.
+    Company text comes back exactly, line breaks and outer spaces included; an empty
+    total is NULL and others are rounded to cents. A missing header name, a row of
+    another length and an unreadable value fail the read. File names may hold a ``:``.
     """
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch.column(0), batch.column(1)):
-                try:
-                    rows = parse_windows(content.as_py().decode("utf-8-sig"))
-                    while part := list(islice(rows, batch_rows)):
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(values, kind) for values, kind in zip(zip(*part), _TYPES)],
-                            list(HEADERS))
-                except (ValueError, ArithmeticError, csv.Error) as err:
-                    raise ValueError(f"cannot read {name.as_py()}: {err}") from err
-
-    files = (spark.read.format("binaryFile").options(**_ANY_FILE_NAME)
-             .option("pathGlobFilter", "*.csv").option("recursiveFileLookup", "true").load(path))
-    # Spark passes over files without a byte, but one is the trace of a stopped write.
-    listed = sum(name.endswith(".csv") for name in files.inputFiles())
-    if listed != files.select("path").count():
-        raise ValueError(f"cannot read {path}: it holds an empty file")
-    return files.select("path", "content").mapInArrow(parse, schemas.WINDOWS)
+    parts = [spark.createDataFrame([], schemas.WINDOWS)]
+    for (header, broken), files in file_layouts(spark, path).items():
+        names = next(csv.reader([header]))
+        found = {column: next((n for n in known if n in names), None) for column, known in HEADERS.items()}
+        if None in found.values():
+            raise ValueError(f"cannot read {files[0]}: no window column for {found} in the header {header}")
+        rows = (spark.read.options(**_ANY_FILE_NAME, **EXACT_TEXT, header="true", enforceSchema="false", mode="FAILFAST",
+                                   columnPruning="false", nullValue=NULL_FIELD, multiLine=str(broken))
+                .schema(T.StructType([T.StructField(n, T.StringType()) for n in names])).csv(files))
+        parts.append(rows.select(*[_read(f.name, found[f.name], f.dataType.simpleString()) for f in schemas.WINDOWS]))
+    return reduce(DataFrame.union, parts[1:] or parts)

@@ -360,10 +360,24 @@ def test_csv_store_finds_columns_by_header_and_accepts_any_file_name(spark, tmp_
     'company,rolling_quarter,START,END\n"a,1,2022-06-15,2022-09-14\n'])
 def test_malformed_csv_store_fails(spark, tmp_path, text):
     (tmp_path / "a.csv").write_text(text)
-    with pytest.raises(Exception, match="cannot read"):
+    with pytest.raises(Exception, match="(cannot read|error while reading)"):
         stores.load_window_store(spark, str(tmp_path), "csv").collect()
 
 
+def test_large_csv_files_are_split_and_columns_may_be_quoted_or_more(spark, tmp_path):
+    lines = [f"2022-09-14,{i},c{i}.com,2022-06-15,x" for i in range(40_000)]
+    (tmp_path / "big [1].csv").write_text("\n".join(['END,rolling_quarter,"company",START,note', *lines]))
+    (tmp_path / "small.csv").write_bytes("\ufeffcompany,rolling_quarter,START,END\r\nö.com,1,2022-06-15,2022-09-14\r\n".encode())
+    default = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        got = stores.load_window_store(spark, str(tmp_path), "csv")
+        assert got.rdd.getNumPartitions() > 5
+        assert got.agg(F.count("*"), F.sum("rolling_quarter"), F.max("company")).first()[:] == (40_001, sum(range(40_000)) + 1, "ö.com")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", default)
+
+
 def test_restated_store_replaces_the_old_one(spark, tmp_path):
     from decimal import Decimal
     from quartercast import schemas
