@@ -10,7 +10,7 @@ zero, so the forget gate and the recurrent weights never affect the output:
     h = o * tanh(i * g)
     y = dense . h + dense_bias
 
-``forward_column`` evaluates this inside the JVM as generated code.
+``forecasts`` evaluates this for whole series, one row per model and series.
 ``fit`` trains it with plain NumPy on one trial's samples; it runs inside a
 grouped Spark task and is never called on more than one trial's data.
 """
@@ -18,8 +18,9 @@ grouped Spark task and is never called on more than one trial's data.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column
+import pyarrow as pa
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quartercast import config
 
@@ -30,50 +31,6 @@ BETA_2 = 0.999
 EPSILON = 1e-7
 
 
-def forward_sql(features: str, weights: str, max_look_back: int) -> str:
-    """SQL text of the scaled forecast of column ``weights`` for column ``features``.
-
-    Each gate is written out as a sum of ``max_look_back`` products; positions
-    past a row's own look-back read NULL and add 0. Only array lookups, sums
-    and tanh/exp appear, so no array lambda is interpreted per row. For long
-    look-backs the generated code is too large for whole-stage code generation
-    and the stage runs without it. The text is parsed once in the JVM rather
-    than assembled node by node.
-    """
-    u_n = config.UNITS
-
-    def gate(r: int) -> str:
-        terms = [f"coalesce(try_element_at(try_element_at({weights}.kernel, {r + 1}), {k + 1})"
-                 f" * try_element_at({features}, {k + 1}), 0D)" for k in range(int(max_look_back))]
-        return "((" + " + ".join(terms) + f") + try_element_at({weights}.bias, {r + 1}))"
-
-    def sig(x: str) -> str:
-        return f"(1D / (1D + exp(-{x})))"
-
-    units = [f"try_element_at({weights}.dense, {u + 1}) * ({sig(gate(2 * u_n + u))}"
-             f" * tanh({sig(gate(u))} * tanh({gate(u_n + u)})))" for u in range(u_n)]
-    return "((" + " + ".join(units) + f") + {weights}.dense_bias)"
-
-
-def forward_column(features: str, weights: str, max_look_back: int) -> Column:
-    """The scaled forecast as a column; ``features`` and ``weights`` are column names.
-
-    NULL features or weights give NULL. Features longer than ``max_look_back``,
-    or weights of another shape than the features ask for, are an error.
-    """
-    length = F.size(features)
-    kernel = F.col(f"{weights}.kernel")
-    fits = ((length <= int(max_look_back)) & (F.size(kernel) == 3 * config.UNITS)
-            & F.forall(kernel, lambda row: F.size(row) == length)
-            & (F.size(f"{weights}.bias") == 3 * config.UNITS)
-            & (F.size(f"{weights}.dense") == config.UNITS))
-    wrong = F.raise_error(F.concat(
-        F.lit("the model's weights do not fit a frame of length "), length.cast("string")))
-    return (F.when(F.col(features).isNull() | F.col(weights).isNull(), F.lit(None).cast("double"))
-            .when(F.coalesce(fits, F.lit(False)), F.expr(forward_sql(features, weights, max_look_back)))
-            .otherwise(wrong.cast("double")))
-
-
 def sigmoid(x: np.ndarray) -> np.ndarray:
     """The logistic function, elementwise."""
     return 1.0 / (1.0 + np.exp(-x))
@@ -88,6 +45,29 @@ def forward(kernel: np.ndarray, bias: np.ndarray, dense: np.ndarray, dense_bias:
     return (o * np.tanh(i * g)) @ dense + dense_bias
 
 
+@F.arrow_udf(T.ArrayType(T.DoubleType()))
+def forecasts(values: pa.Array, weights: pa.Array, look_back: pa.Array) -> pa.Array:
+    """Scaled forecasts of a model over a series: one per run of ``look_back`` values, in order.
+
+    Element j is made from values j .. j + look_back - 1. A series shorter than that
+    gives an empty array, NULL values or weights give NULL, and weights made for
+    another look-back are an error.
+    """
+    out = []
+    for series, model, length in zip(values, weights, look_back.to_pylist()):
+        if not series.is_valid or not model.is_valid:
+            out.append(None)
+            continue
+        kernel, bias, dense = (np.array(model[part].as_py(), dtype=float) for part in ("kernel", "bias", "dense"))
+        if (kernel.shape, bias.shape, dense.shape) != ((3 * config.UNITS, length), (3 * config.UNITS,), (config.UNITS,)):
+            raise ValueError(f"the model's weights do not fit a frame of length {length}")
+        series = series.values.to_numpy(zero_copy_only=False)
+        runs = (np.lib.stride_tricks.sliding_window_view(series, length) if len(series) >= length
+                else np.empty((0, length)))
+        out.append(forward(kernel, bias, dense, model["dense_bias"].as_py(), runs))
+    return pa.array(out, pa.list_(pa.float64()))
+
+
 def loss_and_grads(params: list[np.ndarray], x: np.ndarray, y: np.ndarray,
                    with_loss: bool = True):
     """Mean squared error over the batch and its gradient for each parameter."""

@@ -93,6 +93,17 @@ def frames_with_history(series: DataFrame, max_look_back: int) -> DataFrame:
     return rows.withColumn("hist", F.collect_list("scaled").over(in_part))
 
 
+def part_series(series: DataFrame) -> DataFrame:
+    """One row per complete company and part with ``values``, its scaled totals in order.
+
+    Columns: company, part, values, span. A row holds one weekly series. ``series`` is
+    ``scaled_series`` output; companies whose series holds a NULL total are left out.
+    """
+    ordered = F.sort_array(F.collect_list(F.struct("position", "scaled")))
+    return (series.where(~F.col("has_null")).groupBy("company", "part")
+            .agg(ordered["scaled"].alias("values"), F.first("span").alias("span")))
+
+
 def samples_for(framed: DataFrame, look_back: Column | int, drop_last: bool = True) -> DataFrame:
     """Training samples for a look-back (a literal or a column) from ``frames_with_history``.
 
@@ -167,6 +178,25 @@ def scoring_frames(history: DataFrame, look_back: int = 5,
     return frames_for(windows, int(look_back)).select("company", "frame", "target_end", "features")
 
 
+def scoring_series(series: DataFrame, min_rows: int = config.MIN_HISTORY_ROWS,
+                   step_days: int = config.STEP_DAYS) -> DataFrame:
+    """One row per scorable company with its history in order: what its forecasts are made from.
+
+    Columns: company, n, values (scaled), target_ends, lo, span, last_start,
+    last_end. ``target_ends`` holds, for each value, the window_end a forecast from it
+    is for: the next row's, or the latest one plus one step. ``series`` is
+    ``history_series`` output.
+    """
+    rows = F.sort_array(F.collect_list(F.struct("k", "scaled", "window_end")))
+    return (series.where((F.col("n") > min_rows) & ~F.col("has_null")).groupBy("company")
+            .agg(F.count("*").alias("n"), rows.alias("rows"), F.first("lo").alias("lo"), F.first("span").alias("span"),
+                 F.max("window_start").alias("last_start"), F.max("window_end").alias("last_end"))
+            .select("company", "n", F.col("rows.scaled").alias("values"),
+                    F.concat(F.slice("rows.window_end", F.lit(2), F.col("n").cast("int")),
+                             F.array(F.date_add("last_end", step_days))).alias("target_ends"),
+                    "lo", "span", "last_start", "last_end"))
+
+
 def scorable_series(history: DataFrame, min_rows: int = config.MIN_HISTORY_ROWS) -> DataFrame:
     """Companies with strictly more than ``min_rows`` quarter-history rows."""
     return (history.groupBy("company").agg(F.count(F.lit(1)).alias("n_rows"))

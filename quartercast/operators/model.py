@@ -1,12 +1,11 @@
 """Model jobs: fit one forecaster per trial, apply stored weights, score trials.
 
-Fitting is the only Python stage of the workload: samples are built in the
-JVM, hash-partitioned by trial into an explicit number of partitions
+Samples are built in the JVM, hash-partitioned by trial into an explicit number of partitions
 (so that adaptive execution cannot fold many CPU-heavy fits into one task),
 and each trial's samples are fitted and scored with NumPy in ``applyInPandas``.
 A trial's samples are bounded by the length of its company's weekly series.
-Applying stored weights (forecasts, rescoring) is one compiled expression
-evaluated in the JVM.
+Stored weights (forecasts, rescoring) are applied with NumPy too, to one row per
+model and series rather than one per forecast, so weights are moved once.
 """
 
 from __future__ import annotations
@@ -19,8 +18,8 @@ from pyspark.sql import types as T
 
 from quartercast import config
 from quartercast.functions import lstm
-from quartercast.operators.features import (frames_for, frames_with_history, history_series,
-                                            samples_for, scaled_series, scoring_windows)
+from quartercast.operators.features import (frames_with_history, history_series, part_series,
+                                            samples_for, scaled_series, scoring_series)
 from quartercast.operators.search import TRIAL_KEY
 from quartercast.session import materialize
 
@@ -132,35 +131,26 @@ def fit_models(samples: DataFrame, trials: DataFrame, seed: int = config.SEED,
     return fit_and_score(samples, trials, seed, partitions).select(*TRIAL_KEY, "weights")
 
 
-def with_forecast(rows: DataFrame, max_look_back: int) -> DataFrame:
-    """Add ``scaled_prediction`` from ``features`` and ``weights`` (evaluated in the JVM).
+def score_models(series: DataFrame, models: DataFrame, model_key: list[str]) -> DataFrame:
+    """Train and test RMSE in money units of each model over its company's series.
 
-    ``max_look_back`` is the length of the longest ``features``; a longer row, or
-    weights of another shape, is an error.
-    """
-    return rows.withColumn("scaled_prediction",
-                           lstm.forward_column("features", "weights", max_look_back))
-
-
-def score_samples(samples: DataFrame, models: DataFrame,
-                  model_key: list[str] | None = None) -> DataFrame:
-    """Train and test RMSE in money units of each model over its trial's samples.
-
-    ``models`` are matched to samples on the trial key and may carry more
-    key columns (``model_key``, e.g. the version). Returns the model key with
+    ``series`` is ``features.scaled_series`` output. The samples are those of
+    training: a part's last value is never a label. Returns ``model_key`` with
     n_train, n_test, train_rmse and test_rmse (NULL for a part without samples).
     """
-    key = model_key or TRIAL_KEY
-    joined = samples.join(models.select(*key, "weights"), ["company", "look_back"])
-    err = (F.col("scaled_prediction") - F.col("label")) * F.col("span")
-    max_lb = models.agg(F.max("look_back")).first()[0] or max(config.LOOK_BACKS)
-    scored = with_forecast(joined, int(max_lb)).withColumn("_sq", err * err)
+    made = lstm.forecasts("values", "weights", "look_back")
+    labels = F.slice("values", F.col("look_back") + 1, F.greatest(F.size("values") - F.col("look_back") - 1, F.lit(0)))
+    rows = (models.join(part_series(series), "company")
+            .select(*model_key, "part", "span", labels.alias("label"), made.alias("made"))
+            .select(*model_key, "part", "span", F.explode(F.arrays_zip(
+                F.slice("made", F.lit(1), F.size("label")).alias("made"), "label")).alias("s")))
+    err = (F.col("s.made") - F.col("s.label")) * F.col("span")
     train = F.col("part") == "train"
-    return scored.groupBy(*key).agg(
+    return rows.groupBy(*model_key).agg(
         F.count(F.when(train, F.lit(1))).alias("n_train"),
         F.count(F.when(~train, F.lit(1))).alias("n_test"),
-        F.sqrt(F.avg(F.when(train, F.col("_sq")))).alias("train_rmse"),
-        F.sqrt(F.avg(F.when(~train, F.col("_sq")))).alias("test_rmse"))
+        F.sqrt(F.avg(F.when(train, err * err))).alias("train_rmse"),
+        F.sqrt(F.avg(F.when(~train, err * err))).alias("test_rmse"))
 
 
 def grid_scores(store: DataFrame, grid: DataFrame, seed: int = config.SEED,
@@ -184,23 +174,32 @@ def grid_scores(store: DataFrame, grid: DataFrame, seed: int = config.SEED,
                     "weights"))
 
 
+def forecast_frames(models: DataFrame, scoring: DataFrame) -> DataFrame:
+    """Each model's forecasts over its company's history (``features.scoring_series``).
+
+    Adds frame, target_end, scaled_prediction and prediction (in money units) to the
+    columns of ``models``. A company with fewer rows than the look-back gives none.
+    """
+    lb = F.col("look_back")
+    made = (models.join(scoring, "company").where(F.col("n") >= lb)
+            .select(*models.columns, "lo", "span", F.slice("target_ends", lb, F.size("target_ends")).alias("target_end"),
+                    lstm.forecasts("values", "weights", "look_back").alias("scaled_prediction")))
+    return (made.select(*models.columns, "lo", "span",
+                        F.posexplode(F.arrays_zip("target_end", "scaled_prediction")).alias("frame", "f"))
+            .select(*models.columns, "frame", "f.target_end", "f.scaled_prediction",
+                    (F.col("f.scaled_prediction") * F.col("span") + F.col("lo")).alias("prediction")))
+
+
 def predict_with_weights(models: DataFrame, history: DataFrame) -> DataFrame:
     """Forecasts of each stored model over its company's scoring frames, in money units."""
-    max_lb = models.agg(F.max("look_back")).first()[0] or max(config.LOOK_BACKS)
-    windows = scoring_windows(history_series(history), int(max_lb))
-    keyed = models.select("version", *TRIAL_KEY, "weights").join(windows, "company")
-    frames = frames_for(keyed, F.col("look_back"))
-    return with_forecast(frames, int(max_lb)).select(
-        "version", *TRIAL_KEY, "frame", "target_end", "scaled_prediction",
-        (F.col("scaled_prediction") * F.col("span") + F.col("lo")).alias("prediction"))
+    models = models.select("version", *TRIAL_KEY, "weights")
+    return forecast_frames(models, scoring_series(history_series(history))).drop("weights")
 
 
 def rescore_models(models: DataFrame, store: DataFrame) -> DataFrame:
     """Train and test error of each stored model recomputed from its weights."""
-    series = scaled_series(store)
-    samples = trial_samples(series, models.select(*TRIAL_KEY).distinct())
     key = ["version", *TRIAL_KEY]
-    scores = score_samples(samples, models, key)
+    scores = score_models(scaled_series(store), models.select(*key, "weights"), key)
     return (models.select(*key)
             .join(scores, key, "left")
             .select("version", *TRIAL_KEY, "train_rmse", "test_rmse"))

@@ -5,7 +5,7 @@ from rows k-L .. k-1; the first L rows get 0, and one extra row for the week
 after the latest window holds the forecast ahead. Companies without a model,
 with 10 history rows or fewer, or with fewer rows than the model's look-back
 get 0 everywhere and no extra row. The forecast is next week's trailing-quarter
-total. The whole plan stays in the JVM.
+total.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quartercast import config
-from quartercast.operators.features import frames_for, history_series, scoring_windows
-from quartercast.operators.model import with_forecast
+from quartercast.operators.features import history_series, scoring_series
+from quartercast.operators.model import forecast_frames
 from quartercast.operators.search import TRIAL_KEY, best_trial
 from quartercast.operators.windows import HISTORY_COLUMNS, quarter_history
 
@@ -36,24 +36,16 @@ def forecast_rows(history: DataFrame, chosen: DataFrame,
                   step_days: int = config.STEP_DAYS) -> DataFrame:
     """History rows with ``predicted_quarter``, ``k`` and ``ahead``, plus the week-ahead rows."""
     series = history_series(history)
-    max_lb = chosen.agg(F.max("look_back")).first()[0] or max(config.LOOK_BACKS)
-    windows = scoring_windows(series, int(max_lb), min_rows, step_days)
-    keyed = chosen.join(windows, "company")
-    frames = frames_for(keyed, F.col("look_back"))
-    preds = with_forecast(frames, int(max_lb)).select(
-        "company", (F.col("frame") + F.col("look_back")).alias("k"),
-        (F.col("scaled_prediction") * F.col("span") + F.col("lo")).alias("prediction"))
-    modelled = (keyed.where(F.col("n") >= F.col("look_back"))
-                .groupBy("company")
-                .agg(F.first("n").alias("n"), F.first("look_back").alias("look_back"),
-                     F.max("window_start").alias("_s"), F.max("window_end").alias("_e")))
-    ahead = modelled.select(
-        "company", F.date_add("_s", step_days).alias("window_start"),
-        F.date_add("_e", step_days).alias("window_end"),
+    scoring = scoring_series(series, min_rows, step_days)
+    preds = forecast_frames(chosen, scoring).select(
+        "company", (F.col("frame") + F.col("look_back")).alias("k"), "prediction")
+    ahead = (scoring.join(chosen.select("company", "look_back"), "company").where("n >= look_back").select(
+        "company", F.date_add("last_start", step_days).alias("window_start"),
+        F.date_add("last_end", step_days).alias("window_end"),
         F.lit(None).cast("decimal(38,2)").alias("rolling_quarter"),
         F.lit(None).cast("decimal(38,2)").alias("prior_quarter"),
         F.lit(None).cast("double").alias("qoq_change"),
-        F.col("n").cast("int").alias("k"), F.lit(True).alias("ahead"))
+        F.col("n").cast("int").alias("k"), F.lit(True).alias("ahead")))
     rows = series.select(*HISTORY_COLUMNS, "k", F.lit(False).alias("ahead")).unionByName(ahead)
     return (rows.join(preds, ["company", "k"], "left")
             .withColumn("predicted_quarter", F.coalesce(F.col("prediction"), F.lit(0.0)))

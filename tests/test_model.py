@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quartercast import schemas
 from quartercast.functions import lstm
@@ -17,8 +18,8 @@ def test_forward_pass_constant_case(spark):
                "bias": [1.0 if 4 <= r < 8 else 0.0 for r in range(12)],
                "dense": [2.0] * 4, "dense_bias": 0.1}
     df = spark.createDataFrame([([0.3, -1.0, 7.0], weights)],
-                               f"features array<double>, weights {schemas.WEIGHTS.simpleString()}")
-    got = model.with_forecast(df, 5).collect()[0].scaled_prediction
+                               f"series array<double>, weights {schemas.WEIGHTS.simpleString()}")
+    (got,) = df.select(lstm.forecasts("series", "weights", F.lit(look_back))).first()[0]
     assert round(got, 6) == 1.553598
     np_got = lstm.forward(np.zeros((12, 3)), np.array(weights["bias"]), np.full(4, 2.0), 0.1,
                           np.array([[0.3, -1.0, 7.0]]))[0]
@@ -102,19 +103,21 @@ def test_each_trial_has_its_own_seed(spark):
     assert seeds[0] == seeds[1] != seeds[2]
 
 
-def test_models_and_frames_of_another_shape_are_errors(spark):
-    def forecast(frame, look_back, limit):
-        weights = {"kernel": [[0.1] * look_back for _ in range(12)], "bias": [0.0] * 12,
-                   "dense": [1.0] * 4, "dense_bias": 0.0}
-        df = spark.createDataFrame([(frame, weights)],
-                                   f"features array<double>, weights {schemas.WEIGHTS.simpleString()}")
-        return model.with_forecast(df, limit).collect()[0].scaled_prediction
+def test_forecasts_cover_every_run_and_other_shapes_are_errors(spark):
+    def forecast(series, look_back, width, missing=False):
+        weights = None if missing else {"kernel": [[0.1] * width for _ in range(12)], "bias": [0.0] * 12,
+                                        "dense": [1.0] * 4, "dense_bias": 0.0}
+        df = spark.createDataFrame([(series, weights)],
+                                   f"series array<double>, weights {schemas.WEIGHTS.simpleString()}")
+        return df.select(lstm.forecasts("series", "weights", F.lit(look_back))).first()[0]
 
-    assert forecast(None, 3, 5) is None
-    assert forecast([0.5] * 3, 3, 3) is not None
-    for frame, look_back, limit in ([0.5] * 6, 6, 5), ([0.5] * 3, 4, 5), ([0.5] * 4, 3, 5):
+    assert forecast(None, 3, 3) is None and forecast([0.5] * 3, 3, 3, missing=True) is None
+    series = [0.1, 0.9, 0.4, 0.2, 0.7]
+    assert forecast(series, 3, 3) == [forecast(series[i:i + 3], 3, 3)[0] for i in range(3)]
+    assert forecast([0.5] * 2, 3, 3) == []
+    for look_back, width in (3, 4), (4, 3):
         with pytest.raises(Exception, match="do not fit a frame"):
-            forecast(frame, look_back, limit)
+            forecast([0.5] * 6, look_back, width)
 
 
 def test_rmse_example():

@@ -1,5 +1,5 @@
-"""Plan checks: the refresh, history and forecast plans stay in the JVM and never funnel rows
-into one partition."""
+"""Plan checks: the refresh and history plans stay in the JVM, and no plan funnels rows into one
+partition."""
 
 import contextlib
 import io
@@ -36,14 +36,20 @@ def physical_plan(df) -> str:
 
 
 @pytest.mark.parametrize("name", ["rolling_quarter", "pending_gate", "merge_windows",
-                                  "quarter_history", "recomputed_quarter_history",
-                                  "weekly_forecast", "predict_with_weights"])
+                                  "quarter_history", "recomputed_quarter_history"])
 def test_plan_has_no_python_stage_or_single_partition(spark, data_root, name):
     plan = physical_plan(getattr(jobs, name)(spark, f"{data_root}/sf0.01"))
     assert not [s for s in PYTHON_STAGES if s in plan], plan
     assert not single_partition_exchanges_carry_rows(plan), plan
 
 
+@pytest.mark.parametrize("name", ["weekly_forecast", "predict_with_weights"])
+def test_forecasts_take_one_python_stage_and_no_single_partition(spark, data_root, name):
+    plan = physical_plan(getattr(jobs, name)(spark, f"{data_root}/sf0.01"))
+    assert sum(plan.count(stage) for stage in PYTHON_STAGES) == 1, plan
+    assert not single_partition_exchanges_carry_rows(plan), plan
+
+
 def test_sale_line_scan_is_pruned_and_filtered(spark, data_root):
     plan = physical_plan(jobs.daily_sales(spark, f"{data_root}/sf0.01"))
     scan = [line for line in plan.splitlines() if "product_sales" in line][0]

@@ -1,15 +1,17 @@
-"""Properties: partition-count independence and agreement of the two forward passes."""
+"""Properties: partition-count independence and agreement of the forward pass with its formula."""
 
 import datetime as dt
+import math
 import random
 from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quartercast import schemas
 from quartercast.functions import lstm
-from quartercast.operators import model, windows
+from quartercast.operators import windows
 
 
 def daily_rows(seed):
@@ -45,7 +47,7 @@ def test_totals_do_not_depend_on_partitioning(spark, parts):
 
 
 @pytest.mark.parametrize("look_back", [5, 15, 25, 30])
-def test_spark_forward_pass_matches_numpy(spark, look_back):
+def test_spark_forward_pass_matches_the_written_out_formula(spark, look_back):
     rng = np.random.default_rng(look_back)
     rows, expected = [], []
     for _ in range(20):
@@ -56,15 +58,17 @@ def test_spark_forward_pass_matches_numpy(spark, look_back):
         x = rng.random(look_back)
         rows.append((x.tolist(), {"kernel": kernel.tolist(), "bias": bias.tolist(),
                                   "dense": dense.tolist(), "dense_bias": dense_bias}))
-        expected.append(lstm.forward(kernel, bias, dense, dense_bias, x[None, :])[0])
+        a = [sum(kernel[r][k] * x[k] for k in range(look_back)) + bias[r] for r in range(12)]
+        gate = lambda v: 1 / (1 + math.exp(-v))
+        expected.append(dense_bias + sum(
+            dense[u] * gate(a[8 + u]) * math.tanh(gate(a[u]) * math.tanh(a[4 + u])) for u in range(4)))
     df = spark.createDataFrame(
         rows, f"features array<double>, weights {schemas.WEIGHTS.simpleString()}")
-    got = [r.scaled_prediction for r in model.with_forecast(df, look_back).collect()]
+    got = [r[0][0] for r in df.select(lstm.forecasts("features", "weights", F.lit(look_back))).collect()]
     assert np.allclose(got, expected, rtol=1e-12, atol=1e-12)
 
 
 def test_relative_change_bounds_and_nulls(spark):
-    from pyspark.sql import functions as F
     from quartercast.functions.columns import relative_change
     rng = random.Random(4)
     values = [None, Decimal(0), Decimal("0.01"), Decimal("123456789.99")]
