@@ -37,7 +37,7 @@ class WordEncoder:
         self._library.no_padding()
         self._model = self._library.model
         self._bytes = {b: c for c, b in byte_characters().items()}
-        self._added = [t["content"] for t in spec["added_tokens"]]
+        self._added = [t["content"].lower() for t in spec["added_tokens"]]
         self._by_word = (spec["model"].get("end_of_word_suffix") is not None
                          and self._steps(spec.get("normalizer")) == ["NFC", "Replace", "Lowercase"]
                          and self._steps(spec.get("pre_tokenizer")) == ["Split", "ByteLevel"])
@@ -59,7 +59,8 @@ class WordEncoder:
         return cls._known[key]
 
     def _encode_word(self, word: str) -> bytes:
-        if word[-1] in ",.!?" and word[-2:-1].isalpha():
+        # Some letters, like the dotted capital I, end in a mark in lower case, which joins what follows.
+        if word[-1] in ",.!?" and "" < word[-2:-1] < _PLAIN_BELOW and word[-2].lower()[-1].isalpha():
             return self._word(word[:-1]) + self._word(word[-1])
         lower = word.lower()
         if lower.isalpha() and max(word) < _PLAIN_BELOW:
@@ -82,10 +83,12 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
-        if not self._by_word or any(token in text for token in self._added):
+        lower = text.lower()
+        # The library looks for added tokens as they are written, a word by itself may look like one.
+        if not self._by_word or any(token in lower for token in self._added):
             return self._encode_whole(text)
         if text.isascii() or max(text) < _PLAIN_BELOW:
-            text = text.lower()
+            text = lower
         words = text.replace("\n", " ").split(" ")
         known = self._words
         try:
