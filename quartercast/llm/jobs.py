@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quartercast.llm import (bpe, decontaminate, language_id, licenses, line_dedup, main_text,
-                             personal_data, simhash, token_store, top_k)
+                             packing, personal_data, simhash, token_store, top_k)
 from quartercast.session import new_work_path
 
 
@@ -42,6 +43,13 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return token_store.document_index(spark, path)
 
 
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack the documents into sequences of 4096 tokens; each piece's place and a checksum of its ids."""
+    pieces = packing.pack_documents(_table(spark, folder, "documents"), vocabulary("word_bpe_49k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-copy group of each document, the fingerprint in hexadecimal."""
     groups = simhash.near_duplicates(_table(spark, folder, "documents"), shingle_words=4, distance=4)

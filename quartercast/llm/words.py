@@ -41,6 +41,7 @@ class WordEncoder:
         self._by_word = (spec["model"].get("end_of_word_suffix") is not None
                          and self._steps(spec.get("normalizer")) == ["NFC", "Replace", "Lowercase"]
                          and self._steps(spec.get("pre_tokenizer")) == ["Split", "ByteLevel"])
+        self.largest_id = max(self._library.get_vocab(with_added_tokens=True).values(), default=0)
         self._limit = cache_limit
         self._words: dict[str, bytes] = {"": b""}
 
