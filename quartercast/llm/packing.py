@@ -143,21 +143,17 @@ def fill_windows(queues: list[list[int]], owed: list[float], length: int, piece:
     credit, at = list(owed), [(0, 0)] * len(queues)
     for window, size in enumerate(window_sizes(total, length)):
         credit = [c + size * share for c, share in zip(credit, shares)]
-        sent: list[list[int]] = []
+        sent: dict[tuple[int, int], list[int]] = {}  # start and tokens of each (queue, document)
         room = size
 
-        def send(q: int, most: int) -> int:
+        def send(q: int, most: int) -> None:
             nonlocal room
             doc, start = at[q]
             tokens = min(queues[q][doc] - start, most, room)
             at[q] = (doc, start + tokens) if start + tokens < queues[q][doc] else (doc + 1, 0)
             credit[q] -= tokens
-            if sent and sent[-1][1:3] == [q, doc]:
-                sent[-1][4] += tokens
-            else:
-                sent.append([size - room, q, doc, start, tokens])
             room -= tokens
-            return tokens
+            sent.setdefault((q, doc), [start, 0])[1] += tokens
 
         # Another queue goes first in each window, so that none is always cut by its end.
         for q in (*range(window % len(queues), len(queues)), *range(window % len(queues))):
@@ -168,9 +164,13 @@ def fill_windows(queues: list[list[int]], owed: list[float], length: int, piece:
                 send(q, int(credit[q]))
         while room:
             waiting = [q for q in range(len(queues)) if at[q][0] < len(queues[q])]
-            send(max(waiting, key=credit.__getitem__), piece)
-        for offset, q, doc, start, tokens in sent:
+            # A small remainder goes to a queue that already sends, on credit of later windows.
+            sending = [q for q in waiting if 2 * room < piece and any(q == other for other, _ in sent)]
+            send(max(sending or waiting, key=credit.__getitem__), piece)
+        offset = 0
+        for (q, doc), (start, tokens) in sent.items():
             yield window, offset, q, doc, start, tokens
+            offset += tokens
 
 
 def _pack(length: int, piece: int, width: int):

@@ -1,7 +1,7 @@
 """Packed sequences hold every token once, need no padding and keep to the target mixture."""
 
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -70,10 +70,25 @@ def test_each_window_keeps_to_the_mixture_though_sources_lie_apart(spark, target
 def test_credit_carries_over_to_later_windows():
     sent = list(fill_windows([[10_000], [100] * 5], [0.0, 0.0], 128, 64))
     assert [sum(n for w, *_, n in sent if w == i) for i in range(83)] == window_sizes(10_500, 128)
-    rare = [(w, n) for w, _, q, *_, n in sent if q == 1]
-    assert sum(n for _, n in rare) == 500
-    # The rare queue is credited six tokens a window and so sends about every tenth window.
-    assert 8 <= len(rare) <= 12 and all(n >= 28 for w, n in rare if w < 78)
+    rare = Counter()
+    for window, _, queue, *_, tokens in sent:
+        rare[window] += tokens if queue == 1 else 0
+    assert sum(rare.values()) == 500
+    # The rare queue is credited six tokens a window. It waits until it can send more at once.
+    turns = [tokens for window, tokens in rare.items() if tokens and window < 80]
+    assert 8 <= len(turns) <= 16 and min(turns) > 4 * 6
+
+
+def test_mixture_is_never_off_by_more_than_one_piece():
+    rng = np.random.default_rng(1)
+    queues = [rng.integers(1, 3000, 60).tolist() for _ in range(20)]
+    shares = np.array([sum(q) for q in queues]) / sum(map(sum, queues))
+    sent = np.zeros((sum(map(sum, queues)) // 4096, 20))
+    for window, _, queue, *_, tokens in fill_windows(queues, [0.0] * 20, 4096, 256):
+        if window < len(sent):
+            sent[window, queue] += tokens
+    assert (sent.sum(1) == 4096).all()
+    assert np.abs(np.cumsum(sent, 0) - np.outer(np.arange(1, len(sent) + 1) * 4096, shares)).max() <= 256
 
 
 def test_clock_gives_each_token_to_one_stretch():
