@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartercast.llm import (bpe, decontaminate, language_id, licenses, line_dedup, main_text,
-                             packing, personal_data, simhash, token_store, top_k)
+                             packing, personal_data, simhash, token_store, top_k, whitening)
 from quartercast.session import new_work_path
 
 
@@ -77,6 +77,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return top_k.exact_top_k(vectors, vectors.where("vec_id % 100 = 0"), k=10)
 
 
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The vectors as 16 uncorrelated components of unit variance."""
+    whitened = whitening.whiten(_table(spark, folder, "embeddings"), components=16)
+    return whitened.withColumn("deviation", F.col("deviation").cast("long"))
+
+
 def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of the documents without lines that an earlier document holds."""
     return line_dedup.deduplicated_digests(_table(spark, folder, "documents"))
