@@ -156,7 +156,7 @@ class TextCodec:
         self._added = {t: self._packed[i] for t, i in added.items()}
         self._cut = re.compile("(" + "|".join(map(re.escape, added)) + ")") if added else None
         self._splitter = Tokenizer.from_str(definition).pre_tokenizer
-        self._cache = _Cache(self._encode_after_space, cache_limit)
+        self._cache = WordCache(self._encode_after_space, cache_limit)
 
     def _pieces(self, text: str) -> list[str]:
         if text.isascii() or max(text) < _SAME_CLASSES_BELOW:
@@ -198,7 +198,7 @@ class TextCodec:
         return spelled.decode("utf-8", "replace").encode()
 
 
-class _Cache(dict):
+class WordCache(dict):
     """Computes missing values; starts afresh at ``limit`` entries and skips long keys."""
 
     def __init__(self, compute, limit: int, longest_key: int = 64):

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartercast.llm import (bpe, decontaminate, language_id, licenses, line_dedup, main_text,
+from quartercast.llm import (alignment, bpe, decontaminate, language_id, licenses, line_dedup, main_text,
                              packing, personal_data, simhash, token_store, top_k, whitening)
 from quartercast.session import new_work_path
 
@@ -43,6 +43,13 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return token_store.document_index(spark, path)
 
 
+def vocabulary_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies cover each document, with corpus counts of their links."""
+    documents, _ = alignment.align_vocabularies(
+        _table(spark, folder, "documents"), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+    return documents.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack the documents into sequences of 4096 tokens; each piece's place and a checksum of its ids."""
     pieces = packing.pack_documents(_table(spark, folder, "documents"), vocabulary("word_bpe_49k.json"))
