@@ -5,6 +5,7 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -19,7 +20,8 @@ def test_common_ends_of_any_two_lists():
     rng = random.Random(2)
     for _ in range(500):
         a, b = (sorted(rng.sample(range(200), rng.randrange(0, size))) for size in (rng.choice((5, 150)), rng.choice((5, 150))))
-        assert list(common_ends(a, b)) == [(a.index(v), b.index(v)) for v in a if v in b]
+        found = common_ends(np.array(a, "i8"), np.array(b, "i8"), np.array([[len(a), len(b)]]))
+        assert list(zip(*map(np.ndarray.tolist, found))) == [(a.index(v), b.index(v)) for v in a if v in b]
 
 
 def groups_of(text):
@@ -47,11 +49,11 @@ def test_corpus_counts_match_all_pairs_of_whole_texts(spark):
     rng = random.Random(7)
     # Made-up texts with odd spacing, scripts without spaces, a special token's name and the space sign itself.
     texts = [None, "", " ", "Hello world, it's fine.", "Hello\nworld  twice\n\n ", "\n", "\nfirst", "naïve 中文字符 🙂🙂 x",
-             "<|endoftext|> </s> <s>", "a ▁ b", "tab\tand\r\nmore", " lead", "trail ", "x" * 3000, " " * 500 + "!", "1234567 " * 40]
+             "<|endoftext|> </s> <s>", "a ▁ b", "tab\tand\r\nmore", " lead", "trail ", "x" * 3000, " " * 500 + "!", "=" * 9_000, " " * 12_000, "1234567 " * 40]
     texts += ["".join(rng.choice(["the ", "token", "ization", "é", "\n", " ", ".", "中", "Ab", "12"]) for _ in range(40)) for _ in range(60)]
     rows = [(i, t, 1, "x") for i, t in enumerate(texts)] + [(0, "Hello world, it's fine.", 1, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, unit int, pairs string").repartition(4)
-    found, pairs = align_vocabularies(docs, A_FILE, B_FILE, unit_links=150)
+    found, pairs = align_vocabularies(docs, A_FILE, B_FILE, unit_length=400)
 
     aligned = [(i, groups_of(t or "")) for i, t, *_ in rows]
     links = [Counter((a, b) for left, right in groups for a in left for b in right) for _, groups in aligned]
