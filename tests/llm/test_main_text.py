@@ -1,5 +1,9 @@
 """Article extraction from small made-up pages."""
 
+import time
+
+import pytest
+
 from quartercast.llm.main_text import extract, host_paths, main_texts, page_blocks
 
 ARTICLE = """<html><head><title>T</title><style>p{}</style><script>var a="</p><p>no";</script></head><body>
@@ -21,6 +25,7 @@ def test_odd_markup():
     assert extract("", []) == ""
     assert extract("just text &lt;b&gt;", []) == "just text <b>"
     assert extract("<p>a < b</p><script>never closed", []) == "a < b"
+    assert extract("<p>a</p><!-- b > c", []) == extract("<p>a</p><!-- b", []) == "a"
     assert extract('<div title="a > b"><p>x</div></div></p>y', []) == "x"
     assert extract("<body><nav>only a menu</nav></body>", []) == ""
     assert len(page_blocks("<div><p>word</p>" * 3000)) == 3000
@@ -34,6 +39,33 @@ def test_names_that_mention_side_parts():
     assert extract(page, []) == "Title\nStory."
 
 
+STORY = "A sentence of the story. " * 12
+
+
+@pytest.mark.parametrize("page, expected", [
+    ('<body><div class="search-results"><p>{s}</div></body>', "{s}"),
+    ('<body><div id="cookies">Accept?</div><section class="notice-period"><p>{s}</section></body>', "{s}"),
+    ("<body><h1>Head</h1><div class='content'><p>{s}</p></div></body>", "Head\n{s}"),
+    ("<body><h1>Head</h1><article><p>{s}</p></article></body>", "Head\n{s}"),
+    ("<body><div class='title'><h1>Head</h1></div><p>Intro.</p><div class='content'><p>{s}</p></div></body>", "Head\nIntro.\n{s}"),
+    ("<body><div class='lead'>What this long story is about, in a few words.</div><div class='story'><p>{s}</div></body>",
+     "What this long story is about, in a few words.\n{s}"),
+    ("<article><ul class=menu><li>Home<li>News</ul><p>{s}</p><ol class='comments'><li><p>Me too</ol></article>", "{s}"),
+    ("<article><p>{s}</p><div class='commentlist'>Me too</div><p class='cookie-notice'>We use</p><p>End</article>", "{s}\nEnd"),
+    ("<article><p>{s} <span class='ad'>Buy <span>now</span></span>End</p><ul><li class='share'><p>Tweet<li>Item</ul></article>",
+     "{s} End\nItem"),
+    ("<article><p title='it's'>{s}</p><p title='a > b'>End</article>", "{s}\nEnd")])
+def test_common_page_forms(page, expected):
+    assert extract(page.format(s=STORY.strip()), []) == expected.format(s=STORY.strip())
+
+
+def test_a_megabyte_of_broken_tags_takes_seconds():
+    for part in "<a ", "<p title='", "<!-", "<div class=\"x", "<script ", "</":
+        started = time.process_time()
+        extract(part * (1_000_000 // len(part)), [])
+        assert time.process_time() - started < 5, part
+
+
 def test_hosts_agree_on_a_container(spark):
     long, short = "A long story sentence. " * 20, "Tiny."
     pages = [(i, f"https://News.example:80/{i}", PLAIN.format(i, long, "Box text")) for i in range(8)]
