@@ -32,7 +32,12 @@ SPELLINGS = [
     (r"\b(fav|hon|lab|col|behavi)our", "$1or"), (r"acknowledgement", "acknowledgment"),
     (r"judgement", "judgment"), (r"per cent", "percent"), (r"owner\b", "holder"), (r"\bwhilst\b", "while"),
 ]
-_COPYRIGHT_LINE = r"(?im)^[^\p{L}\n(©]*(?:copyright\b|\(c\)|©|all rights reserved)[^\n]*$"
+# A line that states who holds the copyright: with a year or sign, or with nothing but a name.
+# Others may begin with the word too where a licence's text is wrapped.
+_COPYRIGHT_LINE = (r"(?im)^[^\p{L}\n(©]*(?:(?:copyright[\s:]*(?:\(c\)|©|[<\[]|[0-9]{4})|\(c\)|©)[^\n]*|all rights reserved\W*"
+                   r"|(?-i:Copyright(?: by)?(?: \p{Lu}[\p{L}.-]*,?)+))$")
+# A first line that names the licence. What follows is the licence, with or without it.
+_TITLE = r"\A\s*[^\n]{0,60}\blicense\b[^\n]{0,30}\n\s*(?=\S)"
 
 
 def canonical(text: Column) -> Column:
@@ -48,6 +53,10 @@ def canonical(text: Column) -> Column:
     return form
 
 
+def _untitled(form: Column) -> Column:
+    return F.regexp_replace(form, _TITLE, "")
+
+
 def _digest(form: Column) -> Column:
     return F.sha2(F.trim(F.regexp_replace(form, r"\s+", " ")), 256)
 
@@ -65,18 +74,20 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
     ``license_id`` names the licence that the entire text is, if any; ``notices``
     lists, in order and without repeats, licences whose notice is a whole line of
-    the text. ``known`` has ``license_id`` and ``text``; the package's own by
-    default. An empty text, NULL or nothing but copyright lines, is no licence.
+    the text. A title line makes no difference. ``known`` has ``license_id`` and
+    ``text``; the package's own by default. An empty text, NULL or nothing but copyright
+    lines, is no licence.
     """
+    # Each notice of the package has one of these words, so other lines need no digest.
+    may_be_notice = "licens|released|dedicated" if known is None else ""
     known = known if known is not None else known_licenses(docs.sparkSession)
     empty = _digest(F.lit(""))
-    digests = (known.where("license_id IS NOT NULL").select(_digest(canonical(F.col("text"))).alias("digest"), "license_id")
+    digests = (known.where("license_id IS NOT NULL").select(_digest(_untitled(canonical(F.col("text")))).alias("digest"), "license_id")
                .where(F.col("digest") != empty).groupBy("digest").agg(F.min("license_id").alias("license_id")))
     forms = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), canonical(F.col("text")).alias("form"))
-    # Only lines with a word that notices have can be one.
-    lines = F.filter(F.split("form", "\n"), lambda line: line.rlike("licens|released|dedicated"))
+    lines = F.filter(F.split("form", "\n"), lambda line: line.rlike(may_be_notice))
     units = forms.select("doc_id", "row", F.posexplode(F.concat(
-        F.array(_digest(F.col("form"))), F.transform(lines, _digest))).alias("place", "digest"))
+        F.array(_digest(_untitled(F.col("form")))), F.transform(lines, _digest))).alias("place", "digest"))
     whole = F.col("place") == 0
     return (units.join(digests, "digest", "left").groupBy("row", "doc_id")
             .agg(F.max(F.when(whole, F.col("digest"))).alias("digest"),

@@ -1,5 +1,7 @@
 """Licence texts and notices in small made-up documents."""
 
+import textwrap
+
 from quartercast.llm.licenses import known_licenses, scan_licenses
 
 
@@ -20,3 +22,22 @@ def test_whole_texts_and_notices(spark):
     got = {r.doc_id: (r.license_id, r.notices) for r in scan_licenses(df).collect()}
     assert got == {i: (license_id, notices) for i, _, license_id, notices in docs}
     assert scan_licenses(df.limit(0)).count() == 0
+
+
+def test_common_forms_of_known_licences(spark):
+    texts = {r.license_id: r.text for r in known_licenses(spark).collect() if "\n" in r.text}
+    body = texts["MIT"].split("\n", 1)[1]
+    wrapped = "\n".join(textwrap.fill(part, 76) for part in texts["ISC"].split("\n"))
+    assert "\ncopyright notice and this" in wrapped
+    docs = {1: ("The MIT License (MIT)\n" + body, "MIT"), 2: (body, "MIT"), 3: (wrapped, "ISC"),
+            4: (body.replace("(c) <year> <copyright holders>", "Ada Example"), "MIT")}
+    full = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"]
+    docs |= {10 + i: (" ".join(texts[name].split(" ")).replace("\n\n", "\n"), name) for i, name in enumerate(full)}
+    df = spark.createDataFrame([(i, t) for i, (t, _) in docs.items()], "doc_id long, text string")
+    assert {r.doc_id: r.license_id for r in scan_licenses(df).collect()} == {i: name for i, (_, name) in docs.items()}
+
+
+def test_any_line_can_be_a_notice_of_the_callers_own(spark):
+    known = spark.createDataFrame([("Own", "Free for all uses")], "license_id string, text string")
+    df = spark.createDataFrame([(1, "Prose.\nFREE for all uses!"), (2, "Prose.")], "doc_id long, text string")
+    assert {r.doc_id: r.notices for r in scan_licenses(df, known).collect()} == {1: ["Own"], 2: []}
