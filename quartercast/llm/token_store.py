@@ -200,3 +200,29 @@ def document_index(spark: SparkSession, path: str) -> DataFrame:
 
     return (read_segments(spark, path).select("doc_ids", "lengths", "codes", "start")
             .mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long"))
+
+
+def tokens_at(spark: SparkSession, path: str, positions: DataFrame) -> DataFrame:
+    """Single tokens of the store: ``position`` and ``token`` for each distinct ``position`` asked for.
+
+    Positions count all tokens of the store from 0; those outside it and NULL ones give no
+    row. Only segments that hold one are opened, and in them only the tokens asked for.
+    """
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, asked, packed in zip(*(batch[c].to_pylist() for c in ("start", "asked", "codes"))):
+                codes = Codes(packed)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(asked, pa.int64()), pa.array([codes[i - start] for i in asked], pa.int64())],
+                    ["position", "token"])
+
+    # Segments and positions meet by stretches of the store; the codes are not moved for that.
+    stretch = 1 << 16
+    segments = read_segments(spark, path)
+    places = segments.where("n_tokens > 0").select("start", (F.col("start") + F.col("n_tokens")).alias("stop"), F.explode(
+        F.expr(f"sequence(start div {stretch}, (start + n_tokens - 1) div {stretch})")).alias("stretch"))
+    asked = (positions.select("position").distinct().withColumn("stretch", F.expr(f"position div {stretch}"))
+             .join(places, "stretch").where("position >= start AND position < stop")
+             .groupBy("start").agg(F.collect_list("position").alias("asked")))
+    return (segments.where("n_tokens > 0").select("start", "codes").join(asked, "start")
+            .mapInArrow(read, "position long, token long"))

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from quartercast.llm.token_store import Codes, document_index, pack, read_segments, write_tokens
+from quartercast.llm.token_store import Codes, document_index, pack, read_segments, tokens_at, write_tokens
 from quartercast.llm.words import WordEncoder
 from quartercast.session import new_work_path
 
@@ -34,7 +34,8 @@ def test_codes_round_trip_and_random_access(n):
 # Made-up texts with odd spacing, letters, marks and an added token.
 TEXTS = ["", " ", "Hello  World.\tIt's\n\nfine!", "ÉCOLE İstanbul ΑΣ ΑΣ. Straße", "a,b.c...", "x1 22 3.5",
          "é ́x", "<|endoftext|> then <|startoftext|>", "中文 🙂 ok.", "ll 'll we'll", "tab\x1cfs\x85nel",
-         "word. " * 2000, "z" * 4000, "ªº ŉ ǆ ß."]
+         "word. " * 2000, "z" * 4000, "ªº ŉ ǆ ß.",
+         "<|ENDOFTEXT|>", "x <|EndOfText|> y", "AVRUPA BİRLİĞİ, “yeni”", "İZMİR’İ, "]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -45,6 +46,10 @@ def test_word_by_word_equals_whole_texts(name):
         encoder = WordEncoder(file.read())
     rng = random.Random(5)
     made = ["".join(rng.choice("aeThÉñ ., '!1\n") for _ in range(60)) for _ in range(800)]
+    # Letters whose lower case is longer, marks that join letters, odd spaces and parts of an added token.
+    odd = ["A", "b", "İ", "ı", "Ğ", "é", "\u0301", "\u0307", " ", ",", ".", "’", "“", "\t", "\n", "\xa0", "\x1c", "<|", "ENDOFTEXT", "endoftext",
+           "|>", "Σ", "ς", "Я", "ß", "中", "1"]
+    made += ["".join(rng.choice(odd) for _ in range(rng.randrange(12))) for _ in range(5000)]
     for text in TEXTS + made:
         expected = library.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected, text[:60]
@@ -69,6 +74,10 @@ def test_store_holds_all_documents_in_order(spark):
         start += len(ids)
     assert not got
     assert read_segments(spark, path).count() > 1
+    every = [i for t in sorted(texts) for i in library.encode(texts[t] or "", add_special_tokens=False).ids + [2]]
+    asked = [0, 1, 499, 500, 501, len(every) - 1, 700, 700, len(every), -1, None]
+    found = tokens_at(spark, path, spark.createDataFrame([(p,) for p in asked], "position long")).collect()
+    assert sorted(map(tuple, found)) == [(p, every[p]) for p in sorted({*asked[:7]})]
 
 
 def test_empty_table(spark):
