@@ -1,10 +1,11 @@
 """Personal data in texts, and the words that would still give it away.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by
-pattern. Redacting them is not enough if a word beside one, such as a rare name,
-points to the same person. How much a word tells about an entity is estimated
+pattern. Redacting them is not enough if another word of the text, such as a rare
+name, points to the same person. How much a word tells about an entity is estimated
 from the corpus: their pointwise mutual information, as a share of all there is
-to know about the entity. Words above a threshold are marked as well.
+to know about the entity. Words above a threshold are marked as well, wherever they
+stand in a document that holds the entity.
 
 Everything runs as Spark SQL expressions, without Python on the executors.
 """
@@ -14,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quartercast.operators.joins import join_dimension
 from quartercast.session import materialize
 
 # What each kind looks like. A possessive quantifier never gives characters back,
@@ -28,7 +30,7 @@ KINDS = {"email": EMAIL, "ip": IP, "card": CARD, "phone": PHONE}
 _HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]+\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){12}", "phone": r"\+[0-9]"}
 _OCTET = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9]|(?<=0))"
 # A word of letters that is no part of an address or a code.
-WORD = r"(?<![\p{L}\p{N}@._%+-])\p{L}{4,40}+(?![\p{L}\p{N}@_%+-]|\.[\p{L}\p{N}])"
+WORD = r"(?<![\p{L}\p{N}@._%+-])\p{L}++(?![\p{L}\p{N}@_%+-]|\.[\p{L}\p{N}])"
 
 
 def _passes_luhn(digits: Column) -> Column:
@@ -54,13 +56,12 @@ def _cut(text: Column, pattern: str) -> Column:
     return F.arrays_zip(gaps.alias("gap"), matches.alias("match"))
 
 
-def base_spans(docs: DataFrame, context_chars: int = 80) -> DataFrame:
+def base_spans(docs: DataFrame) -> DataFrame:
     """Personal data by pattern: ``doc_id``, ``kind``, ``start``, ``stop`` and ``entity``.
 
     Matches are leftmost and do not overlap within a kind; one that fails its check
     (octets up to 255, Luhn, number of digits) is dropped and not tried again.
-    Positions count characters from 0, the end exclusive. ``before`` and ``after``
-    hold up to ``context_chars`` characters around the match.
+    Positions count characters from 0, the end exclusive.
     """
     found = None
     for kind, pattern in KINDS.items():
@@ -68,75 +69,98 @@ def base_spans(docs: DataFrame, context_chars: int = 80) -> DataFrame:
         pieces = likely.select("doc_id", F.lit(kind).alias("kind"),
                                F.posexplode(_cut(F.col("text"), pattern)).alias("place", "piece"))
         found = pieces if found is None else found.unionByName(pieces)
-    gap, match = F.col("piece.gap"), F.col("piece.match")
-    pieces = found.select("doc_id", "kind", "place", match.alias("match"),
-                          F.length(gap).alias("gap_length"), F.right(gap, F.lit(context_chars)).alias("before"),
-                          F.left(gap, F.lit(context_chars)).alias("next"))
-    in_order = Window.partitionBy("doc_id", "kind").orderBy("place")
+    in_order = Window.partitionBy("doc_id", "kind").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    pieces = found.select("doc_id", "kind", "place", "piece.match", F.length("piece.gap").alias("gap_length"))
     length = F.coalesce(F.length("match"), F.lit(0))
-    stop = F.sum(F.col("gap_length") + length).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    placed = pieces.select("doc_id", "kind", "match", "before", (stop - length).alias("start"),
-                           stop.alias("stop"), F.lead("next").over(in_order).alias("after"))
+    stop = F.sum(F.col("gap_length") + length).over(in_order)
+    placed = pieces.select("doc_id", "kind", "match", (stop - length).alias("start"), stop.alias("stop"))
     return (placed.where(F.col("match").isNotNull()).where(_is_valid(F.col("kind"), F.col("match")))
             .select("doc_id", "kind", "start", "stop",
                     F.when(F.col("kind") == "email", F.lower("match")).when(F.col("kind") == "ip", F.col("match"))
-                    .otherwise(F.regexp_replace("match", "[^0-9]", "")).alias("entity"), "before", "after"))
-
-
-def _words_near(spans: DataFrame) -> DataFrame:
-    """Each word in the context of a span: ``doc_id``, ``kind``, ``entity``, ``word``, ``start``, ``stop``."""
-    sides = spans.select(
-        "doc_id", "kind", "entity", F.explode(F.array(
-            F.struct((F.col("start") - F.length("before")).alias("origin"), F.col("before").alias("text")),
-            F.struct(F.col("stop").alias("origin"), F.col("after").alias("text")))).alias("side"))
-    pieces = sides.select("doc_id", "kind", "entity", "side.origin",
-                          F.posexplode(_cut(F.col("side.text"), WORD)).alias("place", "piece"))
-    in_order = (Window.partitionBy("doc_id", "kind", "entity", "origin").orderBy("place")
-                .rowsBetween(Window.unboundedPreceding, 0))
-    length = F.coalesce(F.length("piece.match"), F.lit(0))
-    stop = F.col("origin") + F.sum(F.length("piece.gap") + length).over(in_order)
-    return (pieces.select("doc_id", "kind", "entity", F.lower("piece.match").alias("word"),
-                          (stop - length).alias("start"), stop.alias("stop"))
-            .where("word IS NOT NULL"))
-
-
-def revealing_words(docs: DataFrame, near: DataFrame, spans: DataFrame, threshold: float = 0.8,
-                    min_documents: int = 2) -> DataFrame:
+                    .otherwise(F.regexp_replace("match", "[^0-9]", "")).alias("entity")))
+
+
+def _entity_groups(spans: DataFrame) -> DataFrame:
+    """Entities with the number of documents that hold them: ``kind``, ``entity``, ``group``, ``with_entity``.
+
+    Entities found in exactly the same documents share a ``group``: words tell equally
+    much about all of them. So a log with thousands of addresses counts as one entity.
+    """
+    held = spans.select("doc_id", "kind", "entity").distinct().withColumn("hash", F.xxhash64("doc_id"))
+    counted = held.groupBy("kind", "entity").agg(
+        F.count(F.lit(1)).alias("with_entity"), F.bit_xor("hash").alias("all"), F.min("hash").alias("low"),
+        F.max("hash").alias("high"))
+    return counted.select("kind", "entity", F.xxhash64("with_entity", "all", "low", "high").alias("group"), "with_entity")
+
+
+def _revealing(docs: DataFrame, spans: DataFrame, entities: DataFrame, threshold: float) -> DataFrame:
+    """Revealing words in each document that holds the entity: ``doc_id``, ``group``, ``word``, ``disclosure``."""
+    documents = docs.count() + 1
+    # A word in more documents than this stays below the threshold, even if the entity is never without it.
+    most = lambda with_entity: F.pow(with_entity, F.lit(threshold)) * F.pow(F.lit(documents), F.lit(1 - threshold))
+    words = docs.select("doc_id", F.array_distinct(F.transform(
+        F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lower)).alias("words"))
+    common = entities.agg(most(F.max("with_entity")).alias("limit"))
+    with_word = (words.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("with_word"))
+                 .join(F.broadcast(common), F.col("with_word") < F.col("limit")).drop("limit"))
+    key = F.concat_ws(":", "kind", "entity").alias("key")
+    groups = (join_dimension(spans.select("doc_id", key), entities.select(key, "group", "with_entity"), "key")
+              .groupBy("doc_id").agg(F.collect_set(F.struct("group", "with_entity")).alias("groups")))
+    beside = join_dimension(words, materialize(groups), "doc_id").select("doc_id", "groups", F.explode("words").alias("word"))
+    rare = join_dimension(beside, materialize(with_word), "word")
+    pairs = materialize(
+        rare.select("doc_id", "word", "with_word", F.explode(F.filter(
+            "groups", lambda g: F.col("with_word") < most(g["with_entity"]))).alias("g"))
+        .select("doc_id", "word", "with_word", "g.*", F.xxhash64("g.group", "word").alias("pair")))
+    shared = F.log(documents * F.col("both") / ((F.col("with_word") + 1) * F.col("with_entity")))
+    telling = (pairs.groupBy("pair", "with_word", "with_entity").agg(F.count(F.lit(1)).alias("both"))
+               .where(F.col("with_entity") < documents - 1)
+               .select("pair", (shared / F.log(documents / F.col("with_entity"))).alias("disclosure"))
+               .where(F.col("disclosure") >= threshold))
+    return join_dimension(pairs, materialize(telling), "pair").select("doc_id", "group", "word", "disclosure")
+
+
+def revealing_words(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Words that give an entity away: ``kind``, ``entity``, ``word``, ``disclosure``.
 
-    ``disclosure`` is PMI(word; entity) / information of the entity: 1 if the word
+    ``disclosure`` is PMI(word; entity) / information of the entity: near 1 if the word
     occurs only where the entity does, 0 if they are independent. All probabilities
-    are shares of documents, counted over the whole corpus. Pairs seen together in
-    fewer than ``min_documents`` documents say nothing reliable and are left out.
+    are shares of documents, counted over whole texts and the whole corpus. Each word is
+    taken to occur in one more document, without the entity: a word seen once says a
+    little less than one that has kept company with the entity many times. An entity that
+    every document holds has nothing to give away.
     """
-    together = (near.select("doc_id", "kind", "entity", "word").distinct()
-                .groupBy("kind", "entity", "word").agg(F.count(F.lit(1)).alias("both"))
-                .where(F.col("both") >= min_documents))
-    together = materialize(together)
-    entities = (spans.select("doc_id", "kind", "entity").distinct().groupBy("kind", "entity")
-                .agg(F.count(F.lit(1)).alias("with_entity")))
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))
-    with_word = docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("with_word"))
-    with_word = with_word.join(together.select("word").distinct(), "word", "left_semi")
-    total = docs.agg(F.count(F.lit(1)).alias("documents"))
-    shared = F.log(F.col("documents") * F.col("both") / (F.col("with_word") * F.col("with_entity")))
-    return (together.join(with_word, "word").join(entities, ["kind", "entity"]).crossJoin(F.broadcast(total))
-            .where("documents > with_entity")
-            .withColumn("disclosure", shared / F.log(F.col("documents") / F.col("with_entity")))
-            .where(F.col("disclosure") >= threshold).select("kind", "entity", "word", "disclosure"))
+    spans = materialize(base_spans(docs))
+    entities = materialize(_entity_groups(spans))
+    found = _revealing(docs, spans, entities, threshold).select("group", "word", "disclosure").distinct()
+    return entities.join(found, "group").select("kind", "entity", "word", "disclosure")
+
+
+def _places(text: Column, words: Column) -> Column:
+    """Where any of the lower-case ``words`` stands in a text, as an array of ``start`` and ``stop``."""
+    def step(state: Column, piece: Column) -> Column:
+        start = state["at"] + F.length(piece["gap"])
+        stop = start + F.coalesce(F.length(piece["match"]), F.lit(0))
+        longer = F.concat(state["found"], F.array(F.struct(start.alias("start"), stop.alias("stop"))))
+        return F.struct(stop.alias("at"), F.when(F.array_contains(words, F.lower(piece["match"])), longer)
+                        .otherwise(state["found"]).alias("found"))
+
+    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,stop:int>>").alias("found"))
+    return F.aggregate(_cut(text, WORD), nothing, step, lambda state: state["found"])
 
 
 def find_personal_data(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """All spans to redact: ``doc_id``, ``kind``, ``start``, ``stop``.
 
-    Kinds are those of ``KINDS`` and ``term``: a word near an entity that reveals it.
-    Documents without spans, NULL texts among them, have no row.
+    Kinds are those of ``KINDS`` and ``term``: a word that reveals an entity of the same
+    document (see ``revealing_words``), at each of its places there. Documents without
+    spans, NULL texts among them, have no row.
     """
     spans = materialize(base_spans(docs))
-    near = _words_near(spans)
-    telling = revealing_words(docs, near, spans, threshold)
-    terms = (near.join(telling, ["kind", "entity", "word"]).select("doc_id", F.lit("term").alias("kind"), "start", "stop")
-             .distinct())
+    telling = (_revealing(docs, spans, materialize(_entity_groups(spans)), threshold)
+               .groupBy("doc_id").agg(F.collect_set("word").alias("telling")))
+    terms = (join_dimension(docs.select("doc_id", "text"), materialize(telling), "doc_id")
+             .select("doc_id", F.lit("term").alias("kind"), F.inline(_places(F.col("text"), F.col("telling")))))
     return spans.select("doc_id", "kind", "start", "stop").unionByName(terms)
 
 

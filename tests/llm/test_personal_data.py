@@ -1,10 +1,11 @@
 """Spans against a plain reading of the patterns. All personal data here is made up."""
 
 import hashlib
+import math
 import random
 import re
 
-from quartercast.llm.personal_data import find_personal_data, personal_data_report, redact
+from quartercast.llm.personal_data import find_personal_data, personal_data_report, redact, revealing_words
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -70,6 +71,56 @@ def test_words_that_reveal_an_entity(spark):
     assert clean[10] == texts[10]
 
 
+def test_disclosure_equals_a_plain_count(spark):
+    # Made-up names and addresses: some share all their documents, some stand far apart, one is very common.
+    rng = random.Random(5)
+    people = [("Ödön", "o@mail.example"), ("Li", "li@mail.example"), ("Wu", "wu@mail.example"),
+              ("Quillfeather" * 4, "+49 30 1234567"), ("Ann", "10.0.0.7")]
+    filler = ["the", "a", "report", "Was", "late", "again", "this", "year"]
+    texts = [None, "", "no letters: 10.0.0.7"]
+    for i in range(150):
+        words = [rng.choice(filler) for _ in range(rng.choice([3, 60]))]
+        for name, entity in rng.sample(people, rng.choice([0, 0, 1, 2])):
+            words[rng.randrange(len(words)):0] = [name] if rng.random() < 0.8 else []
+            words.append(entity)
+        if i % 3 == 0:
+            words.append("everyone@mail.example")
+        if i % 40 == 0:
+            words += [f"only{i}@mail.example", "Single" + "abcd"[i // 40]]
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    held, worded = {}, {}
+    for i, text in enumerate(texts):
+        for kind, start, stop in _expected(text):
+            entity = text[start:stop] if kind in ("email", "ip") else re.sub("[^0-9]", "", text[start:stop])
+            held.setdefault((kind, entity), set()).add(i)
+        for token in (text or "").split():
+            if token.isalpha():
+                worded.setdefault(token.lower(), set()).add(i)
+    worded.update({"no": {2}, "letters": {2}})
+    total, expected = len(texts) + 1, {}
+    for entity, with_entity in held.items():
+        for word, with_word in worded.items():
+            both = len(with_entity & with_word)
+            if both:
+                value = (math.log(total * both / ((len(with_word) + 1) * len(with_entity)))
+                         / math.log(total / len(with_entity)))
+                if value >= 0.6:
+                    expected[(*entity, word)] = value
+    found = {(r.kind, r.entity, r.word): r.disclosure for r in revealing_words(docs, 0.6).collect()}
+    assert len(expected) > 5 and found.keys() == expected.keys()
+    assert all(math.isclose(found[k], expected[k], rel_tol=1e-9) for k in expected)
+
+
+def test_revealing_words_are_marked_in_the_whole_document(spark):
+    # The invented name stands far from the address, twice, and in a document of its own.
+    far = "Wu wrote. " + "the report was late again " * 50 + "wu@mail.example " + "the report was late again " * 50 + "(WU)"
+    texts = [far] + ["the report was late again"] * 60
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = find_personal_data(docs).where("kind = 'term'").collect()
+    assert sorted((r.doc_id, far[r.start:r.stop]) for r in rows) == [(0, "WU"), (0, "Wu"), (0, "wrote")]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert personal_data_report(docs).count() == 0
