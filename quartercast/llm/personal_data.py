@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quartercast.operators.joins import join_dimension
+from quartercast.operators.joins import join_dimension, join_splitting_hot_keys
 from quartercast.session import materialize
 
 # What each kind looks like. A possessive quantifier never gives characters back,
@@ -32,6 +32,9 @@ _OCTET = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9]|(?<=0))"
 # A word of letters that is no part of an address or a code.
 WORD = r"(?<![\p{L}\p{N}@._%+-])\p{L}++(?![\p{L}\p{N}@_%+-]|\.[\p{L}\p{N}])"
 
+#: Up to so many documents with personal data, their lists of entities or words are broadcast to the texts.
+MOST_HOLDERS = 100_000
+
 
 def _passes_luhn(digits: Column) -> Column:
     """Every second digit from the right counts double, less 9 above 9; the sum ends in 0."""
@@ -50,6 +53,11 @@ def _is_valid(kind: Column, match: Column) -> Column:
             .otherwise(length.between(9, 15)))
 
 
+def _folded() -> Column:
+    """The text in lower case, each character at its old place: only a dotted capital I would become two."""
+    return F.lower(F.replace("text", F.lit("İ"), F.lit("i")))
+
+
 def _cut(text: Column, pattern: str) -> Column:
     """The matches of a pattern, each with the text before and after it."""
     gaps, matches = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -98,18 +106,19 @@ def _revealing(docs: DataFrame, spans: DataFrame, entities: DataFrame, threshold
     documents = docs.count() + 1
     # A word in more documents than this stays below the threshold, even if the entity is never without it.
     most = lambda with_entity: F.pow(with_entity, F.lit(threshold)) * F.pow(F.lit(documents), F.lit(1 - threshold))
-    words = docs.select("doc_id", F.array_distinct(F.transform(
-        F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lower)).alias("words"))
+    words = F.explode(F.array_distinct(F.regexp_extract_all(_folded(), F.lit(WORD), F.lit(0)))).alias("word")
     common = entities.agg(most(F.max("with_entity")).alias("limit"))
-    with_word = (words.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("with_word"))
+    with_word = (docs.select(words).groupBy("word").agg(F.count(F.lit(1)).alias("with_word"))
                  .join(F.broadcast(common), F.col("with_word") < F.col("limit")).drop("limit"))
     key = F.concat_ws(":", "kind", "entity").alias("key")
     groups = (join_dimension(spans.select("doc_id", key), entities.select(key, "group", "with_entity"), "key")
               .groupBy("doc_id").agg(F.collect_set(F.struct("group", "with_entity")).alias("groups")))
-    beside = join_dimension(words, materialize(groups), "doc_id").select("doc_id", "groups", F.explode("words").alias("word"))
-    rare = join_dimension(beside, materialize(with_word), "word")
+    holders = join_dimension(docs.select("doc_id", "text"), materialize(groups), "doc_id", max_broadcast_rows=MOST_HOLDERS)
+    beside = materialize(holders.select("doc_id", "groups", words))
+    # Nearly all words of a corpus are rare, so their counts are never broadcast whole.
     pairs = materialize(
-        rare.select("doc_id", "word", "with_word", F.explode(F.filter(
+        join_splitting_hot_keys(beside, materialize(with_word), "word")
+        .select("doc_id", "word", "with_word", F.explode(F.filter(
             "groups", lambda g: F.col("with_word") < most(g["with_entity"]))).alias("g"))
         .select("doc_id", "word", "with_word", "g.*", F.xxhash64("g.group", "word").alias("pair")))
     shared = F.log(documents * F.col("both") / ((F.col("with_word") + 1) * F.col("with_entity")))
@@ -117,7 +126,7 @@ def _revealing(docs: DataFrame, spans: DataFrame, entities: DataFrame, threshold
                .where(F.col("with_entity") < documents - 1)
                .select("pair", (shared / F.log(documents / F.col("with_entity"))).alias("disclosure"))
                .where(F.col("disclosure") >= threshold))
-    return join_dimension(pairs, materialize(telling), "pair").select("doc_id", "group", "word", "disclosure")
+    return join_splitting_hot_keys(pairs, telling, "pair").select("doc_id", "group", "word", "disclosure")
 
 
 def revealing_words(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -137,12 +146,12 @@ def revealing_words(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 
 def _places(text: Column, words: Column) -> Column:
-    """Where any of the lower-case ``words`` stands in a text, as an array of ``start`` and ``stop``."""
+    """Where any of the ``words`` stands in a text, as an array of ``start`` and ``stop``."""
     def step(state: Column, piece: Column) -> Column:
         start = state["at"] + F.length(piece["gap"])
         stop = start + F.coalesce(F.length(piece["match"]), F.lit(0))
         longer = F.concat(state["found"], F.array(F.struct(start.alias("start"), stop.alias("stop"))))
-        return F.struct(stop.alias("at"), F.when(F.array_contains(words, F.lower(piece["match"])), longer)
+        return F.struct(stop.alias("at"), F.when(F.array_contains(words, piece["match"]), longer)
                         .otherwise(state["found"]).alias("found"))
 
     nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,stop:int>>").alias("found"))
@@ -159,8 +168,8 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     spans = materialize(base_spans(docs))
     telling = (_revealing(docs, spans, materialize(_entity_groups(spans)), threshold)
                .groupBy("doc_id").agg(F.collect_set("word").alias("telling")))
-    terms = (join_dimension(docs.select("doc_id", "text"), materialize(telling), "doc_id")
-             .select("doc_id", F.lit("term").alias("kind"), F.inline(_places(F.col("text"), F.col("telling")))))
+    terms = (join_dimension(docs.select("doc_id", "text"), materialize(telling), "doc_id", max_broadcast_rows=MOST_HOLDERS)
+             .select("doc_id", F.lit("term").alias("kind"), F.inline(_places(_folded(), F.col("telling")))))
     return spans.select("doc_id", "kind", "start", "stop").unionByName(terms)
 
 
