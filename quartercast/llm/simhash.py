@@ -178,6 +178,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4)
 
 
 def keep_first_copies(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
-    """``docs`` with only the smallest ``doc_id`` of each group of near copies."""
+    """``docs`` with only the smallest ``doc_id`` of each group of near copies.
+
+    Texts without words are copies of each other. Rows that share an id stay or go
+    together; rows without an id stay.
+    """
     copies = near_duplicates(docs, shingle_words, distance).where("component_id < doc_id")
     return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)

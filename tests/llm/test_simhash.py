@@ -6,7 +6,7 @@ import numpy as np
 import xxhash
 
 from quartercast.llm.components import connected_components
-from quartercast.llm.simhash import close_links, fingerprint, near_duplicates
+from quartercast.llm.simhash import close_links, fingerprint, keep_first_copies, near_duplicates
 
 
 def _slow_fingerprint(text):
@@ -79,3 +79,13 @@ def test_near_duplicates_of_odd_documents(spark):
     assert {r.doc_id: r.component_id for r in rows} == _components(prints, linked)
     assert len(rows) == len(texts)
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_only_the_first_copy_stays(spark):
+    text = "a quiet river ran past the old mill and on to the sea"
+    rows = [(7, text, "x"), (3, text.upper(), "y"), (9, text.replace(" ", "  \t"), None), (4, "nothing like it at all, my friend", "z"),
+            (6, "", "first without words"), (8, None, "second"), (None, text, "no id"), (4, "nothing like it at all, my friend", "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, component_id string")
+    kept = keep_first_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[i] for i in (1, 3, 4, 6, 7)], key=str)
