@@ -18,6 +18,18 @@ from pyspark.sql import functions as F
 
 _EXACT = 2 ** 53  # whole numbers up to here are exact as doubles
 _PACKED = "block int, dims int, ids binary, columns binary"
+_TYPES = {2: "i2", 4: "i4", 8: "f8"}  # of packed values, by their size in bytes
+_PAIRS_PER_TASK = 64
+
+
+def _narrow(values: np.ndarray) -> np.ndarray:
+    """Whole numbers in the smallest of the packed types that holds them all."""
+    largest = np.abs(values).max(initial=0)
+    return np.ascontiguousarray(values, "i2" if largest < 2 ** 15 else "i4" if largest < 2 ** 31 else "f8")
+
+
+def _unpack(packed: bytes, dims: int, rows: int) -> np.ndarray:
+    return np.frombuffer(packed, _TYPES[len(packed) // (dims * rows)]).reshape(dims, rows).astype("f8")
 
 
 def _pack(scale: int):
@@ -32,7 +44,7 @@ def _pack(scale: int):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([current], pa.int32()), pa.array([dims], pa.int32()),
                      pa.array([np.array(ids, "i8").tobytes()], pa.binary()),
-                     pa.array([np.ascontiguousarray(columns).tobytes()], pa.binary())],
+                     pa.array([_narrow(columns).tobytes()], pa.binary())],
                     ["block", "dims", "ids", "columns"])
             held.clear()
 
@@ -58,14 +70,15 @@ def _blocks(vectors: DataFrame, rows_per_block: int, scale: int) -> tuple[DataFr
 
 
 def _best(query: np.ndarray, columns: np.ndarray, tails: np.ndarray, alive: np.ndarray,
-          k: int, step: int) -> tuple[np.ndarray, np.ndarray]:
+          scores: np.ndarray, k: int, step: int) -> tuple[np.ndarray, np.ndarray]:
     """Candidates that may be among the ``k`` best of one query, with exact scores.
 
-    ``tails[j]`` is each candidate's length over the dimensions from ``j * step`` on.
+    ``scores`` are those of ``alive`` over the first ``step`` dimensions. ``tails[j]`` is
+    each candidate's length over the dimensions from ``j * step`` on.
     """
-    scores = np.zeros(len(alive))
     for j, at in enumerate(range(0, len(query), step)):
-        scores += query[at:at + step] @ columns[at:at + step, alive]
+        if j:
+            scores = scores + query[at:at + step] @ columns[at:at + step, alive]
         if len(alive) <= k or at + step >= len(query):
             continue
         rest = np.linalg.norm(query[at + step:]) * tails[j + 1, alive] * (1 + 1e-9) + 1e-3
@@ -81,8 +94,7 @@ def _search(k: int, step: int):
             for row in range(batch.num_rows):
                 dims, query_ids, queries, ids, columns = (batch.column(i)[row].as_py() for i in range(5))
                 query_ids, ids = np.frombuffer(query_ids, "i8"), np.frombuffer(ids, "i8")
-                queries = np.frombuffer(queries).reshape(dims, len(query_ids)).T
-                columns = np.frombuffer(columns).reshape(dims, len(ids))
+                queries, columns = _unpack(queries, dims, len(query_ids)).T, _unpack(columns, dims, len(ids))
                 # Dimensions with most mass first, so that little remains early.
                 order = np.argsort(-np.square(columns).sum(1), kind="stable")
                 queries, columns = queries[:, order], columns[order]
@@ -90,11 +102,12 @@ def _search(k: int, step: int):
                 exact = largest * max(dims, 1) < _EXACT
                 tails = np.sqrt(np.stack([np.square(columns[at:]).sum(0)
                                           for at in range(0, dims + step, step)]))
+                begun = queries[:, :step] @ columns[:step] if exact else queries
                 found = []
-                for query_id, query in zip(query_ids, queries):
+                for query_id, query, first_scores in zip(query_ids, queries, begun):
                     alive = np.flatnonzero(ids != query_id)
                     if exact:
-                        alive, scores = _best(query, columns, tails, alive, k, step)
+                        alive, scores = _best(query, columns, tails, alive, first_scores[alive], k, step)
                         scores = scores.astype("i8")
                     else:  # values too large for doubles: whole numbers throughout
                         whole = [int(x) for x in query]
@@ -125,8 +138,8 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int
     compared with rows of its own id, nor with vectors of another length. Rows that
     ``usable_vectors`` leaves out take no part.
 
-    Every block of queries meets every block of vectors in a task of its own choice,
-    so neither table is broadcast or gathered.
+    Every block of queries meets every block of vectors. The pairs of blocks are
+    shuffled to tasks by their numbers; neither table is ever broadcast or gathered.
     """
     candidates, n_candidates = _blocks(usable_vectors(vectors), block_rows, scale)
     asked, n_queries = _blocks(usable_vectors(queries), query_rows, scale)
@@ -135,7 +148,11 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int
     asked = asked.select(F.col("block").alias("query_block"), "dims", F.col("ids").alias("query_ids"),
                          F.col("columns").alias("queries"),
                          F.explode(F.sequence(F.lit(0), F.lit(n_candidates - 1))).alias("candidate_block"))
-    found = (asked.join(candidates, ["query_block", "candidate_block", "dims"])
+    # Repeated blocks compress so well that Spark takes them for a small table, which a
+    # merge join never broadcasts. A set number of tasks is not merged into a few either.
+    pairs, key = n_queries * n_candidates, ["query_block", "candidate_block", "dims"]
+    tasks = max(min(pairs, 4 * vectors.sparkSession.sparkContext.defaultParallelism), -(-pairs // _PAIRS_PER_TASK))
+    found = (asked.repartition(tasks, *key).hint("merge").join(candidates.repartition(tasks, *key), key)
              .select("dims", "query_ids", "queries", "ids", "columns")
              .mapInArrow(_search(k, step), "query_id long, vec_id long, score long"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

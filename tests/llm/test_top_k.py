@@ -38,3 +38,12 @@ def test_values_beyond_exact_doubles(spark):
     rows = [(1, [1e6, 1.0]), (2, [1e6 + 1, 7.0]), (3, [-1e6, 2.0]), (4, [1e6 + 1, 7.5])]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     assert sorted(map(tuple, exact_top_k(df, df).collect())) == _brute_force(rows, [1, 2, 3, 4], 10)
+
+
+def test_repeated_blocks_are_not_broadcast(spark, capsys):
+    rows = [(i, [float(i % 7), 1.0]) for i in range(400)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = exact_top_k(df, df.where("vec_id % 100 = 0"), query_rows=2, block_rows=20)
+    assert sorted(map(tuple, found.collect())) == _brute_force(rows, [0, 100, 200, 300], 10)
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
