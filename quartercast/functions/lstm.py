@@ -11,8 +11,8 @@ zero, so the forget gate and the recurrent weights never affect the output:
     y = dense . h + dense_bias
 
 ``forecasts`` evaluates this for whole series, one row per model and series.
-``fit`` trains it with plain NumPy on one trial's samples; it runs inside a
-grouped Spark task and is never called on more than one trial's data.
+``fit_many`` trains it with plain NumPy on the samples of a few trials at a time,
+inside a Spark task.
 """
 
 from __future__ import annotations
@@ -30,6 +30,12 @@ BETA_1 = 0.9
 BETA_2 = 0.999
 EPSILON = 1e-7
 
+# Models fitted at the same time; more save little.
+MODELS_TOGETHER = 64
+
+# Halves the inputs of the gates among the kernel's rows.
+_TANH_SCALE = np.repeat([0.5, 1.0, 0.5], config.UNITS)[:, None]
+
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
     """The logistic function, elementwise."""
@@ -69,26 +75,34 @@ def forecasts(values: pa.Array, weights: pa.Array, look_back: pa.Array) -> pa.Ar
 
 
 def loss_and_grads(params: list[np.ndarray], x: np.ndarray, y: np.ndarray,
-                   with_loss: bool = True):
-    """Mean squared error over the batch and its gradient for each parameter."""
+                   share: np.ndarray | None = None, with_loss: bool = True):
+    """Mean squared error over the batch and its gradient for each parameter.
+
+    All arrays may have one more leading dimension, for several models with a batch
+    each. ``share`` is each sample's part in the mean, by default an equal one.
+    """
     kernel, bias, dense, dense_bias = params
     u = config.UNITS
-    a = x @ kernel.T + bias
-    s = 1.0 / (1.0 + np.exp(-a))
-    i, o = s[:, :u], s[:, 2 * u:]
-    g = np.tanh(a[:, u:2 * u])
+    share = 1.0 / y.shape[-1] if share is None else share
+    a = kernel @ np.swapaxes(x, -1, -2)
+    a += bias[..., None]
+    # The gates are sigmoids: sigmoid(a) = (1 + tanh(a / 2)) / 2.
+    a *= _TANH_SCALE
+    s = np.tanh(a, out=a)
+    g = s[..., u:2 * u, :]
+    i, o = 0.5 * s[..., :u, :] + 0.5, 0.5 * s[..., 2 * u:, :] + 0.5
     tc = np.tanh(i * g)
     h = o * tc
-    diff = h @ dense + dense_bias[0] - y
-    loss = float(diff @ diff) / len(y) if with_loss else 0.0
-    d_pred = (2.0 / len(y)) * diff
-    d_h = np.outer(d_pred, dense)
+    diff = (dense[..., None, :] @ h)[..., 0, :] + dense_bias - y
+    loss = (share * diff * diff).sum(-1) if with_loss else 0.0
+    d_pred = 2.0 * share * diff
+    d_h = dense[..., None] * d_pred[..., None, :]
     d_c = d_h * o * (1.0 - tc * tc)
     d_a = np.empty_like(a)
-    d_a[:, :u] = d_c * g * i * (1.0 - i)
-    d_a[:, u:2 * u] = d_c * i * (1.0 - g * g)
-    d_a[:, 2 * u:] = d_h * tc * o * (1.0 - o)
-    return loss, [d_a.T @ x, d_a.sum(axis=0), h.T @ d_pred, np.array([d_pred.sum()])]
+    d_a[..., :u, :] = d_c * g * i * (1.0 - i)
+    d_a[..., u:2 * u, :] = d_c * i * (1.0 - g * g)
+    d_a[..., 2 * u:, :] = d_h * h * (1.0 - o)
+    return loss, [d_a @ x, d_a.sum(-1), (h @ d_pred[..., None])[..., 0], d_pred.sum(-1, keepdims=True)]
 
 
 def initial_params(look_back: int, rng: np.random.Generator) -> list[np.ndarray]:
@@ -107,29 +121,75 @@ def fit(x: np.ndarray, y: np.ndarray, epochs: int, batch_size: int, seed: int):
 
     The last short batch of an epoch is kept. Returns (kernel, bias, dense, dense_bias).
     """
-    rng = np.random.default_rng(seed)
-    look_back = x.shape[1]
-    flat = np.concatenate([p.ravel() for p in initial_params(look_back, rng)])
-    # Views into the one parameter vector, so a single Adam update moves them all.
-    sizes = np.cumsum([0, 3 * config.UNITS * look_back, 3 * config.UNITS, config.UNITS, 1])
-    params = [flat[sizes[0]:sizes[1]].reshape(3 * config.UNITS, look_back),
-              flat[sizes[1]:sizes[2]], flat[sizes[2]:sizes[3]], flat[sizes[3]:sizes[4]]]
-    m = np.zeros_like(flat)
-    v = np.zeros_like(flat)
-    step = 0
-    n = len(y)
-    for _ in range(epochs):
-        order = rng.permutation(n)
-        for start in range(0, n, batch_size):
-            idx = order[start:start + batch_size]
-            _, grads = loss_and_grads(params, x[idx], y[idx], with_loss=False)
-            g = np.concatenate([grads[0].ravel(), grads[1], grads[2], grads[3]])
-            step += 1
-            alpha = LEARNING_RATE * np.sqrt(1.0 - BETA_2 ** step) / (1.0 - BETA_1 ** step)
-            m *= BETA_1
-            m += (1.0 - BETA_1) * g
-            v *= BETA_2
-            v += (1.0 - BETA_2) * g * g
-            flat -= alpha * m / (np.sqrt(v) + EPSILON)
-    kernel, bias, dense, dense_bias = params
-    return kernel.copy(), bias.copy(), dense.copy(), float(dense_bias[0])
+    return fit_many([(x, y, epochs, batch_size, seed)])[0]
+
+
+def fit_many(trials: list[tuple[np.ndarray, np.ndarray, int, int, int]]) -> list[tuple]:
+    """``fit`` of each (x, y, epochs, batch_size, seed), many at a time.
+
+    Models of one shape take their steps together, so that each NumPy call works on all
+    of them. None sees another's samples, and its weights do not depend on the others.
+    """
+    width = lambda t: min(t[3], len(t[1]))
+    steps = lambda t: t[2] * -(-len(t[1]) // width(t))
+    alike: dict[tuple[int, int], list[int]] = {}
+    for at, trial in enumerate(trials):
+        alike.setdefault((trial[0].shape[1], width(trial)), []).append(at)
+    fitted = [None] * len(trials)
+    for (_, batch), places in alike.items():
+        places.sort(key=lambda at: -steps(trials[at]))
+        for first in range(0, len(places), MODELS_TOGETHER):
+            some = places[first:first + MODELS_TOGETHER]
+            for at, weights in zip(some, _fit_alike([trials[at] for at in some], batch)):
+                fitted[at] = weights
+    return fitted
+
+
+def _fit_alike(trials: list[tuple], width: int) -> list[tuple]:
+    """Fit trials of one look-back and batch width, those with most steps first."""
+    look_back, units = trials[0][0].shape[1], config.UNITS
+    counts = [len(y) for _, y, *_ in trials]
+    steps = [epochs * -(-n // width) for n, (_, _, epochs, *_) in zip(counts, trials)]
+    # The samples of each step and their parts in its mean; a short batch is filled up with parts of 0.
+    rows = np.zeros((steps[0], len(trials), width), "i4")
+    share = np.zeros((steps[0], len(trials), width))
+    start, flat = 0, []
+    for t, (_, _, epochs, _, seed) in enumerate(trials):
+        rng = np.random.default_rng(seed)
+        flat.append(np.concatenate([p.ravel() for p in initial_params(look_back, rng)]))
+        n, batches = counts[t], -(-counts[t] // width)
+        order = np.zeros((epochs, batches * width), "i4")
+        for epoch in order:
+            epoch[:n] = rng.permutation(n)
+        rows[:steps[t], t] = order.reshape(-1, width) + start
+        real = (np.arange(batches * width) < n).reshape(batches, width)
+        share[:steps[t], t] = np.tile(real / real.sum(1, keepdims=True), (epochs, 1))
+        start += n
+    x, y = np.concatenate([t[0] for t in trials]), np.concatenate([t[1] for t in trials])
+
+    # Views into one vector per model, so a single Adam update moves all parameters.
+    flat = np.stack(flat)
+    sizes = np.cumsum([3 * units * look_back, 3 * units, units])
+    def params(count: int) -> list[np.ndarray]:
+        kernel, *others = np.split(flat[:count], sizes, axis=1)
+        return [kernel.reshape(count, 3 * units, look_back), *others]
+    m, v, active, views = np.zeros_like(flat), np.zeros_like(flat), len(trials), params(len(trials))
+    for step in range(steps[0]):
+        if steps[active - 1] <= step:
+            active = sum(s > step for s in steps)
+            views = params(active)
+        at = rows[step, :active]
+        _, grads = loss_and_grads(views, x[at], y[at], share[step, :active], with_loss=False)
+        g = np.concatenate([grads[0].reshape(active, -1), *grads[1:]], axis=1)
+        alpha = LEARNING_RATE * np.sqrt(1.0 - BETA_2 ** (step + 1)) / (1.0 - BETA_1 ** (step + 1))
+        m_now, v_now = m[:active], v[:active]
+        m_now *= BETA_1
+        m_now += (1.0 - BETA_1) * g
+        v_now *= BETA_2
+        g *= g
+        g *= 1.0 - BETA_2
+        v_now += g
+        flat[:active] -= alpha * m_now / (np.sqrt(v_now) + EPSILON)
+    kernels, biases, denses, dense_biases = params(len(trials))
+    return [(k.copy(), b.copy(), d.copy(), float(c[0]))
+            for k, b, d, c in zip(kernels, biases, denses, dense_biases)]

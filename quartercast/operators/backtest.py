@@ -7,13 +7,16 @@ scale, too, comes from the known totals alone.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quartercast import config
 from quartercast.operators.features import scaled_series
-from quartercast.operators.model import FIT_SCHEMA, fit_group, fit_partitions, trial_seed
+from quartercast.operators.model import FIT_SCHEMA, fit_partitions, fit_trials, trial_seed
 from quartercast.session import materialize
 
 _KEY = ["version", "company"]
@@ -68,10 +71,12 @@ def backtest_samples(store: DataFrame, versions: DataFrame, look_back: int) -> D
                     (F.col("value") - F.element_at("past", -1)["value"]).cast("double").alias("miss")))
 
 
-def _fit_version(samples: pd.DataFrame) -> pd.DataFrame:
-    fitted = fit_group(samples)
-    fitted.insert(0, "version", samples["version"].iloc[0])
-    return fitted
+def _fit_versions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for fits in batches:
+        fitted = fit_trials(fits, [(np.stack(f.train_features), f.train_labels, np.stack(f.test_features), f.test_labels)
+                                   for f in fits.itertuples()])
+        fitted.insert(0, "version", fits["version"].to_numpy())
+        yield fitted
 
 
 def walk_forward_backtest(store: DataFrame, versions: DataFrame, look_back: int = 5, epochs: int = 50,
@@ -87,11 +92,17 @@ def walk_forward_backtest(store: DataFrame, versions: DataFrame, look_back: int
         F.count_if(F.col("part") == "test").alias("n_forecasts"),
         F.sqrt(F.avg(F.when(F.col("part") == "test", F.col("miss") * F.col("miss")))).alias("naive_rmse"))
         .where("n_known > 0 AND n_forecasts > 0"))
-    fits = (samples.join(naive.select(*_KEY), _KEY, "left_semi")
+    def part(name: str):
+        return F.sort_array(F.collect_list(F.when(F.col("part") == name, F.struct("sample", "features", "label"))))
+
+    fits = (samples.join(naive.select(*_KEY), _KEY, "left_semi").groupBy(*_KEY)
+            .agg(part("train").alias("train"), part("test").alias("test"), F.first("span").alias("span"))
+            .select(*_KEY, "span", F.col("train.features").alias("train_features"), F.col("train.label").alias("train_labels"),
+                    F.col("test.features").alias("test_features"), F.col("test.label").alias("test_labels"))
             .withColumns({"look_back": F.lit(int(look_back)), "epochs": F.lit(int(epochs)),
                           "batch_size": F.lit(int(batch_size))})
             .withColumn("seed", trial_seed(seed)))
     fitted = (fits.repartition(fit_partitions(store.sparkSession, naive.count()), *_KEY)
-              .groupBy(*_KEY).applyInPandas(_fit_version, _FITTED))
+              .mapInPandas(_fit_versions, _FITTED))
     return (naive.join(fitted.select(*_KEY, F.col("test_rmse").alias("model_rmse")), _KEY)
             .select(*_KEY, "n_forecasts", "model_rmse", "naive_rmse"))

@@ -1,15 +1,17 @@
 """Model jobs: fit one forecaster per trial, apply stored weights, score trials.
 
-Samples are built in the JVM, hash-partitioned by trial into an explicit number of partitions
-(so that adaptive execution cannot fold many CPU-heavy fits into one task),
-and each trial's samples are fitted and scored with NumPy in ``applyInPandas``.
-A trial's samples are bounded by the length of its company's weekly series.
+Each trial travels with its company's series in one row, hash-partitioned by trial into an
+explicit number of partitions (so that adaptive execution cannot fold many CPU-heavy fits
+into one task). A task cuts the samples from the series, and fits and scores its trials
+with NumPy, those of one shape together. A row is bounded by the length of a weekly series.
 Stored weights (forecasts, rescoring) are applied with NumPy too, to one row per
 model and series rather than one per forecast, so weights are moved once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +20,7 @@ from pyspark.sql import types as T
 
 from quartercast import config
 from quartercast.functions import lstm
-from quartercast.operators.features import (frames_with_history, history_series, part_series,
-                                            samples_for, scaled_series, scoring_series)
+from quartercast.operators.features import history_series, part_series, scaled_series, scoring_series
 from quartercast.operators.search import TRIAL_KEY
 from quartercast.session import materialize
 
@@ -52,50 +53,60 @@ def _rmse(kernel, bias, dense, dense_bias, x: np.ndarray, y: np.ndarray, span: f
     return float(np.sqrt(np.mean(err * err)))
 
 
-def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Fit one trial on its train samples and score it on both parts."""
-    pdf = pdf.sort_values(["part", "sample"], kind="stable")
-    is_train = (pdf["part"] == "train").to_numpy()
-    if not is_train.any():
-        return pd.DataFrame(columns=FIT_SCHEMA.fieldNames())
-    x_all = np.stack([np.asarray(f, dtype=np.float64) for f in pdf["features"]])
-    y_all = pdf["label"].to_numpy(dtype=np.float64)
-    x, y = x_all[is_train], y_all[is_train]
-    x_test, y_test = x_all[~is_train], y_all[~is_train]
-    first = pdf.iloc[0]
-    span = float(first["span"])
-    fitted = lstm.fit(x, y, int(first["epochs"]), int(first["batch_size"]),
-                      int(first["seed"]) & 0xFFFFFFFFFFFFFFFF)
-    kernel, bias, dense, dense_bias = fitted
-    row = {"company": first["company"], "look_back": int(first["look_back"]),
-           "epochs": int(first["epochs"]), "batch_size": int(first["batch_size"]),
-           "kernel": [r.tolist() for r in kernel], "bias": bias.tolist(),
-           "dense": dense.tolist(), "dense_bias": dense_bias,
-           "n_train": int(len(y)), "n_test": int(len(y_test)),
-           "train_rmse": _rmse(*fitted, x, y, span), "test_rmse": _rmse(*fitted, x_test, y_test, span)}
-    return pd.DataFrame([row], columns=FIT_SCHEMA.fieldNames())
+def fit_trials(trials: pd.DataFrame, samples: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+    """Fit each row of ``trials`` on its train samples and score it on both parts.
+
+    ``trials`` has the trial key, span and seed; ``samples`` holds, for each row, the features
+    and labels of the train part, then those of the test part.
+    """
+    fitted = lstm.fit_many([
+        (x, y, int(t.epochs), int(t.batch_size), int(t.seed) & 0xFFFFFFFFFFFFFFFF)
+        for t, (x, y, _, _) in zip(trials.itertuples(), samples)])
+    rows = []
+    for t, (x, y, x_test, y_test), weights in zip(trials.itertuples(), samples, fitted):
+        kernel, bias, dense, dense_bias = weights
+        rows.append((t.company, t.look_back, t.epochs, t.batch_size, [k.tolist() for k in kernel], bias.tolist(),
+                     dense.tolist(), dense_bias, len(y), len(y_test),
+                     _rmse(*weights, x, y, t.span), _rmse(*weights, x_test, y_test, t.span)))
+    return pd.DataFrame(rows, columns=FIT_SCHEMA.fieldNames())
+
+
+def _frames(values: np.ndarray, look_back: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every run of ``look_back`` values that another one follows, and those next values."""
+    if len(values) <= look_back:
+        return np.empty((0, look_back)), np.empty(0)
+    runs = np.lib.stride_tricks.sliding_window_view(values, look_back + 1)
+    return runs[:, :look_back], runs[:, look_back]
+
+
+def _fit_series(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for trials in batches:
+        yield fit_trials(trials, [(*_frames(t.train, t.look_back), *_frames(t.test, t.look_back))
+                                  for t in trials.itertuples()])
 
 
 def trial_samples(series: DataFrame, trials: DataFrame, drop_last: bool = True) -> DataFrame:
-    """Samples of each (company, look_back) of ``trials`` in both parts.
+    """What each (company, look_back) of ``trials`` with a train sample is fitted and scored on.
 
-    Columns: company, look_back, part, sample, features, label, lo, span.
-    ``series`` is ``features.scaled_series`` output. Samples are shared by all
-    trials of a company and look-back; the largest look-back bounds the
-    history collected per row.
+    Columns: company, look_back, train, test, span. ``train`` and ``test`` are the scaled
+    values of the two parts in order: each run of look_back values in them is a sample,
+    with the next value as its label. With ``drop_last`` a part's last value is never a
+    label. ``series`` is ``features.scaled_series`` output; companies whose series holds a
+    NULL total are left out.
     """
-    look_backs = trials.select("company", "look_back").distinct()
-    max_lb = look_backs.agg(F.max("look_back")).first()[0]
-    if max_lb is None:
-        max_lb = max(config.LOOK_BACKS)
-    framed = frames_with_history(series, int(max_lb))
-    keyed = look_backs.join(framed, "company")
-    return samples_for(keyed, F.col("look_back"), drop_last).select(
-        "company", "look_back", "part", "sample", "features", "label", "lo", "span")
+    def values(part: str):
+        rows = F.sort_array(F.collect_list(F.when(F.col("part") == part, F.struct("position", "scaled"))))
+        return F.slice(rows["scaled"], F.lit(1), F.greatest(F.size(rows) - int(drop_last), F.lit(0)))
+
+    whole = (series.where(~F.col("has_null")).groupBy("company")
+             .agg(values("train").alias("train"), values("test").alias("test"), F.first("span").alias("span")))
+    return (trials.select("company", "look_back").distinct().join(whole, "company")
+            .where(F.size("train") > F.col("look_back")))
 
 
-# Fits per task, so that a task takes seconds and a lost executor costs little.
-FITS_PER_TASK = 8
+# Fits per task: some dozens of each shape of the usual grid, so that they are fitted together, while
+# a task still takes seconds and a lost executor costs little.
+FITS_PER_TASK = 384
 
 
 def fit_partitions(spark: SparkSession, fits: int) -> int:
@@ -116,11 +127,8 @@ def fit_and_score(samples: DataFrame, trials: DataFrame, seed: int = config.SEED
     fits = trials.select(*TRIAL_KEY).distinct()
     n = partitions or fit_partitions(samples.sparkSession, fits.count())
     rows = (samples.join(fits, ["company", "look_back"])
-            .select(*TRIAL_KEY, "part", "sample", "features", "label", "span",
-                    trial_seed(seed).alias("seed")))
-    fitted = (rows.repartition(n, *TRIAL_KEY)
-              .groupBy(*TRIAL_KEY)
-              .applyInPandas(fit_group, FIT_SCHEMA))
+            .select(*TRIAL_KEY, "train", "test", "span", trial_seed(seed).alias("seed")))
+    fitted = rows.repartition(n, *TRIAL_KEY).mapInPandas(_fit_series, FIT_SCHEMA)
     return fitted.select(*TRIAL_KEY, F.struct("kernel", "bias", "dense", "dense_bias")
                          .alias("weights"), "n_train", "n_test", "train_rmse", "test_rmse")
 

@@ -61,6 +61,20 @@ def test_training_reduces_loss_and_is_seeded():
     assert np.array_equal(again[0], k1) and again[3] == c1
 
 
+def test_models_of_one_shape_take_their_steps_together(monkeypatch):
+    rng = np.random.default_rng(2)
+    trials = [(rng.normal(size=(n, 3)), rng.normal(size=n), epochs, batch, n)
+              for n, epochs, batch in ((25, 4, 10), (31, 4, 10), (7, 3, 10), (40, 2, 10), (31, 3, 30), (25, 0, 10))]
+    alone = [lstm.fit(*trial) for trial in trials]
+    steps, one_step = [], lstm.loss_and_grads
+    monkeypatch.setattr(lstm, "loss_and_grads", lambda *args, **options: (
+        steps.append(len(args[1])), one_step(*args, **options))[1])
+    together = lstm.fit_many(trials)
+    assert all(np.array_equal(a, b) for one, other in zip(alone, together) for a, b in zip(one, other))
+    # Four of batch width 10 take 16, 12, 8 and 0 steps; those of width 7 and 30 are on their own.
+    assert sorted(steps) == sorted([3] * 8 + [2] * 4 + [1] * 4 + [1] * 3 + [1] * 6)
+
+
 def store_of(spark, company, values):
     e0 = dt.date(2010, 9, 1)
     rows = [(company, Decimal(v), e0 + dt.timedelta(days=7 * i - 91), e0 + dt.timedelta(days=7 * i))
@@ -128,3 +142,12 @@ def test_rmse_example():
     assert abs(_rmse(kernel, bias, dense, 4.0, x, y, 1.0) - np.sqrt(6.5)) < 1e-12
     assert abs(_rmse(kernel, bias, dense, 4.0, x, y, 2.0) - 2 * np.sqrt(6.5)) < 1e-12
     assert _rmse(kernel, bias, dense, 0.0, np.zeros((0, 1)), np.zeros(0), 1.0) is None
+
+
+def test_a_search_sends_each_trial_in_one_row(spark):
+    store = store_of(spark, "a.com", range(1, 61))
+    grid = search.hyperparameter_grid(store.select("company").distinct(), [5, 15], [1], [10])
+    samples = model.trial_samples(features.scaled_series(store), grid).orderBy("look_back").collect()
+    assert [(r.look_back, len(r.train), len(r.test)) for r in samples] == [(5, 39, 19), (15, 39, 19)]
+    fitted = model.fit_and_score(model.trial_samples(features.scaled_series(store), grid), grid).collect()
+    assert sorted((r.look_back, r.n_train, r.n_test) for r in fitted) == [(5, 34, 14), (15, 24, 4)]
