@@ -232,6 +232,17 @@ def test_each_batch_prepares_the_series_of_its_own_companies(spark, monkeypatch)
     assert all(trials == series for trials, series in seen)
 
 
+def test_a_search_of_hundreds_of_trials_is_one_batch(spark, monkeypatch):
+    from decimal import Decimal
+    # Made-up series too short for any sample, so that no model is fitted.
+    store = weekly_store(spark, **{f"c{i}": [Decimal(1), Decimal(2)] for i in range(25)})
+    grid, seen, fit = training.hyperparameter_grid(store), [], training.grid_scores
+    monkeypatch.setattr(training, "grid_scores", lambda store, batch, *args, **options: (
+        seen.append(batch.count()), fit(store, batch, *args, **options))[1])
+    training.run_trials(spark, store, grid, fresh_path(spark, "results"), "v")
+    assert seen == [600]
+
+
 def test_csv_window_store_round_trip_and_time_suffix(spark, tmp_path):
     from decimal import Decimal
     from quartercast import schemas
