@@ -30,8 +30,9 @@ BETA_1 = 0.9
 BETA_2 = 0.999
 EPSILON = 1e-7
 
-# Models fitted at the same time; more save little.
-MODELS_TOGETHER = 64
+# Models fitted at the same time: more save little, and with more samples in a step its arrays leave the cache.
+MODELS_TOGETHER = 128
+SAMPLES_TOGETHER = 3200
 
 # Halves the inputs of the gates among the kernel's rows.
 _TANH_SCALE = np.repeat([0.5, 1.0, 0.5], config.UNITS)[:, None]
@@ -138,8 +139,9 @@ def fit_many(trials: list[tuple[np.ndarray, np.ndarray, int, int, int]]) -> list
     fitted = [None] * len(trials)
     for (_, batch), places in alike.items():
         places.sort(key=lambda at: -steps(trials[at]))
-        for first in range(0, len(places), MODELS_TOGETHER):
-            some = places[first:first + MODELS_TOGETHER]
+        count = max(1, min(MODELS_TOGETHER, SAMPLES_TOGETHER // batch))
+        for first in range(0, len(places), count):
+            some = places[first:first + count]
             for at, weights in zip(some, _fit_alike([trials[at] for at in some], batch)):
                 fitted[at] = weights
     return fitted
@@ -179,7 +181,7 @@ def _fit_alike(trials: list[tuple], width: int) -> list[tuple]:
             active = sum(s > step for s in steps)
             views = params(active)
         at = rows[step, :active]
-        _, grads = loss_and_grads(views, x[at], y[at], share[step, :active], with_loss=False)
+        _, grads = loss_and_grads(views, x.take(at, axis=0), y.take(at), share[step, :active], with_loss=False)
         g = np.concatenate([grads[0].reshape(active, -1), *grads[1:]], axis=1)
         alpha = LEARNING_RATE * np.sqrt(1.0 - BETA_2 ** (step + 1)) / (1.0 - BETA_1 ** (step + 1))
         m_now, v_now = m[:active], v[:active]

@@ -1,6 +1,6 @@
 """Model jobs: fit one forecaster per trial, apply stored weights, score trials.
 
-Each trial travels with its company's series in one row, hash-partitioned by trial into an
+Each trial travels with its company's series in one row, divided by shape into an
 explicit number of partitions (so that adaptive execution cannot fold many CPU-heavy fits
 into one task). A task cuts the samples from the series, and fits and scores its trials
 with NumPy, those of one shape together. A row is bounded by the length of a weekly series.
@@ -104,8 +104,8 @@ def trial_samples(series: DataFrame, trials: DataFrame, drop_last: bool = True)
             .where(F.size("train") > F.col("look_back")))
 
 
-# Fits per task: some dozens of each shape of the usual grid, so that they are fitted together, while
-# a task still takes seconds and a lost executor costs little.
+# Fits per task: enough of one shape to be fitted together, while a task still takes seconds and a lost
+# executor costs little.
 FITS_PER_TASK = 384
 
 
@@ -114,13 +114,22 @@ def fit_partitions(spark: SparkSession, fits: int) -> int:
     return max(2 * spark.sparkContext.defaultParallelism, -(-fits // FITS_PER_TASK))
 
 
+def by_shape(trials: DataFrame, partitions: int) -> DataFrame:
+    """``trials`` in ``partitions`` parts of about equal counts, each with trials of few shapes.
+
+    A task fits trials of one shape together, so the more of them it has, the less each
+    costs. Those that take longest, with small batches and many epochs, come first.
+    """
+    return trials.repartitionByRange(partitions, "batch_size", F.desc("epochs"), "look_back", "seed")
+
+
 def fit_and_score(samples: DataFrame, trials: DataFrame, seed: int = config.SEED,
                   partitions: int | None = None) -> DataFrame:
     """Fit every trial with training samples and score it on both parts.
 
     Each trial is fitted on its own, with its own seed, on its train samples;
     its train and test RMSE in money units come from the same task. The trials
-    are hash-partitioned into an explicit number of partitions, which follows
+    are divided by shape into an explicit number of partitions, which follows
     their count and which adaptive execution leaves alone. Columns: the trial
     key, ``weights``, n_train, n_test, train_rmse, test_rmse.
     """
@@ -128,7 +137,7 @@ def fit_and_score(samples: DataFrame, trials: DataFrame, seed: int = config.SEED
     n = partitions or fit_partitions(samples.sparkSession, fits.count())
     rows = (samples.join(fits, ["company", "look_back"])
             .select(*TRIAL_KEY, "train", "test", "span", trial_seed(seed).alias("seed")))
-    fitted = rows.repartition(n, *TRIAL_KEY).mapInPandas(_fit_series, FIT_SCHEMA)
+    fitted = by_shape(rows, n).mapInPandas(_fit_series, FIT_SCHEMA)
     return fitted.select(*TRIAL_KEY, F.struct("kernel", "bias", "dense", "dense_bias")
                          .alias("weights"), "n_train", "n_test", "train_rmse", "test_rmse")
 

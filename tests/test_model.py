@@ -151,3 +151,14 @@ def test_a_search_sends_each_trial_in_one_row(spark):
     assert [(r.look_back, len(r.train), len(r.test)) for r in samples] == [(5, 39, 19), (15, 39, 19)]
     fitted = model.fit_and_score(model.trial_samples(features.scaled_series(store), grid), grid).collect()
     assert sorted((r.look_back, r.n_train, r.n_test) for r in fitted) == [(5, 34, 14), (15, 24, 4)]
+
+
+def test_a_task_fits_trials_of_few_shapes_and_the_longest_come_first(spark):
+    companies = spark.range(50).select(F.concat(F.lit("c"), "id").alias("company"))
+    grid = search.hyperparameter_grid(companies, [5, 15], [50, 100], [10, 30]).withColumn("seed", model.trial_seed(1))
+    parts = (model.by_shape(grid, 8).groupBy(F.spark_partition_id().alias("part"))
+             .agg(F.collect_set(F.struct("batch_size", "epochs", "look_back")).alias("shapes"), F.count("*").alias("n"))
+             .orderBy("part").collect())
+    assert len(parts) == 8 and sum(p.n for p in parts) == 400
+    assert all(len(p.shapes) <= 3 and p.n < 120 for p in parts)
+    assert {tuple(s)[:2] for s in parts[0].shapes} == {(10, 100)} and (30, 50) in {tuple(s)[:2] for s in parts[-1].shapes}
