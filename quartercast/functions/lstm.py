@@ -34,8 +34,8 @@ EPSILON = 1e-7
 MODELS_TOGETHER = 128
 SAMPLES_TOGETHER = 3200
 
-# Halves the inputs of the gates among the kernel's rows.
-_TANH_SCALE = np.repeat([0.5, 1.0, 0.5], config.UNITS)[:, None]
+# What the kernel's rows are multiplied by, so that each gate is a sigmoid of the negative.
+_GATE_SCALE = np.repeat([-1.0, -2.0, -1.0], config.UNITS)[:, None]
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -75,35 +75,68 @@ def forecasts(values: pa.Array, weights: pa.Array, look_back: pa.Array) -> pa.Ar
     return pa.array(out, pa.list_(pa.float64()))
 
 
-def loss_and_grads(params: list[np.ndarray], x: np.ndarray, y: np.ndarray,
+def loss_and_grads(params: list[np.ndarray | None], x: np.ndarray, y: np.ndarray,
                    share: np.ndarray | None = None, with_loss: bool = True):
     """Mean squared error over the batch and its gradient for each parameter.
 
     All arrays may have one more leading dimension, for several models with a batch
-    each. ``share`` is each sample's part in the mean, by default an equal one.
+    each. ``share`` is each sample's part in the mean, by default an equal one. The bias
+    may be None, with the kernel's last column in its place, if samples end with a 1.
     """
     kernel, bias, dense, dense_bias = params
     u = config.UNITS
     share = 1.0 / y.shape[-1] if share is None else share
-    a = kernel @ np.swapaxes(x, -1, -2)
-    a += bias[..., None]
-    # The gates are sigmoids: sigmoid(a) = (1 + tanh(a / 2)) / 2.
-    a *= _TANH_SCALE
-    s = np.tanh(a, out=a)
-    g = s[..., u:2 * u, :]
-    i, o = 0.5 * s[..., :u, :] + 0.5, 0.5 * s[..., 2 * u:, :] + 0.5
-    tc = np.tanh(i * g)
+    # The units come first, so that each gate of all models is one block of memory.
+    s = np.empty((3 * u, *y.shape))
+    np.matmul(kernel * _GATE_SCALE, np.swapaxes(x, -1, -2), out=np.moveaxis(s, 0, -2))
+    if bias is not None:
+        s += np.moveaxis(bias * _GATE_SCALE[:, 0], -1, 0)[..., None]
+    # sigmoid(a) = 1 / (1 + exp(-a)) and tanh(a) = 2 sigmoid(2a) - 1: an exponential takes less time than tanh.
+    _sigmoid_of_negative(s)
+    i, g, o = s[:u], s[u:2 * u], s[2 * u:]
+    g *= 2.0
+    g -= 1.0
+    tc = i * g
+    tc *= -2.0
+    _sigmoid_of_negative(tc)
+    tc *= 2.0
+    tc -= 1.0
     h = o * tc
-    diff = (dense[..., None, :] @ h)[..., 0, :] + dense_bias - y
+    by_model = np.moveaxis(h, 0, -2)
+    diff = (dense[..., None, :] @ by_model)[..., 0, :]
+    diff += dense_bias
+    diff -= y
     loss = (share * diff * diff).sum(-1) if with_loss else 0.0
-    d_pred = 2.0 * share * diff
-    d_h = dense[..., None] * d_pred[..., None, :]
-    d_c = d_h * o * (1.0 - tc * tc)
-    d_a = np.empty_like(a)
-    d_a[..., :u, :] = d_c * g * i * (1.0 - i)
-    d_a[..., u:2 * u, :] = d_c * i * (1.0 - g * g)
-    d_a[..., 2 * u:, :] = d_h * h * (1.0 - o)
-    return loss, [d_a @ x, d_a.sum(-1), (h @ d_pred[..., None])[..., 0], d_pred.sum(-1, keepdims=True)]
+    d_pred = diff
+    d_pred *= share
+    d_pred *= 2.0
+    d_dense = (by_model @ d_pred[..., None])[..., 0]
+    d_h = np.moveaxis(dense, -1, 0)[..., None] * d_pred
+    # From here on each gate's values give way to the gradient of its input.
+    tc *= tc
+    np.subtract(1.0, tc, out=tc)
+    tc *= o
+    tc *= d_h
+    h *= d_h
+    np.subtract(1.0, o, out=o)
+    o *= h
+    tc *= i
+    np.subtract(1.0, i, out=i)
+    i *= g
+    i *= tc
+    g *= g
+    np.subtract(1.0, g, out=g)
+    g *= tc
+    d_a = np.moveaxis(s, 0, -2)
+    return loss, [d_a @ x, None if bias is None else d_a.sum(-1), d_dense, d_pred.sum(-1, keepdims=True)]
+
+
+def _sigmoid_of_negative(x: np.ndarray) -> None:
+    """Replace each value of ``x`` by sigmoid(-x), which is 0 where the exponential overflows."""
+    with np.errstate(over="ignore"):
+        np.exp(x, out=x)
+    x += 1.0
+    np.divide(1.0, x, out=x)
 
 
 def initial_params(look_back: int, rng: np.random.Generator) -> list[np.ndarray]:
@@ -158,7 +191,8 @@ def _fit_alike(trials: list[tuple], width: int) -> list[tuple]:
     start, flat = 0, []
     for t, (_, _, epochs, _, seed) in enumerate(trials):
         rng = np.random.default_rng(seed)
-        flat.append(np.concatenate([p.ravel() for p in initial_params(look_back, rng)]))
+        kernel, bias, *others = initial_params(look_back, rng)
+        flat.append(np.concatenate([np.column_stack([kernel, bias]).ravel(), *others]))
         n, batches = counts[t], -(-counts[t] // width)
         order = np.zeros((epochs, batches * width), "i4")
         for epoch in order:
@@ -167,31 +201,38 @@ def _fit_alike(trials: list[tuple], width: int) -> list[tuple]:
         real = (np.arange(batches * width) < n).reshape(batches, width)
         share[:steps[t], t] = np.tile(real / real.sum(1, keepdims=True), (epochs, 1))
         start += n
-    x, y = np.concatenate([t[0] for t in trials]), np.concatenate([t[1] for t in trials])
+    # Each sample ends with a 1 and each kernel with its bias, which spares the bias steps of its own.
+    x, y = np.ones((start, look_back + 1)), np.concatenate([t[1] for t in trials])
+    np.concatenate([t[0] for t in trials], out=x[:, :-1])
 
     # Views into one vector per model, so a single Adam update moves all parameters.
     flat = np.stack(flat)
-    sizes = np.cumsum([3 * units * look_back, 3 * units, units])
-    def params(count: int) -> list[np.ndarray]:
-        kernel, *others = np.split(flat[:count], sizes, axis=1)
-        return [kernel.reshape(count, 3 * units, look_back), *others]
+    ends = [3 * units * (look_back + 1), 3 * units * (look_back + 1) + units]
+    def params(count: int) -> list[np.ndarray | None]:
+        kernel, dense, dense_bias = np.split(flat[:count], ends, axis=1)
+        return [kernel.reshape(count, 3 * units, look_back + 1), None, dense, dense_bias]
+    # Adam's moments without their constant factors, which are in the step and in epsilon instead.
     m, v, active, views = np.zeros_like(flat), np.zeros_like(flat), len(trials), params(len(trials))
+    rate, epsilon = LEARNING_RATE * (1.0 - BETA_1) / np.sqrt(1.0 - BETA_2), EPSILON / np.sqrt(1.0 - BETA_2)
     for step in range(steps[0]):
         if steps[active - 1] <= step:
             active = sum(s > step for s in steps)
             views = params(active)
         at = rows[step, :active]
-        _, grads = loss_and_grads(views, x.take(at, axis=0), y.take(at), share[step, :active], with_loss=False)
-        g = np.concatenate([grads[0].reshape(active, -1), *grads[1:]], axis=1)
-        alpha = LEARNING_RATE * np.sqrt(1.0 - BETA_2 ** (step + 1)) / (1.0 - BETA_1 ** (step + 1))
+        _, (kernel, _, *others) = loss_and_grads(views, x.take(at, axis=0), y.take(at), share[step, :active],
+                                                 with_loss=False)
+        g = np.concatenate([kernel.reshape(active, -1), *others], axis=1)
         m_now, v_now = m[:active], v[:active]
         m_now *= BETA_1
-        m_now += (1.0 - BETA_1) * g
+        m_now += g
         v_now *= BETA_2
         g *= g
-        g *= 1.0 - BETA_2
         v_now += g
-        flat[:active] -= alpha * m_now / (np.sqrt(v_now) + EPSILON)
-    kernels, biases, denses, dense_biases = params(len(trials))
-    return [(k.copy(), b.copy(), d.copy(), float(c[0]))
-            for k, b, d, c in zip(kernels, biases, denses, dense_biases)]
+        np.sqrt(v_now, out=g)
+        g += epsilon
+        np.divide(m_now, g, out=g)
+        g *= rate * np.sqrt(1.0 - BETA_2 ** (step + 1)) / (1.0 - BETA_1 ** (step + 1))
+        flat[:active] -= g
+    kernels, _, denses, dense_biases = params(len(trials))
+    return [(k[:, :-1].copy(), k[:, -1].copy(), d.copy(), float(c[0]))
+            for k, d, c in zip(kernels, denses, dense_biases)]

@@ -47,6 +47,22 @@ def test_gradients_match_finite_differences():
             assert abs((up - down) / (2 * eps) - gflat[i]) < 1e-6
 
 
+def test_a_bias_within_the_kernel_gives_the_same_gradients():
+    rng = np.random.default_rng(4)
+    x, y = rng.normal(size=(3, 7, 4)), rng.normal(size=(3, 7))
+    kernel, bias, dense, dense_bias = (rng.normal(size=(3, *shape)) for shape in ((12, 4), (12,), (4,), (1,)))
+    # One model's gates are so far from 0 that their exponentials overflow.
+    bias[0] *= 5000.0
+    loss, (d_kernel, d_bias, *others) = lstm.loss_and_grads([kernel, bias, dense, dense_bias], x, y)
+    within = np.concatenate([kernel, bias[..., None]], axis=2)
+    ended = np.concatenate([x, np.ones((3, 7, 1))], axis=2)
+    loss_2, (d_within, none, *others_2) = lstm.loss_and_grads([within, None, dense, dense_bias], ended, y)
+    assert none is None and np.isfinite(loss).all()
+    for one, other in zip((loss, d_kernel, d_bias, *others),
+                          (loss_2, d_within[..., :-1], d_within[..., -1], *others_2)):
+        np.testing.assert_allclose(one, other, rtol=1e-9, atol=1e-12)
+
+
 def test_training_reduces_loss_and_is_seeded():
     rng = np.random.default_rng(1)
     series = np.sin(np.arange(200) / 8.0) * 0.5 + 0.5
